@@ -1,6 +1,7 @@
 """Approximate answers with bounded error, for questions asked often or at scale.
 
-* distinct counts use Spark's HyperLogLog++ aggregate;
+* the table-wide distinct count uses Spark's HyperLogLog++ aggregate, while
+  per-followee distinct counts are exact (see below);
 * quantiles use Spark's Greenwald-Khanna-style ``percentile_approx``;
 * heavy hitters use mergeable Misra-Gries summaries built per task with
   pandas (``mapInPandas``) and merged by a Spark aggregation;
@@ -29,13 +30,18 @@ def approx_distinct_followees(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     return edges.agg(F.approx_count_distinct("dst", rsd).cast("double").alias("followees"))
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``followee, followers``: estimated distinct followers of every followee.
+def approx_distinct_followers(edges: DataFrame) -> DataFrame:
+    """``followee, followers``: distinct followers of every followee.
 
-    One fixed-size sketch per followee; repeated rows do not change it.
+    Per-group sketches cost a fixed buffer per followee (kilobytes each, for
+    every one of possibly billions of users) and still miss small counts by a
+    follower or two.  Distinct pairs are instead combined inside each task
+    before the shuffle and counted per followee after it, which is exact and
+    costs one shuffle of the distinct pairs.
     """
-    return edges.groupBy(F.col("dst").alias("followee")).agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("followers"))
+    pairs = edges.select("src", "dst").distinct()
+    return pairs.groupBy(F.col("dst").alias("followee")).agg(
+        F.count(F.lit(1)).cast("double").alias("followers"))
 
 
 def approx_follower_count_quantiles(edges: DataFrame,

@@ -49,6 +49,19 @@ def seeded_follower_counts(followees: DataFrame, seed: int = 10,
         (F.sum("n") + F.lit(seed) * F.count(F.lit(1))).alias("seeded_count"))
 
 
+def seeded_counts_by_partition(followees: DataFrame, seed: int = 10) -> DataFrame:
+    """``followee, seeded_count`` with the seed added once per engine partition.
+
+    This reproduces a fold whose zero value is applied in every partition that
+    holds a key: the value depends on how the input happens to be split, which
+    is what the report is for (comparing a partition-seeded fold with the plain
+    count).  Prefer :func:`seeded_follower_counts` with a data column for any
+    result that must be repeatable.
+    """
+    return seeded_follower_counts(
+        followees.withColumn("_partition", F.spark_partition_id()), seed=seed, shard_col="_partition")
+
+
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a repeatable preview), or any ``n`` rows.
 

@@ -348,6 +348,24 @@ SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS closed_walks,
 """
 
 
+def triangle_total_by_path_joins(spark: SparkSession, root: str,
+                                 max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """The triangle count with the two-step paths joined and closed by shuffle joins."""
+    return triangles.triangle_count(_capped(spark, root, max_id), strategy="shuffle")
+
+
+def triangle_total_replicated(spark: SparkSession, root: str,
+                              max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """The triangle count with the weighted edge table broadcast (size-checked)."""
+    return triangles.triangle_count(_capped(spark, root, max_id), strategy="broadcast")
+
+
+def triangle_total_by_adjacency(spark: SparkSession, root: str,
+                                max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """The triangle count by probing broadcast followee lists (size-checked)."""
+    return triangles.triangle_count(_capped(spark, root, max_id), strategy="adjacency")
+
+
 def triangle_growth(spark: SparkSession, root: str, caps: Sequence[int] = DEFAULT_CAPS) -> DataFrame:
     return triangles.triangle_count_by_cap(_edges(spark, root), caps)
 
