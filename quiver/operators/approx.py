@@ -10,9 +10,12 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ from quiver.operators.edges import edge_multiplicity
 from quiver.operators.triangles import (
     _cycle_a, _cycle_b, _mutual_loop_terms, loop_weights, undirected_links, undirected_triangles)
 
+# Worker-side functions travel with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 def _zero():
     return F.lit(0).cast("bigint")
 
