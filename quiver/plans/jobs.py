@@ -10,6 +10,7 @@ never aborts a job; it is set aside to ``rejects_path`` when one is given.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,11 +88,15 @@ def follower_count_csv_job(spark: SparkSession, source: str | DataFrame, output:
 def _triangle_report(spark: SparkSession, source: str | DataFrame, output: str, max_id: int | None,
                      label: str, strategy: str, rejects_path: str | None) -> DataFrame:
     lines = _lines(spark, source)
-    edges = filter_max_id(parse_edge_lines(lines), max_id)
-    counts = triangle_count(edges, strategy=strategy)
-    report = counts.where(F.col("closed_walks") > 0).select(
-        tuple_line(F.lit(label), F.col("triangles")).alias("value"))
-    write_report(report, output)
+    # The triangle plan reads its edges in several branches; parse the text once.
+    edges = filter_max_id(parse_edge_lines(lines), max_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = triangle_count(edges, strategy=strategy)
+        report = counts.where(F.col("closed_walks") > 0).select(
+            tuple_line(F.lit(label), F.col("triangles")).alias("value"))
+        write_report(report, output)
+    finally:
+        edges.unpersist()
     if rejects_path:
         edge_line_quarantine(lines).write.parquet(rejects_path)
     return spark.read.text(output)
