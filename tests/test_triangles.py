@@ -9,7 +9,7 @@ import itertools
 import numpy as np
 import pytest
 
-from helpers import edges_df, spark_rows
+from helpers import canon_rows, edges_df, spark_rows
 from quiver.operators import approx, triangles as T
 from quiver.operators.edges import filter_max_id
 
@@ -151,4 +151,4 @@ def test_summary_of_empty_graph(spark):
 def test_colour_sampled_estimate_is_exact_with_one_colour(graph):
     df, m, n = graph
     w = float(np.trace(m @ m @ m))
-    assert spark_rows(approx.approx_triangle_count(df, colors=1)) == [(w, w / 3)]
+    assert spark_rows(approx.approx_triangle_count(df, colors=1)) == canon_rows([(w, w / 3)])
