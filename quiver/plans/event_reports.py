@@ -128,3 +128,22 @@ WHERE u.action = 'unfollow' AND NOT EXISTS (
   SELECT 1 FROM v f WHERE f.action = 'follow' AND f.src = u.src AND f.dst = u.dst
     AND (f.event_time < u.event_time OR (f.event_time = u.event_time AND f.event_id < u.event_id)))
 """
+
+
+#: Follow-back model: train on follows before the first moment, score the week after.
+FOLLOW_BACK_TRAIN_BEFORE = _dt.datetime(2026, 11, 20, tzinfo=_dt.timezone.utc)
+FOLLOW_BACK_SCORE_UNTIL = _dt.datetime(2026, 11, 24, tzinfo=_dt.timezone.utc)
+
+
+def follow_back_scores(spark: SparkSession, root: str,
+                       train_before: _dt.datetime = FOLLOW_BACK_TRAIN_BEFORE,
+                       score_until: _dt.datetime = FOLLOW_BACK_SCORE_UNTIL) -> DataFrame:
+    """Follow-back likelihood of each new follow from ``train_before`` to ``score_until``."""
+    from pyspark import StorageLevel
+
+    from quiver.operators import follow_back
+
+    examples = follow_back.follow_back_examples(events_table(spark, root), follows_table(spark, root))
+    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    model = follow_back.train_follow_back(examples, train_before)
+    return follow_back.score_follow_back(model, examples, train_before, score_until)

@@ -144,3 +144,17 @@ p AS (SELECT *, coalesce(lag(both_on) OVER (PARTITION BY user_a, user_b ORDER BY
 SELECT user_a, user_b, min(event_time) AS mutual_at FROM p WHERE both_on AND NOT was_on
 GROUP BY user_a, user_b
 """
+
+
+def live_triangle_estimate(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID,
+                           max_sample_pairs: int = 1_000_000) -> DataFrame:
+    """The fixed-memory estimate of the live capped graph's triangle count after the whole log.
+
+    The log is replayed in several micro-batches (one Parquet file per batch
+    here), as a stream would deliver it.
+    """
+    base = scratch_path(spark, "triangle-estimate")
+    run_until_caught_up(jobs.triangle_estimate_stream(spark, event_log_source(root), base + "/sample",
+                                                      base + "/result", base + "/checkpoint", max_id,
+                                                      max_sample_pairs))
+    return jobs.read_triangle_estimate(spark, base + "/result")

@@ -379,23 +379,8 @@ def merge_follower_counts_by_file(spark: SparkSession, folder: str, table: str,
     return _start(writer, checkpoint, trigger)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def _latest_version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    earlier = [v for v in _versions(spark, table) if v < batch_id]
+    earlier = [v for v in tables.complete_batches(spark, table) if v < batch_id]
     if not earlier:
         return None
     return spark.read.schema("followee string, followers long").parquet(tables.batch_folder(table, earlier[-1]))
@@ -403,7 +388,7 @@ def _latest_version_before(spark: SparkSession, table: str, batch_id: int) -> Da
 
 def read_merged_follower_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest complete version of a merged follower-count table."""
-    versions = _versions(spark, table)
+    versions = tables.complete_batches(spark, table)
     if not versions:
         return spark.createDataFrame([], "followee string, followers long")
     return spark.read.schema("followee string, followers long").parquet(
@@ -429,3 +414,86 @@ def ingest_edge_files(spark: SparkSession, folder: str, table: str, quarantine:
 
 def read_ingested_edges(spark: SparkSession, table: str) -> DataFrame:
     return tables.read_appended(spark, table, "src long, dst long, source_file string")
+
+
+# ---------------------------------------------------------------------------
+# Fixed-memory triangle estimate
+# ---------------------------------------------------------------------------
+
+def _unit_hash(*cols) -> "F.Column":
+    """A deterministic pseudo-random number in [0, 1) per pair."""
+    return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+SAMPLE_SCHEMA = "src long, dst long, t timestamp, id long, active boolean, h double"
+ESTIMATE_SCHEMA = ("closed_walks double, triangles double, sampled_pairs long, "
+                   "sampling_rate double")
+
+
+def triangle_estimate_stream(spark: SparkSession, source: str, sample_table: str, result_table: str,
+                             checkpoint: str, max_id: int | None = DEFAULT_MAX_ID,
+                             max_sample_pairs: int = 1_000_000, trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Estimate the live directed triangle count from a bounded sample of pairs.
+
+    Each pair carries a fixed pseudo-random number ``h``; the sample is every
+    pair seen with ``h`` below a threshold ``p``, with its decisive event (so
+    unfollows, re-follows and late events are applied exactly as in the full
+    graph).  When the sample grows beyond ``max_sample_pairs``, ``p`` is
+    lowered to keep the smallest ``h`` values, so memory stays fixed however
+    large the graph grows.  A closed walk over three distinct pairs survives
+    with probability ``p^3`` and a self-loop walk with ``p``, which scales the
+    sample's count back up.  Re-applying an event is harmless, so no
+    deduplication state is needed either.  One estimate row per micro-batch.
+    """
+    events = event_stream(spark, source, max_files_per_trigger)
+    action = normalize_action(F.col("action"))
+    valid = events.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & action.isin(FOLLOW, UNFOLLOW))
+    if max_id is not None:
+        valid = valid.where((F.col("src") < max_id) & (F.col("dst") < max_id))
+    valid = valid.select("src", "dst", "event_time", "event_id", (action == FOLLOW).alias("follow"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        earlier = [v for v in tables.complete_batches(session, result_table) if v < batch_id]
+        rate = 1.0
+        previous = session.createDataFrame([], SAMPLE_SCHEMA)
+        if earlier:
+            last = earlier[-1]
+            rate = session.read.schema(ESTIMATE_SCHEMA).parquet(
+                tables.batch_folder(result_table, last)).first().sampling_rate
+            previous = session.read.schema(SAMPLE_SCHEMA).parquet(tables.batch_folder(sample_table, last))
+        latest = (
+            batch.groupBy("src", "dst").agg(F.max(F.struct("event_time", "event_id", "follow")).alias("e"))
+            .select("src", "dst", F.col("e.event_time").alias("t"), F.col("e.event_id").alias("id"),
+                    F.col("e.follow").alias("active"), _unit_hash(F.col("src"), F.col("dst")).alias("h"))
+            .where(F.col("h") < rate)
+        )
+        merged = (
+            previous.unionByName(latest)
+            .groupBy("src", "dst").agg(F.max(F.struct("t", "id", "active", "h")).alias("e"))
+            .select("src", "dst", "e.t", "e.id", "e.active", "e.h")
+        )
+        size = merged.count()
+        if size > max_sample_pairs:
+            rate = merged.orderBy("h").limit(max_sample_pairs + 1).agg(F.max("h")).first()[0]
+            merged = merged.where(F.col("h") < rate)
+        tables.write_batch(merged, sample_table, batch_id)
+        sample = session.read.schema(SAMPLE_SCHEMA).parquet(tables.batch_folder(sample_table, batch_id))
+        graph = sample.where("active").select("src", "dst")
+        loops = graph.where(F.col("src") == F.col("dst")).count()
+        walks = triangle_count(graph).first().closed_walks
+        estimate = (walks - loops) / rate ** 3 + loops / rate
+        row = [(float(estimate), float(estimate) / 3.0, int(sample.count()), float(rate))]
+        tables.write_batch(session.createDataFrame(row, ESTIMATE_SCHEMA), result_table, batch_id)
+
+    writer = valid.writeStream.foreachBatch(apply)
+    return _start(writer, checkpoint, trigger)
+
+
+def read_triangle_estimate(spark: SparkSession, result_table: str) -> DataFrame:
+    """The estimate after the latest micro-batch."""
+    batches = tables.complete_batches(spark, result_table)
+    if not batches:
+        return spark.createDataFrame([(0.0, 0.0, 0, 1.0)], ESTIMATE_SCHEMA)
+    return spark.read.schema(ESTIMATE_SCHEMA).parquet(tables.batch_folder(result_table, batches[-1]))

@@ -47,6 +47,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batch folders below ``path`` whose write completed (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows of a batch-partitioned append table (without the ``batch`` column)."""
     if schema and not path_exists(spark, path):

@@ -159,3 +159,26 @@ def test_merged_follower_counts_never_count_a_file_twice(spark, workdir):
     drop_text(src, "c.txt", "9,5\n")
     run(jobs.merge_follower_counts_by_file(spark, src, table, ck))
     assert spark_rows(jobs.read_merged_follower_counts(spark, table)) == [("2", 3), ("5", 2)]
+
+
+def test_triangle_estimate_keeps_a_bounded_sample(spark, workdir):
+    src, sample, result, ck = (os.path.join(workdir, x) for x in ("in", "sample", "result", "ck"))
+    users = range(1, 13)
+    rows, eid = [], 100
+    for a in users:  # a dense made-up graph: every ordered pair follows once
+        for b in users:
+            if a != b:
+                eid += 1
+                rows.append((eid, a, b, "follow", t(1), t(1), "web"))
+    drop_events(src, "a.parquet", rows[:70])
+    run(jobs.triangle_estimate_stream(spark, src, sample, result, ck, max_sample_pairs=1000))
+    drop_events(src, "b.parquet", rows[70:])
+    run(jobs.triangle_estimate_stream(spark, src, sample, result, ck, max_sample_pairs=1000))
+    exact = 12 * 11 * 10  # ordered triples of distinct users, each closing a cycle
+    got = jobs.read_triangle_estimate(spark, result).first()
+    assert got.sampling_rate == 1.0 and got.closed_walks == exact
+    src2, s2, r2, ck2 = (os.path.join(workdir, x) for x in ("in2", "s2", "r2", "ck2"))
+    drop_events(src2, "a.parquet", rows)
+    run(jobs.triangle_estimate_stream(spark, src2, s2, r2, ck2, max_sample_pairs=60))
+    small = jobs.read_triangle_estimate(spark, r2).first()
+    assert small.sampled_pairs <= 60 and small.sampling_rate < 1.0 and small.closed_walks > 0
