@@ -59,6 +59,10 @@ def _zero():
     return F.lit(0).cast("bigint")
 
 
+def _one():
+    return F.lit(1).cast("bigint")
+
+
 # --------------------------------------------------------------------------
 # Building blocks of the ordered method
 # --------------------------------------------------------------------------
@@ -157,10 +161,20 @@ def _reciprocal_weight(links: DataFrame) -> DataFrame:
 
 
 def _walk_parts(edges: DataFrame):
-    weights = edge_multiplicity(edges)
-    links = undirected_links(weights)
-    loops = loop_weights(weights)
-    return weights, links, loops
+    """Links and loops from one aggregation of the edges by unordered pair.
+
+    Both outputs filter on aggregated columns, so they share a single scan and
+    shuffle (the optimiser cannot push the filters below the aggregation and
+    split it in two).
+    """
+    by_pair = edges.groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).agg(
+        F.sum(F.when(F.col("src") < F.col("dst"), _one()).otherwise(_zero())).alias("fwd"),
+        F.sum(F.when(F.col("src") > F.col("dst"), _one()).otherwise(_zero())).alias("rev"),
+        F.sum(F.when(F.col("src") == F.col("dst"), _one()).otherwise(_zero())).alias("loops"),
+    )
+    links = by_pair.where(F.col("fwd") + F.col("rev") > 0).select("lo", "hi", "fwd", "rev")
+    loops = by_pair.where(F.col("loops") > 0).select(F.col("lo").alias("x"), "loops")
+    return None, links, loops
 
 
 def closed_walk_terms(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import sys
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +87,14 @@ def _pair_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -
     best = (last_t, last_id) if has_state else None
     now_active = active
     for pdf in batches:
-        t = pdf["event_time"].astype("datetime64[us]").astype("int64")
-        order = pd.DataFrame({"t": t, "id": pdf["event_id"], "follow": pdf["action"] == FOLLOW})
-        top = order.sort_values(["t", "id"]).iloc[-1]
-        cand = (int(top["t"]), int(top["id"]))
+        times = pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        ids = pdf["event_id"].to_numpy(dtype=np.int64)
+        top = np.lexsort((ids, times))[-1]
+        cand = (int(times[top]), int(ids[top]))
         if best is None or cand > best:
             best = cand
-            now_active = bool(top["follow"])
-    state.update((best[0], best[1], now_active))
+            now_active = pdf["action"].iat[top] == FOLLOW
+    state.update((best[0], best[1], bool(now_active)))
     delta = int(now_active) - int(active)
     if not has_state or delta != 0:
         yield pd.DataFrame({"followee": [int(key[1])], "delta": [delta]})
@@ -277,30 +278,28 @@ def read_live_triangle_count(spark: SparkSession, result_table: str) -> DataFram
 def _first_mutual(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per unordered pair: replay all its events in time order, find when it first turns mutual."""
     user_a, user_b = int(key[0]), int(key[1])
+    times, ids, fwd, fol, found = [], [], [], [], None
     if state.exists:
-        t, ids, fwd, fol, found = state.get
-        old = pd.DataFrame({"t": list(t), "id": list(ids), "fwd": list(fwd), "follow": list(fol)})
-    else:
-        old, found = pd.DataFrame({"t": [], "id": [], "fwd": [], "follow": []}), None
-    parts = [old]
+        t0, i0, f0, a0, found = state.get
+        times, ids, fwd, fol = [np.asarray(t0, np.int64)], [np.asarray(i0, np.int64)], \
+            [np.asarray(f0, bool)], [np.asarray(a0, bool)]
     for pdf in batches:
-        parts.append(pd.DataFrame({
-            "t": pdf["event_time"].astype("datetime64[us]").astype("int64"),
-            "id": pdf["event_id"],
-            "fwd": pdf["src"] == user_a,
-            "follow": pdf["action"] == FOLLOW,
-        }))
-    events = pd.concat(parts, ignore_index=True).sort_values(["t", "id"])
-    active = {True: False, False: False}
+        times.append(pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64))
+        ids.append(pdf["event_id"].to_numpy(dtype=np.int64))
+        fwd.append(pdf["src"].to_numpy(dtype=np.int64) == user_a)
+        fol.append((pdf["action"] == FOLLOW).to_numpy(dtype=bool))
+    t, i, f, a = (np.concatenate(x) for x in (times, ids, fwd, fol))
+    order = np.lexsort((i, t))
+    t, i, f, a = t[order], i[order], f[order], a[order]
+    active = [False, False]
     first = None
-    for t, fwd, follow in zip(events["t"], events["fwd"], events["follow"]):
-        before = active[True] and active[False]
-        active[bool(fwd)] = bool(follow)
-        if not before and active[True] and active[False]:
-            first = int(t)
+    for k in range(len(t)):
+        before = active[0] and active[1]
+        active[0 if f[k] else 1] = bool(a[k])
+        if not before and active[0] and active[1]:
+            first = int(t[k])
             break
-    state.update((events["t"].astype("int64").tolist(), events["id"].astype("int64").tolist(),
-                  events["fwd"].astype(bool).tolist(), events["follow"].astype(bool).tolist(), first))
+    state.update((t.tolist(), i.tolist(), f.tolist(), a.tolist(), first))
     if first is not None and first != found:
         yield pd.DataFrame({"user_a": [user_a], "user_b": [user_b],
                             "mutual_at": [pd.Timestamp(first, unit="us")]})
