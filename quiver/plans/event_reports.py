@@ -36,8 +36,12 @@ DEDUPLICATED_EVENTS_SQL = _DEDUP
 
 
 def rejected_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events that cannot be applied, with the reason."""
-    return ev.event_issues(events_table(spark, root))
+    """Events that cannot be applied, with the reason, as written by the validation job."""
+    from quiver.plans.jobs import validate_events_job
+    from quiver.session import scratch_path
+
+    base = scratch_path(spark, "event-validation")
+    return validate_events_job(spark, events_table(spark, root), base + "/clean", base + "/quarantine")
 
 
 REJECTED_EVENTS_SQL = f"""
@@ -65,8 +69,17 @@ FOLLOWS_AS_OF_SQL = REPLAYED_FOLLOWS_SQL.replace(
 
 
 def merged_follows(spark: SparkSession, root: str) -> DataFrame:
-    """The follow snapshot with the event log merged in (see :func:`quiver.operators.events.upsert_follows`)."""
-    return ev.upsert_follows(follows_table(spark, root), events_table(spark, root))
+    """The follow snapshot with the event log merged in, published as a new snapshot version.
+
+    The dataset's follows table is published as version 0 of a versioned
+    snapshot table, then the merge job publishes version 1.
+    """
+    from quiver.plans.jobs import merge_events_into_snapshot, publish_snapshot
+    from quiver.session import scratch_path
+
+    table = scratch_path(spark, "follow-snapshot")
+    publish_snapshot(spark, follows_table(spark, root), table)
+    return merge_events_into_snapshot(spark, table, events_table(spark, root))
 
 
 MERGED_FOLLOWS_SQL = f"""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.operators import approx, degrees, quality, reciprocity, suggestions, traversal, triangles
-from quiver.operators.accounts import account_issues, handle_lookup
+from quiver.operators.accounts import handle_lookup
 from quiver.operators.edges import (
     DEFAULT_MAX_ID, adjacency_lists, capped_edges, edge_multiplicity, reverse_edges, valid_edges)
 from quiver.sources.tables import accounts_table, follows_table
@@ -236,7 +236,12 @@ FROM follows
 # -- accounts ---------------------------------------------------------------
 
 def account_problems(spark: SparkSession, root: str) -> DataFrame:
-    return account_issues(accounts_table(spark, root))
+    """Accounts unusable as a handle lookup, as written by the account validation job."""
+    from quiver.plans.jobs import validate_accounts_job
+    from quiver.session import scratch_path
+
+    base = scratch_path(spark, "account-validation")
+    return validate_accounts_job(spark, accounts_table(spark, root), base + "/clean", base + "/quarantine")
 
 
 _NORMS = """SELECT user_id, nullif(lower(regexp_replace(handle, '^\\s+|\\s+$', '', 'g')), '') AS norm

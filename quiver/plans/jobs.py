@@ -164,3 +164,73 @@ def edge_batches_ingest(spark: SparkSession, source: str | DataFrame, table_path
     if quarantine_path:
         bad.write.parquet(quarantine_path)
     return spark.read.parquet(table_path)
+
+
+def validate_events_job(spark: SparkSession, events: DataFrame, clean_path: str,
+                        quarantine_path: str) -> DataFrame:
+    """Split the event log: applicable events (action normalised) and rejected ones.
+
+    Writes ``clean_path`` (one row per applicable event) and ``quarantine_path``
+    (``event_id, reason``); returns the quarantine as written.
+    """
+    from quiver.operators.events import event_issues, valid_events
+
+    valid_events(events).write.parquet(clean_path)
+    event_issues(events).write.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def validate_accounts_job(spark: SparkSession, accounts: DataFrame, clean_path: str,
+                          quarantine_path: str) -> DataFrame:
+    """Split the account table into usable lookup rows and flagged ones (``user_id, reason``)."""
+    from quiver.operators.accounts import account_issues, clean_accounts
+
+    clean_accounts(accounts).write.parquet(clean_path)
+    account_issues(accounts).write.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def _snapshot_versions(spark: SparkSession, table: str) -> list[int]:
+    from quiver.streaming.tables import complete_batches
+
+    return complete_batches(spark, table)
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete version of a versioned follow snapshot table."""
+    from quiver.streaming.tables import batch_folder
+
+    versions = _snapshot_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no complete snapshot version under {table}")
+    return spark.read.parquet(batch_folder(table, versions[-1]))
+
+
+def publish_snapshot(spark: SparkSession, follows: DataFrame, table: str) -> int:
+    """Write ``follows`` as the next version of a versioned snapshot table; returns the version.
+
+    A version becomes visible only when its write has committed (its
+    ``_SUCCESS`` marker exists), so readers see the previous version or the
+    new one, never a half-written table.
+    """
+    from quiver.streaming.tables import batch_folder
+
+    versions = _snapshot_versions(spark, table)
+    version = versions[-1] + 1 if versions else 0
+    follows.write.mode("overwrite").parquet(batch_folder(table, version))
+    return version
+
+
+def merge_events_into_snapshot(spark: SparkSession, table: str, events: DataFrame) -> DataFrame:
+    """Apply the event log to the latest snapshot version and publish the result.
+
+    The merge is keyed by ``(src, dst)``: new follows are added, unfollowed pairs
+    removed, other pairs kept (see :func:`quiver.operators.events.upsert_follows`).
+    It depends only on the snapshot and the events, so running it again with
+    the same events publishes an identical version.
+    """
+    from quiver.operators.events import upsert_follows
+
+    merged = upsert_follows(read_snapshot(spark, table), events)
+    publish_snapshot(spark, merged, table)
+    return read_snapshot(spark, table)

@@ -107,7 +107,7 @@ def partition_seeded_follower_counts(spark: SparkSession, root: str, seed: int =
 def follower_count_csv(spark: SparkSession, root: str) -> DataFrame:
     """Follower counts as written to the single header-less CSV file."""
     out = scratch_path(spark, "follower-count-csv")
-    return jobs.follower_count_csv_job(spark, lines_table(spark, root, "follow_batches"), out, show=False)
+    return jobs.follower_count_csv_job(spark, lines_table(spark, root, "follow_batches"), out, show=True)
 
 
 FOLLOWER_COUNT_CSV_SQL = f"SELECT followee, count(*) AS followers FROM ({_GOOD_FOLLOWEES}) GROUP BY followee"

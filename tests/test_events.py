@@ -65,3 +65,22 @@ def test_daily_reports(spark):
 def test_unmatched_unfollows(spark):
     got = spark_rows(ev.unmatched_unfollows(log(spark)))
     assert got == [(8, 5, 1, t(26).isoformat())]
+
+
+def test_validation_and_snapshot_jobs(spark, workdir):
+    import os
+
+    from quiver.plans import jobs
+
+    quarantine = jobs.validate_events_job(spark, log(spark), os.path.join(workdir, "clean"),
+                                          os.path.join(workdir, "bad"))
+    assert sorted(r.event_id for r in quarantine.collect()) == [4, 5, 9]
+    assert spark.read.parquet(os.path.join(workdir, "clean")).count() == 6
+    table = os.path.join(workdir, "snapshot")
+    snap = spark.createDataFrame([(1, 2, t(-5)), (7, 8, t(-9))], "src long, dst long, followed_at timestamp")
+    assert jobs.publish_snapshot(spark, snap, table) == 0
+    first = spark_rows(jobs.merge_events_into_snapshot(spark, table, log(spark)))
+    again = spark_rows(jobs.merge_events_into_snapshot(spark, table, log(spark)))
+    assert first == again == [(2, 1, t(2).isoformat()), (7, 8, t(-9).isoformat())]
+    os.remove(os.path.join(table, "batch=000000000002", "_SUCCESS"))  # as if the last publish stopped midway
+    assert spark_rows(jobs.read_snapshot(spark, table)) == first
