@@ -82,7 +82,7 @@ def follower_count_csv_job(spark: SparkSession, source: str | DataFrame, output:
     if show:
         counts.show(preview_rows, truncate=False)
     write_csv(counts, output, single_file=True, header=False)
-    return spark.read.schema("followee string, followers long").csv(output)
+    return spark.read.schema("followee string, followers long").option("escape", '"').csv(output)
 
 
 def _triangle_report(spark: SparkSession, source: str | DataFrame, output: str, max_id: int | None,

@@ -24,14 +24,18 @@ def write_lines(df: DataFrame, path: str, column: str = "value", single_file: bo
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True, header: bool = False,
               mode: str = "errorifexists") -> None:
-    """Write CSV rows (quoted by CSV rules where needed); to one file by default.
+    """Write CSV rows, quoted by RFC 4180 rules where needed; to one file by default.
+
+    A field holding the delimiter, a quote or a line break is wrapped in double
+    quotes, and quotes inside it are doubled (Spark's default would escape them
+    with a backslash instead).
 
     Gathering into one file is a single task by nature: use it for reports,
     not for full-size tables.
     """
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).option("header", str(header).lower()).csv(path)
+    df.write.mode(mode).option("header", str(header).lower()).option("escape", '"').csv(path)
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -125,6 +125,8 @@ def test_csv_job_writes_one_headerless_file(spark, workdir):
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     assert spark_rows(got) == [('"q', 1), ("2", 2), ("a", 1), ("x", 1)]
+    with open(os.path.join(out, parts[0])) as f:
+        assert '"""q",1' in f.read().splitlines()
 
 
 @pytest.mark.parametrize("job,labels", [(jobs.triangle_reduce_job, jobs.REDUCE_LABELS),
