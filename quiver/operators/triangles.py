@@ -174,7 +174,7 @@ def _walk_parts(edges: DataFrame):
     )
     links = by_pair.where(F.col("fwd") + F.col("rev") > 0).select("lo", "hi", "fwd", "rev")
     loops = by_pair.where(F.col("loops") > 0).select(F.col("lo").alias("x"), "loops")
-    return None, links, loops
+    return links, loops
 
 
 def closed_walk_terms(edges: DataFrame) -> DataFrame:
@@ -183,7 +183,7 @@ def closed_walk_terms(edges: DataFrame) -> DataFrame:
     Columns ``top, walks``; summing ``walks`` gives ``trace(M^3)`` and summing
     over ``top < m`` gives the count for the graph capped at ``m``.
     """
-    _, links, loops = _walk_parts(edges)
+    links, loops = _walk_parts(edges)
     single = loops.select(F.col("x").alias("top"), (F.col("loops") * F.col("loops") * F.col("loops")).alias("walks"))
     pair = _mutual_loop_terms(links, loops).select(
         F.greatest("x", "y").alias("top"), (F.col("p") * 3).alias("walks"))
@@ -194,7 +194,7 @@ def closed_walk_terms(edges: DataFrame) -> DataFrame:
 
 def edge_support_ordered(edges: DataFrame) -> DataFrame:
     """``src, dst, walks``: closed walks starting with each distinct edge (> 0 only)."""
-    _, links, loops = _walk_parts(edges)
+    links, loops = _walk_parts(edges)
     tri = undirected_triangles(links)
     a, b = _cycle_a(), _cycle_b()
     from_triangles = tri.select(F.inline(F.array(
@@ -374,7 +374,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     weighted cycle is expanded into its three rotations, repeated by its
     multiplicity, and the loop walks are added.
     """
-    _, links, loops = _walk_parts(edges)
+    links, loops = _walk_parts(edges)
     tri = undirected_triangles(links)
     a, b = _cycle_a(), _cycle_b()
 
@@ -397,7 +397,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
 
 def transitive_triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``transitive``: weighted transitive triads on three distinct users."""
-    _, links, _ = _walk_parts(edges)
+    links, _ = _walk_parts(edges)
     tri = undirected_triangles(links)
     f1, r1, f2, r2, f3, r3 = (F.col(c) for c in ("f1", "r1", "f2", "r2", "f3", "r3"))
     triads = f1 * f3 * f2 + f2 * r3 * f1 + r1 * f2 * f3 + f3 * r2 * r1 + r2 * f1 * r3 + r3 * r1 * r2
@@ -406,7 +406,7 @@ def transitive_triangle_count(edges: DataFrame) -> DataFrame:
 
 def undirected_triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``triangles``: sets of three users pairwise linked in some direction."""
-    _, links, _ = _walk_parts(edges)
+    links, _ = _walk_parts(edges)
     return undirected_triangles(links).agg(F.count(F.lit(1)).alias("triangles"))
 
 
