@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import simple_links
+from quiver.operators.topk import top_k_per_group
 
 
 def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
@@ -15,7 +16,8 @@ def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     distinct links between different users.  Candidates ``a`` already follows
     (and ``a`` itself) are excluded; ranking is by score descending, then
     candidate id.  Scores are summed per (user, candidate) before the anti-join,
-    and ranks come from a window per user, which sorts and spills as needed.
+    and the per-user top k is taken in two stages so that a user with a huge
+    candidate set is ranked by many tasks.
     """
     links = simple_links(edges)
     first = links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -26,10 +28,8 @@ def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     )
     known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))
     fresh = scores.join(known, ["a", "c"], "left_anti")
-    order = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("c").asc())
+    ranked = top_k_per_group(fresh, ["a"], [F.col("score").desc(), F.col("c").asc()], k, spread_by="c")
     return (
-        fresh.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select(F.col("a").alias("user_id"), F.col("rank").cast("int").alias("rank"),
+        ranked.select(F.col("a").alias("user_id"), F.col("rank").cast("int").alias("rank"),
                 F.col("c").alias("candidate_id"), "score")
     )

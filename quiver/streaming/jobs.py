@@ -209,14 +209,11 @@ def read_follower_spikes(spark: SparkSession, table: str, threshold: int = 3) ->
 
 def read_top_followees(spark: SparkSession, table: str, k: int = 10) -> DataFrame:
     """``window_start, rank, followee, follows``: the ``k`` most-followed users of each hour."""
-    from pyspark.sql import Window
+    from quiver.operators.topk import top_k_per_group
 
-    order = Window.partitionBy("window_start").orderBy(F.col("follows").desc(), F.col("followee").asc())
-    return (
-        _hourly_counts(spark, table).withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("window_start", F.col("rank").cast("int").alias("rank"), "followee", "follows")
-    )
+    ranked = top_k_per_group(_hourly_counts(spark, table), ["window_start"],
+                             [F.col("follows").desc(), F.col("followee").asc()], k, spread_by="followee")
+    return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "followee", "follows")
 
 
 # ---------------------------------------------------------------------------

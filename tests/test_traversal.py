@@ -70,3 +70,21 @@ def test_follow_suggestions(spark):
         ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         want += [(a, i + 1, c, s) for i, (c, s) in enumerate(ranked)]
     assert spark_rows(follow_suggestions(edges_df(spark, pairs), k=3)) == sorted(want, key=repr)
+
+
+def test_top_k_per_group_matches_a_full_sort(spark):
+    from pyspark.sql import functions as F
+
+    from quiver.operators.topk import top_k_per_group
+
+    rng = np.random.default_rng(3)
+    rows = [(int(g), int(i), int(v)) for i, (g, v) in enumerate(rng.integers(0, 4, size=(400, 2)) * [1, 7])]
+    rows += [(9, 1000 + i, i % 5) for i in range(300)]  # one large group with ties
+    df = spark.createDataFrame(rows, "g long, item long, v long")
+    got = spark_rows(top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("item").asc()], 5,
+                                     spread_by="item", spread=8).select("g", "rank", "item", "v"))
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(best)]
+    assert got == sorted(want, key=repr)
