@@ -7,6 +7,7 @@ lineage stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,46 +42,57 @@ def k_hop_reach(edges: DataFrame, source_id: int, k: int = 3) -> DataFrame:
     return reached.where(F.col("hops") > 0)
 
 
-def follower_rank(follows: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def follower_rank(follows: DataFrame, rounds: int = 20, damping: float = 0.85,
+                  checkpoint_every: int = 5) -> DataFrame:
     """``user_id, rank``: random-surfer rank flowing from followers to followees.
 
     Users are every id on an edge; links are distinct pairs between different
     users.  Each round ``r'(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + S/N)``
     where ``S`` is the rank held by users without out-links.  Ranks sum to 1.
     The link table is hash-partitioned by follower once and reused, so each
-    round shuffles only the rank vector.
+    round shuffles only the rank vector; rounds are kept in memory (spilling to
+    disk) and written to the checkpoint folder every ``checkpoint_every``
+    rounds, which bounds both lineage and the work a lost executor repeats.
     """
     spark = follows.sparkSession
     checkpoint_root(spark)
     edges = valid_edges(follows)
-    users = edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct().checkpoint()
+    links = simple_links(edges)
+    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    users = (
+        edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
+        .join(out_deg.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out")), "user_id", "left")
+        .select("user_id", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
+        .checkpoint()
+    )
     n = users.count()
     if n == 0:
         return users.select("user_id", F.lit(0.0).alias("rank"))
-    links = simple_links(edges)
-    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = (
         links.join(out_deg, "src")
         .select(F.col("src").alias("user_id"), F.col("dst"), (F.lit(1.0) / F.col("out")).alias("share"))
         .repartition("user_id")
         .checkpoint()
     )
-    has_out = out_deg.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out")).checkpoint()
-    ranks = users.select("user_id", F.lit(1.0 / n).alias("rank"))
-    for _ in range(rounds):
-        dangling = (
-            ranks.join(has_out, "user_id", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
-        )
+    ranks = users.select("user_id", "has_out", F.lit(1.0 / n).alias("rank"))
+    held = []
+    for i in range(1, rounds + 1):
+        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         incoming = (
-            weighted.join(ranks, "user_id")
+            weighted.join(ranks.select("user_id", "rank"), "user_id")
             .groupBy(F.col("dst").alias("user_id"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
-        ranks = (
-            users.join(incoming, "user_id", "left")
-            .select("user_id", (F.lit((1.0 - damping) / n)
-                                + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                    + F.lit(dangling / n))).alias("rank"))
-            .checkpoint()
-        )
-    return ranks
+        ranks = users.join(incoming, "user_id", "left").select(
+            "user_id", "has_out",
+            (F.lit((1.0 - damping) / n)
+             + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
+        if i % checkpoint_every == 0 or i == rounds:
+            ranks = ranks.checkpoint()
+            for old in held:
+                old.unpersist()
+            held = []
+        else:
+            ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(ranks)
+    return ranks.select("user_id", "rank")
