@@ -118,12 +118,16 @@ def live_follower_counts(spark: SparkSession, source: str, table: str, checkpoin
         _pair_transitions, "followee long, delta long", "t long, id long, active boolean",
         "append", GroupStateTimeout.NoTimeout)
     counts = transitions.groupBy("followee").agg(F.sum("delta").alias("followers"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(tables.upsert_writer(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["followee"], FOLLOWER_COUNT_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
+FOLLOWER_COUNT_SCHEMA = "followee long, followers long"
+
+
 def read_live_follower_counts(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["followee"], "followee long, followers long")
+    return tables.read_keyed(spark, table, ["followee"], FOLLOWER_COUNT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -192,13 +196,16 @@ def hourly_followee_counts(spark: SparkSession, source: str, table: str, checkpo
                         F.col("dst").alias("followee"))
         .agg(F.count(F.lit(1)).alias("follows"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(tables.upsert_writer(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["window_start", "followee"], HOURLY_COUNT_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
+HOURLY_COUNT_SCHEMA = "window_start timestamp, followee long, follows long"
+
+
 def _hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["window_start", "followee"],
-                             "window_start timestamp, followee long, follows long")
+    return tables.read_keyed(spark, table, ["window_start", "followee"], HOURLY_COUNT_SCHEMA)
 
 
 def read_follower_spikes(spark: SparkSession, table: str, threshold: int = 3) -> DataFrame:
@@ -228,7 +235,7 @@ def _latest_pair_events(valid: DataFrame) -> DataFrame:
 def live_triangle_count(spark: SparkSession, source: str, graph_table: str, result_table: str,
                         checkpoint: str, max_id: int | None = DEFAULT_MAX_ID,
                         trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, compact_every: int = 20) -> StreamingQuery:
     """Keep the directed triangle count of the live graph below ``max_id``.
 
     A streaming aggregation keeps each capped pair's decisive event; every
@@ -243,8 +250,10 @@ def live_triangle_count(spark: SparkSession, source: str, graph_table: str, resu
     latest = _latest_pair_events(valid).select(
         "src", "dst", (F.col("last.action") == FOLLOW).alias("active"))
 
+    keep_graph = tables.upsert_writer(graph_table, ["src", "dst"], GRAPH_SCHEMA, compact_every)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, graph_table, batch_id)
+        keep_graph(batch, batch_id)
         graph = read_live_graph(batch.sparkSession, graph_table)
         tables.write_batch(triangle_count(graph), result_table, batch_id)
 
@@ -252,10 +261,13 @@ def live_triangle_count(spark: SparkSession, source: str, graph_table: str, resu
     return _start(writer, checkpoint, trigger)
 
 
+GRAPH_SCHEMA = "src long, dst long, active boolean"
+
+
 def read_live_graph(spark: SparkSession, graph_table: str) -> DataFrame:
     """Active pairs of a live graph table, one row each."""
     return (
-        tables.read_keyed(spark, graph_table, ["src", "dst"], "src long, dst long, active boolean")
+        tables.read_keyed(spark, graph_table, ["src", "dst"], GRAPH_SCHEMA)
         .where(F.col("active")).select("src", "dst")
     )
 
@@ -320,13 +332,16 @@ def mutual_follow_alerts(spark: SparkSession, source: str, table: str, checkpoin
         _first_mutual, "user_a long, user_b long, mutual_at timestamp",
         "t array<long>, id array<long>, fwd array<boolean>, follow array<boolean>, found long",
         "update", GroupStateTimeout.NoTimeout)
-    writer = alerts.writeStream.outputMode("update").foreachBatch(tables.upsert_writer(table))
+    writer = alerts.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["user_a", "user_b"], MUTUAL_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
+MUTUAL_SCHEMA = "user_a long, user_b long, mutual_at timestamp"
+
+
 def read_mutual_follow_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["user_a", "user_b"],
-                             "user_a long, user_b long, mutual_at timestamp")
+    return tables.read_keyed(spark, table, ["user_a", "user_b"], MUTUAL_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -344,12 +359,16 @@ def streaming_follower_counts_from_files(spark: SparkSession, folder: str, table
     """
     followees, _ = followee_tokens(text_file_stream(spark, folder, max_files_per_trigger))
     counts = followees.groupBy("followee").agg(F.count(F.lit(1)).alias("followers"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(tables.upsert_writer(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["followee"], FILE_COUNT_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
+FILE_COUNT_SCHEMA = "followee string, followers long"
+
+
 def read_follower_counts_from_files(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["followee"], "followee string, followers long")
+    return tables.read_keyed(spark, table, ["followee"], FILE_COUNT_SCHEMA)
 
 
 def merge_follower_counts_by_file(spark: SparkSession, folder: str, table: str, checkpoint: str,

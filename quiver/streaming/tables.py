@@ -8,8 +8,11 @@ input, and overwrites its own output):
   ``<path>/batch=<id>``; the table is the union of all batches.
 * **keyed upsert log** -- each micro-batch writes the new rows of the keys it
   changed to ``<path>/batch=<id>``; the table holds, per key, the row from the
-  latest batch.  Rows flagged ``_deleted`` remove their key.
-  :func:`compact_keyed` rewrites the log as one snapshot folder.
+  latest batch.  Rows flagged ``_deleted`` remove their key.  Every
+  ``compact_every`` batches the current rows are also written as a snapshot
+  (``<path>/_snapshots/at=<id>``, hidden from the batch listing); a read takes
+  the latest complete snapshot plus the batches after it, so reads cost the
+  table's size plus recent changes, not its whole history.
 """
 
 from __future__ import annotations
@@ -36,9 +39,23 @@ def append_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for a keyed upsert log (rows of changed keys)."""
-    return append_writer(path)
+def upsert_writer(path: str, keys: Sequence[str] | None = None, schema: str | None = None,
+                  compact_every: int = 100) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for a keyed upsert log (rows of changed keys).
+
+    With ``keys`` and ``schema`` given, every ``compact_every``-th batch also
+    writes a snapshot of the current rows (see :func:`read_keyed`).
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, path, batch_id)
+        if keys and schema and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = read_keyed(df.sparkSession, path, keys, schema, keep_deleted=True)
+            snapshot.write.mode("overwrite").parquet(snapshot_folder(path, batch_id))
+    return write
+
+
+def snapshot_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/_snapshots/at={batch_id:012d}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,8 +64,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def complete_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the batch folders below ``path`` whose write completed (``_SUCCESS``)."""
+def complete_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
+    """Ids of the ``<prefix><id>`` folders below ``path`` whose write completed (``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,7 +74,7 @@ def complete_batches(spark: SparkSession, path: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
@@ -72,12 +89,14 @@ def read_appended(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path).drop("batch")
 
 
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
+               keep_deleted: bool = False) -> DataFrame:
     """The current rows of a keyed upsert log: per key, the row of the latest batch.
 
-    The latest row is chosen by a partial-then-final ``max`` over
-    ``(batch, row)``, so a key changed in many batches is resolved without
-    sorting its history.
+    Starts from the latest complete snapshot, if any, and applies only the
+    batches written after it (a partition filter on ``batch``).  The latest row
+    is chosen by a partial-then-final ``max`` over ``(batch, row)``, so a key
+    changed in many batches is resolved without sorting its history.
     """
     if schema and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -85,10 +104,16 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     if schema:
         reader = reader.schema(schema + ", batch long")
     log = reader.parquet(path)
+    snapshots = complete_batches(spark, f"{path.rstrip('/')}/_snapshots", prefix="at=")
+    if snapshots and schema:
+        last = snapshots[-1]
+        base = spark.read.schema(schema).parquet(snapshot_folder(path, last)).withColumn(
+            "batch", F.lit(last).cast("long"))
+        log = base.unionByName(log.where(F.col("batch") > last))
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_last"))
     out = latest.select(*keys, *[F.col("_last." + c).alias(c) for c in values])
-    if "_deleted" in values:
+    if "_deleted" in values and not keep_deleted:
         out = out.where(~F.coalesce(F.col("_deleted"), F.lit(False))).drop("_deleted")
     return out
 

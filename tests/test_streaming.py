@@ -182,3 +182,15 @@ def test_triangle_estimate_keeps_a_bounded_sample(spark, workdir):
     run(jobs.triangle_estimate_stream(spark, src2, s2, r2, ck2, max_sample_pairs=60))
     small = jobs.read_triangle_estimate(spark, r2).first()
     assert small.sampled_pairs <= 60 and small.sampling_rate < 1.0 and small.closed_walks > 0
+
+
+def test_keyed_log_reads_through_snapshots(spark, workdir):
+    from quiver.streaming import tables
+
+    path = os.path.join(workdir, "log")
+    schema = "k long, v long"
+    write = tables.upsert_writer(path, ["k"], schema, compact_every=2)
+    for batch_id, rows in enumerate([[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21)], [(4, 40)]]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    assert tables.complete_batches(spark, os.path.join(path, "_snapshots"), prefix="at=") == [2, 4]
+    assert spark_rows(tables.read_keyed(spark, path, ["k"], schema)) == [(1, 11), (2, 21), (3, 30), (4, 40)]
