@@ -239,28 +239,64 @@ def live_triangle_count(spark: SparkSession, source: str, graph_table: str, resu
     """Keep the directed triangle count of the live graph below ``max_id``.
 
     A streaming aggregation keeps each capped pair's decisive event; every
-    micro-batch upserts the pairs it changed into ``graph_table`` (an upsert
-    log of ``src, dst, active``) and recounts triangles over the active pairs
-    with the ordered (hub-safe) method, appending one row per batch to
-    ``result_table``.  The id cap bounds the graph that is recounted.
+    micro-batch turns the pairs it changed into a change matrix ``D`` (+1 for
+    a new follow, -1 for a removed one) against the graph ``A`` as it stood
+    before the batch, and updates the closed-walk count exactly:
+    ``trace((A+D)^3) = trace(A^3) + 3 tr(A^2 D) + 3 tr(A D^2) + tr(D^3)``.
+    Each term is a join that starts from the changed pairs, so a batch costs a
+    scan of the graph plus work proportional to its changes, not a recount.
+    The graph is kept as a keyed upsert log (``src, dst, active``), one count
+    row per batch goes to ``result_table``, and a replayed batch recomputes
+    the same row from the same earlier state.
     """
     valid = valid_event_stream(event_stream(spark, source, max_files_per_trigger), dedup_delay)
     if max_id is not None:
         valid = valid.where((F.col("src") < max_id) & (F.col("dst") < max_id))
     latest = _latest_pair_events(valid).select(
         "src", "dst", (F.col("last.action") == FOLLOW).alias("active"))
-
     keep_graph = tables.upsert_writer(graph_table, ["src", "dst"], GRAPH_SCHEMA, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = tables.read_keyed(session, graph_table, ["src", "dst"], GRAPH_SCHEMA, before_batch=batch_id)
+        earlier = [b for b in tables.complete_batches(session, result_table) if b < batch_id]
+        walks = 0
+        if earlier:
+            walks = session.read.schema(COUNT_SCHEMA).parquet(
+                tables.batch_folder(result_table, earlier[-1])).first().closed_walks
+        walks += _walk_change(before.where("active").select("src", "dst"), before, batch)
         keep_graph(batch, batch_id)
-        graph = read_live_graph(batch.sparkSession, graph_table)
-        tables.write_batch(triangle_count(graph), result_table, batch_id)
+        row = session.createDataFrame([(int(walks), int(walks) // 3)], COUNT_SCHEMA)
+        tables.write_batch(row, result_table, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(apply)
     return _start(writer, checkpoint, trigger)
 
 
+COUNT_SCHEMA = "closed_walks long, triangles long"
+
+
+def _walk_change(graph: DataFrame, known: DataFrame, changed: DataFrame) -> int:
+    """Change of trace(A^3) when the pairs in ``changed`` take their new ``active`` state."""
+    old = known.select("src", "dst", F.col("active").alias("was"))
+    d = (
+        changed.join(old, ["src", "dst"], "left")
+        .select("src", "dst", (F.col("active").cast("int")
+                               - F.coalesce(F.col("was"), F.lit(False)).cast("int")).alias("d"))
+        .where(F.col("d") != 0)
+    )
+    d1 = d.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("d").alias("d1"))
+    d2 = d.select(F.col("src").alias("y"), F.col("dst").alias("c"), F.col("d").alias("d2"))
+    d3 = d.select(F.col("src").alias("c"), F.col("dst").alias("x"), F.col("d").alias("d3"))
+    a2 = graph.select(F.col("src").alias("y"), F.col("dst").alias("c"))
+    a3 = graph.select(F.col("src").alias("c"), F.col("dst").alias("x"))
+    t1 = d1.join(a2, "y").join(a3, ["c", "x"]).agg(F.sum("d1")).first()[0] or 0
+    chain = d1.join(d2, "y")
+    t2 = chain.join(a3, ["c", "x"]).agg(F.sum(F.col("d1") * F.col("d2"))).first()[0] or 0
+    t3 = chain.join(d3, ["c", "x"]).agg(F.sum(F.col("d1") * F.col("d2") * F.col("d3"))).first()[0] or 0
+    return 3 * int(t1) + 3 * int(t2) + int(t3)
+
+
 GRAPH_SCHEMA = "src long, dst long, active boolean"
 
 
@@ -274,10 +310,10 @@ def read_live_graph(spark: SparkSession, graph_table: str) -> DataFrame:
 
 def read_live_triangle_count(spark: SparkSession, result_table: str) -> DataFrame:
     """The count after the latest micro-batch: ``closed_walks, triangles``."""
-    log = spark.read.schema("closed_walks long, triangles long, batch long").parquet(result_table)
-    return log.agg(F.max(F.struct("batch", "closed_walks", "triangles")).alias("r")).select(
-        F.coalesce(F.col("r.closed_walks"), F.lit(0).cast("bigint")).alias("closed_walks"),
-        F.coalesce(F.col("r.triangles"), F.lit(0).cast("bigint")).alias("triangles"))
+    batches = tables.complete_batches(spark, result_table)
+    if not batches:
+        return spark.createDataFrame([(0, 0)], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(tables.batch_folder(result_table, batches[-1]))
 
 
 # ---------------------------------------------------------------------------

@@ -90,11 +90,12 @@ def read_appended(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
-               keep_deleted: bool = False) -> DataFrame:
+               keep_deleted: bool = False, before_batch: int | None = None) -> DataFrame:
     """The current rows of a keyed upsert log: per key, the row of the latest batch.
 
     Starts from the latest complete snapshot, if any, and applies only the
-    batches written after it (a partition filter on ``batch``).  The latest row
+    batches written after it (a partition filter on ``batch``).  With
+    ``before_batch`` the table is read as it was before that batch.  The latest row
     is chosen by a partial-then-final ``max`` over ``(batch, row)``, so a key
     changed in many batches is resolved without sorting its history.
     """
@@ -105,6 +106,9 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str
         reader = reader.schema(schema + ", batch long")
     log = reader.parquet(path)
     snapshots = complete_batches(spark, f"{path.rstrip('/')}/_snapshots", prefix="at=")
+    if before_batch is not None:
+        log = log.where(F.col("batch") < before_batch)
+        snapshots = [b for b in snapshots if b < before_batch]
     if snapshots and schema:
         last = snapshots[-1]
         base = spark.read.schema(schema).parquet(snapshot_folder(path, last)).withColumn(

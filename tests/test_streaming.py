@@ -194,3 +194,28 @@ def test_keyed_log_reads_through_snapshots(spark, workdir):
         write(spark.createDataFrame(rows, schema), batch_id)
     assert tables.complete_batches(spark, os.path.join(path, "_snapshots"), prefix="at=") == [2, 4]
     assert spark_rows(tables.read_keyed(spark, path, ["k"], schema)) == [(1, 11), (2, 21), (3, 30), (4, 40)]
+
+
+def test_live_triangle_updates_match_a_recount(spark, workdir):
+    import numpy as np
+
+    from quiver.operators.triangles import triangle_count
+
+    rng = np.random.default_rng(4)
+    src, graph, result, ck = (os.path.join(workdir, x) for x in ("in", "graph", "result", "ck"))
+    active, eid = {}, 1000
+    for step in range(4):
+        rows = []
+        for a, b, f in zip(rng.integers(0, 7, 40), rng.integers(0, 7, 40), rng.random(40) < 0.7):
+            eid += 1
+            rows.append((eid, int(a), int(b), "follow" if f else "unfollow", t(step, int(eid % 50)), t(step, 59), "web"))
+        drop_events(src, f"{step}.parquet", rows)
+        run(jobs.live_triangle_count(spark, src, graph, result, ck, max_id=100, compact_every=2))
+        for e in sorted(rows, key=lambda r: (r[4], r[0])):
+            key = (e[1], e[2])
+            if key not in active or (e[4], e[0]) > active[key][0]:
+                active[key] = ((e[4], e[0]), e[3] == "follow")
+        pairs = [k for k, (_, on) in active.items() if on]
+        want = triangle_count(spark.createDataFrame(pairs, "src long, dst long")).collect()
+        assert spark_rows(jobs.read_live_triangle_count(spark, result)) == spark_rows(
+            spark.createDataFrame(want, "closed_walks long, triangles long"))
