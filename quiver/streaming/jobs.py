@@ -320,64 +320,89 @@ def read_live_triangle_count(spark: SparkSession, result_table: str) -> DataFram
 # Mutual follow alerts
 # ---------------------------------------------------------------------------
 
-def _first_mutual(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per unordered pair: replay all its events in time order, find when it first turns mutual."""
-    user_a, user_b = int(key[0]), int(key[1])
-    times, ids, fwd, fol, found = [], [], [], [], None
-    if state.exists:
-        t0, i0, f0, a0, found = state.get
-        times, ids, fwd, fol = [np.asarray(t0, np.int64)], [np.asarray(i0, np.int64)], \
-            [np.asarray(f0, bool)], [np.asarray(a0, bool)]
-    for pdf in batches:
-        times.append(pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64))
-        ids.append(pdf["event_id"].to_numpy(dtype=np.int64))
-        fwd.append(pdf["src"].to_numpy(dtype=np.int64) == user_a)
-        fol.append((pdf["action"] == FOLLOW).to_numpy(dtype=bool))
-    t, i, f, a = (np.concatenate(x) for x in (times, ids, fwd, fol))
-    order = np.lexsort((i, t))
-    t, i, f, a = t[order], i[order], f[order], a[order]
-    active = [False, False]
-    first = None
-    for k in range(len(t)):
-        before = active[0] and active[1]
-        active[0 if f[k] else 1] = bool(a[k])
-        if not before and active[0] and active[1]:
-            first = int(t[k])
-            break
-    state.update((t.tolist(), i.tolist(), f.tolist(), a.tolist(), first))
-    if first is not None and first != found:
-        yield pd.DataFrame({"user_a": [user_a], "user_b": [user_b],
-                            "mutual_at": [pd.Timestamp(first, unit="us")]})
+def _mutual_replay(max_lateness_us: int):
+    """Per unordered pair: replay its events in time order; find when it first turns mutual.
+
+    State holds the events a late arrival could still precede, plus a folded
+    summary of the older ones: both directions' flags after them and the
+    moment of the last one.  An event is folded once it is ``max_lateness_us``
+    older than the stream's watermark, so a pair's state stays bounded however
+    many events it sees.  A mutual moment inside the folded history is final.
+    """
+    def replay(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user_a, user_b = int(key[0]), int(key[1])
+        parts = []
+        found, base_fwd, base_bwd, base_t, base_id = None, False, False, None, None
+        if state.exists:
+            t0, i0, f0, a0, found, base_fwd, base_bwd, base_t, base_id = state.get
+            parts.append((np.asarray(t0, np.int64), np.asarray(i0, np.int64),
+                          np.asarray(f0, bool), np.asarray(a0, bool)))
+        for pdf in batches:
+            parts.append((
+                pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64),
+                pdf["event_id"].to_numpy(dtype=np.int64),
+                pdf["src"].to_numpy(dtype=np.int64) == user_a,
+                (pdf["action"] == FOLLOW).to_numpy(dtype=bool),
+            ))
+        t, i, f, a = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        order = np.lexsort((i, t))
+        t, i, f, a = t[order], i[order], f[order], a[order]
+        if base_t is not None:  # older than the folded history: beyond the lateness bound
+            keep = (t > base_t) | ((t == base_t) & (i > base_id))
+            t, i, f, a = t[keep], i[keep], f[keep], a[keep]
+        final = found is not None and base_t is not None and found <= base_t
+        first = found if final else None
+        flags = [bool(base_fwd), bool(base_bwd)]
+        horizon = state.getCurrentWatermarkMs() * 1000 - max_lateness_us
+        fold = 0
+        for k in range(len(t)):
+            before = flags[0] and flags[1]
+            flags[0 if f[k] else 1] = bool(a[k])
+            if first is None and not before and flags[0] and flags[1]:
+                first = int(t[k])
+            if t[k] < horizon:
+                fold = k + 1
+                base_fwd, base_bwd, base_t, base_id = flags[0], flags[1], int(t[k]), int(i[k])
+        state.update((t[fold:].tolist(), i[fold:].tolist(), f[fold:].tolist(), a[fold:].tolist(),
+                      first, bool(base_fwd), bool(base_bwd), base_t, base_id))
+        if first != found:
+            yield pd.DataFrame({"user_a": [user_a], "user_b": [user_b],
+                                "mutual_at": [pd.Timestamp(first if first is not None else 0, unit="us")],
+                                "_deleted": [first is None]})
+    return replay
 
 
 def mutual_follow_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
                          trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         max_lateness_hours: int = 7 * 24) -> StreamingQuery:
     """Record when each pair of users first became mutual followers.
 
-    State is kept per unordered pair (its events in both directions), so the
-    replay by event time is exact even when events arrive out of order; a
-    late event can move a pair's first mutual moment earlier, in which case
-    the pair's row is updated.  Written as an upsert log keyed by
-    ``(user_a, user_b)``.
+    State is kept per unordered pair, so the replay by event time is exact for
+    events arriving up to ``max_lateness_hours`` behind the stream, while each
+    pair's state stays bounded.  A late event can move a pair's first mutual
+    moment (or, by breaking it, remove it); the pair's row is then updated.
+    Written as an upsert log keyed by ``(user_a, user_b)``.
     """
     valid = valid_event_stream(event_stream(spark, source, max_files_per_trigger), dedup_delay)
     pairs = valid.where(F.col("src") != F.col("dst")).withColumn(
         "user_a", F.least("src", "dst")).withColumn("user_b", F.greatest("src", "dst"))
     alerts = pairs.groupBy("user_a", "user_b").applyInPandasWithState(
-        _first_mutual, "user_a long, user_b long, mutual_at timestamp",
-        "t array<long>, id array<long>, fwd array<boolean>, follow array<boolean>, found long",
+        _mutual_replay(max_lateness_hours * 3600 * 1_000_000), MUTUAL_LOG_SCHEMA,
+        "t array<long>, id array<long>, fwd array<boolean>, follow array<boolean>, found long, "
+        "base_fwd boolean, base_bwd boolean, base_t long, base_id long",
         "update", GroupStateTimeout.NoTimeout)
     writer = alerts.writeStream.outputMode("update").foreachBatch(
-        tables.upsert_writer(table, ["user_a", "user_b"], MUTUAL_SCHEMA))
+        tables.upsert_writer(table, ["user_a", "user_b"], MUTUAL_LOG_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
 MUTUAL_SCHEMA = "user_a long, user_b long, mutual_at timestamp"
+MUTUAL_LOG_SCHEMA = MUTUAL_SCHEMA + ", _deleted boolean"
 
 
 def read_mutual_follow_alerts(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["user_a", "user_b"], MUTUAL_SCHEMA)
+    return tables.read_keyed(spark, table, ["user_a", "user_b"], MUTUAL_LOG_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
