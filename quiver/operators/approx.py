@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.degrees import follower_counts
-from quiver.operators.edges import edge_multiplicity
 from quiver.operators.triangles import (
-    _cycle_a, _cycle_b, _mutual_loop_terms, loop_weights, undirected_links, undirected_triangles)
+    backward_cycle_weight, forward_cycle_weight, links_and_loops, loop_pair_terms, undirected_triangles)
 
 # Worker-side functions travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -112,18 +111,16 @@ def approx_triangle_count(edges: DataFrame, colors: int = 2, seed: int = 17) ->
     The three-user part is scaled back up; the walks through self-loops are
     counted exactly.  ``colors=1`` gives the exact count.
     """
-    weights = edge_multiplicity(edges)
-    loops = loop_weights(weights)
-    links = undirected_links(weights)
+    links, loops = links_and_loops(edges)
     single = loops.agg(F.sum(F.col("loops") * F.col("loops") * F.col("loops")).alias("w"))
-    pair = _mutual_loop_terms(links, loops).agg((F.sum("p") * 3).alias("w"))
+    pair = loop_pair_terms(links, loops).agg((F.sum("p") * 3).alias("w"))
 
     def color(c):
         return F.pmod(F.xxhash64(F.col(c), F.lit(seed)), F.lit(colors))
 
     sampled = links.where(color("lo") == color("hi"))
     tri = undirected_triangles(sampled).agg(
-        (F.sum(_cycle_a() + _cycle_b()) * 3 * colors * colors).alias("w"))
+        (F.sum(forward_cycle_weight() + backward_cycle_weight()) * 3 * colors * colors).alias("w"))
     total = single.unionByName(pair).unionByName(tri).agg(
         F.coalesce(F.sum(F.col("w").cast("double")), F.lit(0.0)).alias("closed_walks"))
     return total.select("closed_walks", (F.col("closed_walks") / 3).alias("triangles"))

@@ -55,6 +55,7 @@ STRATEGIES = ("ordered", "shuffle", "broadcast", "adjacency")
 #: adjacency strategies; beyond it they fall back to ``ordered``.
 DEFAULT_BROADCAST_LIMIT_ROWS = 2_000_000
 
+
 def _zero():
     return F.lit(0).cast("bigint")
 
@@ -127,17 +128,17 @@ def undirected_triangles(links: DataFrame) -> DataFrame:
         "u", "v", "w", "f1", "r1", "f2", "r2", "f3", "r3")
 
 
-def _cycle_a() -> Column:
+def forward_cycle_weight() -> Column:
     """Weight of the orientation u -> v -> w -> u."""
     return F.col("f1") * F.col("f3") * F.col("r2")
 
 
-def _cycle_b() -> Column:
+def backward_cycle_weight() -> Column:
     """Weight of the orientation u -> w -> v -> u."""
     return F.col("f2") * F.col("r3") * F.col("r1")
 
 
-def _mutual_loop_terms(links: DataFrame, loops: DataFrame) -> DataFrame:
+def loop_pair_terms(links: DataFrame, loops: DataFrame) -> DataFrame:
     """For each mutual pair and each looped endpoint x of it: ``x, y, p`` with
     ``p = m(x,x) * m(x,y) * m(y,x)``, the weight of the walks that use x's loop."""
     mutual = links.where((F.col("fwd") > 0) & (F.col("rev") > 0)).select(
@@ -160,7 +161,7 @@ def _reciprocal_weight(links: DataFrame) -> DataFrame:
     )
 
 
-def _walk_parts(edges: DataFrame):
+def links_and_loops(edges: DataFrame):
     """Links and loops from one aggregation of the edges by unordered pair.
 
     Both outputs filter on aggregated columns, so they share a single scan and
@@ -183,20 +184,20 @@ def closed_walk_terms(edges: DataFrame) -> DataFrame:
     Columns ``top, walks``; summing ``walks`` gives ``trace(M^3)`` and summing
     over ``top < m`` gives the count for the graph capped at ``m``.
     """
-    links, loops = _walk_parts(edges)
+    links, loops = links_and_loops(edges)
     single = loops.select(F.col("x").alias("top"), (F.col("loops") * F.col("loops") * F.col("loops")).alias("walks"))
-    pair = _mutual_loop_terms(links, loops).select(
+    pair = loop_pair_terms(links, loops).select(
         F.greatest("x", "y").alias("top"), (F.col("p") * 3).alias("walks"))
     tri = undirected_triangles(links).select(
-        F.greatest("u", "v", "w").alias("top"), ((_cycle_a() + _cycle_b()) * 3).alias("walks"))
+        F.greatest("u", "v", "w").alias("top"), ((forward_cycle_weight() + backward_cycle_weight()) * 3).alias("walks"))
     return single.unionByName(pair).unionByName(tri)
 
 
 def edge_support_ordered(edges: DataFrame) -> DataFrame:
     """``src, dst, walks``: closed walks starting with each distinct edge (> 0 only)."""
-    links, loops = _walk_parts(edges)
+    links, loops = links_and_loops(edges)
     tri = undirected_triangles(links)
-    a, b = _cycle_a(), _cycle_b()
+    a, b = forward_cycle_weight(), backward_cycle_weight()
     from_triangles = tri.select(F.inline(F.array(
         F.struct(F.col("u").alias("src"), F.col("v").alias("dst"), a.alias("walks")),
         F.struct(F.col("v").alias("src"), F.col("w").alias("dst"), a.alias("walks")),
@@ -205,7 +206,7 @@ def edge_support_ordered(edges: DataFrame) -> DataFrame:
         F.struct(F.col("w").alias("src"), F.col("v").alias("dst"), b.alias("walks")),
         F.struct(F.col("v").alias("src"), F.col("u").alias("dst"), b.alias("walks")),
     )))
-    looped = _mutual_loop_terms(links, loops).select(F.inline(F.array(
+    looped = loop_pair_terms(links, loops).select(F.inline(F.array(
         F.struct(F.col("x").alias("src"), F.col("y").alias("dst"), F.col("p").alias("walks")),
         F.struct(F.col("y").alias("src"), F.col("x").alias("dst"), F.col("p").alias("walks")),
     )))
@@ -374,9 +375,9 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     weighted cycle is expanded into its three rotations, repeated by its
     multiplicity, and the loop walks are added.
     """
-    links, loops = _walk_parts(edges)
+    links, loops = links_and_loops(edges)
     tri = undirected_triangles(links)
-    a, b = _cycle_a(), _cycle_b()
+    a, b = forward_cycle_weight(), backward_cycle_weight()
 
     def rot(x, y, z, n):
         return F.struct(F.col(x).alias("a"), F.col(y).alias("b"), F.col(z).alias("c"), n.alias("n"))
@@ -385,7 +386,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
         rot("u", "v", "w", a), rot("v", "w", "u", a), rot("w", "u", "v", a),
         rot("u", "w", "v", b), rot("w", "v", "u", b), rot("v", "u", "w", b),
     )))
-    looped = _mutual_loop_terms(links, loops).select(F.inline(F.array(
+    looped = loop_pair_terms(links, loops).select(F.inline(F.array(
         rot("x", "x", "y", F.col("p")), rot("x", "y", "x", F.col("p")), rot("y", "x", "x", F.col("p")),
     )))
     single = loops.select(
@@ -397,7 +398,7 @@ def closed_walks(edges: DataFrame) -> DataFrame:
 
 def transitive_triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``transitive``: weighted transitive triads on three distinct users."""
-    links, _ = _walk_parts(edges)
+    links, _ = links_and_loops(edges)
     tri = undirected_triangles(links)
     f1, r1, f2, r2, f3, r3 = (F.col(c) for c in ("f1", "r1", "f2", "r2", "f3", "r3"))
     triads = f1 * f3 * f2 + f2 * r3 * f1 + r1 * f2 * f3 + f3 * r2 * r1 + r2 * f1 * r3 + r3 * r1 * r2
@@ -406,7 +407,7 @@ def transitive_triangle_count(edges: DataFrame) -> DataFrame:
 
 def undirected_triangle_count(edges: DataFrame) -> DataFrame:
     """One row ``triangles``: sets of three users pairwise linked in some direction."""
-    links, _ = _walk_parts(edges)
+    links, _ = links_and_loops(edges)
     return undirected_triangles(links).agg(F.count(F.lit(1)).alias("triangles"))
 
 
