@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import simple_links
+from quiver.operators.skew import join_through_middle
 from quiver.operators.topk import top_k_per_group
 
 
@@ -15,7 +16,8 @@ def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     ``score`` is the number of distinct users ``b`` with ``a -> b -> c`` over
     distinct links between different users.  Candidates ``a`` already follows
     (and ``a`` itself) are excluded; ranking is by score descending, then
-    candidate id.  Scores are summed per (user, candidate) before the anti-join,
+    candidate id.  Paths through celebrities are spread over many tasks,
+    scores are summed per (user, candidate) before the anti-join,
     and the per-user top k is taken in two stages so that a user with a huge
     candidate set is ranked by many tasks.
     """
@@ -23,7 +25,7 @@ def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     first = links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = links.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     scores = (
-        first.join(second, "b").where(F.col("a") != F.col("c"))
+        join_through_middle(first, second, "b").where(F.col("a") != F.col("c"))
         .groupBy("a", "c").agg(F.count(F.lit(1)).alias("score"))
     )
     known = links.select(F.col("src").alias("a"), F.col("dst").alias("c"))

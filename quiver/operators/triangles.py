@@ -48,6 +48,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import edge_multiplicity, in_degrees, out_degrees
+from quiver.operators.skew import join_through_middle
 
 STRATEGIES = ("ordered", "shuffle", "broadcast", "adjacency")
 
@@ -339,12 +340,12 @@ def two_paths(edges: DataFrame) -> DataFrame:
     """Every two-step path ``a -> b -> c``, one row per ordered pair of edge rows.
 
     The output has ``sum_v in(v) * out(v)`` rows.  The join on the middle user
-    is where a celebrity concentrates work; adaptive execution splits that
-    skewed partition across tasks.
+    is where a celebrity concentrates work, so the heaviest middle users are
+    spread over many tasks (see :mod:`quiver.operators.skew`).
     """
     first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    return first.join(second, "b").select("a", "b", "c")
+    return join_through_middle(first, second, "b").select("a", "b", "c")
 
 
 def two_path_load_by_middle(edges: DataFrame) -> DataFrame:
@@ -442,7 +443,8 @@ def _square(weights: DataFrame) -> DataFrame:
     """Sparse ``M^2``: ``x, z, p`` = number of two-step walks x -> . -> z."""
     first = weights.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("weight").alias("w1"))
     second = weights.select(F.col("src").alias("y"), F.col("dst").alias("z"), F.col("weight").alias("w2"))
-    return first.join(second, "y").groupBy("x", "z").agg(F.sum(F.col("w1") * F.col("w2")).alias("p"))
+    return join_through_middle(first, second, "y").groupBy("x", "z").agg(
+        F.sum(F.col("w1") * F.col("w2")).alias("p"))
 
 
 def closed_walk_counts_by_length(edges: DataFrame, lengths: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
