@@ -196,14 +196,17 @@ def _snapshot_versions(spark: SparkSession, table: str) -> list[int]:
     return complete_batches(spark, table)
 
 
+SNAPSHOT_SCHEMA = "src long, dst long, followed_at timestamp"
+
+
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The latest complete version of a versioned follow snapshot table."""
-    from quiver.streaming.tables import batch_folder
+    from quiver.streaming.tables import read_batch
 
     versions = _snapshot_versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"no complete snapshot version under {table}")
-    return spark.read.parquet(batch_folder(table, versions[-1]))
+    return read_batch(spark, table, versions[-1], SNAPSHOT_SCHEMA)
 
 
 def publish_snapshot(spark: SparkSession, follows: DataFrame, table: str) -> int:
@@ -213,11 +216,11 @@ def publish_snapshot(spark: SparkSession, follows: DataFrame, table: str) -> int
     ``_SUCCESS`` marker exists), so readers see the previous version or the
     new one, never a half-written table.
     """
-    from quiver.streaming.tables import batch_folder
+    from quiver.streaming.tables import write_batch
 
     versions = _snapshot_versions(spark, table)
     version = versions[-1] + 1 if versions else 0
-    follows.write.mode("overwrite").parquet(batch_folder(table, version))
+    write_batch(follows.select("src", "dst", "followed_at"), table, version)
     return version
 
 

@@ -262,8 +262,7 @@ def live_triangle_count(spark: SparkSession, source: str, graph_table: str, resu
         earlier = [b for b in tables.complete_batches(session, result_table) if b < batch_id]
         walks = 0
         if earlier:
-            walks = session.read.schema(COUNT_SCHEMA).parquet(
-                tables.batch_folder(result_table, earlier[-1])).first().closed_walks
+            walks = tables.read_batch(session, result_table, earlier[-1], COUNT_SCHEMA).first().closed_walks
         walks += _walk_change(before.where("active").select("src", "dst"), before, batch)
         keep_graph(batch, batch_id)
         row = session.createDataFrame([(int(walks), int(walks) // 3)], COUNT_SCHEMA)
@@ -313,7 +312,7 @@ def read_live_triangle_count(spark: SparkSession, result_table: str) -> DataFram
     batches = tables.complete_batches(spark, result_table)
     if not batches:
         return spark.createDataFrame([(0, 0)], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(tables.batch_folder(result_table, batches[-1]))
+    return tables.read_batch(spark, result_table, batches[-1], COUNT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -459,7 +458,7 @@ def _latest_version_before(spark: SparkSession, table: str, batch_id: int) -> Da
     earlier = [v for v in tables.complete_batches(spark, table) if v < batch_id]
     if not earlier:
         return None
-    return spark.read.schema("followee string, followers long").parquet(tables.batch_folder(table, earlier[-1]))
+    return tables.read_batch(spark, table, earlier[-1], FILE_COUNT_SCHEMA)
 
 
 def read_merged_follower_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -467,8 +466,7 @@ def read_merged_follower_counts(spark: SparkSession, table: str) -> DataFrame:
     versions = tables.complete_batches(spark, table)
     if not versions:
         return spark.createDataFrame([], "followee string, followers long")
-    return spark.read.schema("followee string, followers long").parquet(
-        tables.batch_folder(table, versions[-1]))
+    return tables.read_batch(spark, table, versions[-1], FILE_COUNT_SCHEMA)
 
 
 def ingest_edge_files(spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str,
@@ -536,9 +534,8 @@ def triangle_estimate_stream(spark: SparkSession, source: str, sample_table: str
         previous = session.createDataFrame([], SAMPLE_SCHEMA)
         if earlier:
             last = earlier[-1]
-            rate = session.read.schema(ESTIMATE_SCHEMA).parquet(
-                tables.batch_folder(result_table, last)).first().sampling_rate
-            previous = session.read.schema(SAMPLE_SCHEMA).parquet(tables.batch_folder(sample_table, last))
+            rate = tables.read_batch(session, result_table, last, ESTIMATE_SCHEMA).first().sampling_rate
+            previous = tables.read_batch(session, sample_table, last, SAMPLE_SCHEMA)
         latest = (
             batch.groupBy("src", "dst").agg(F.max(F.struct("event_time", "event_id", "follow")).alias("e"))
             .select("src", "dst", F.col("e.event_time").alias("t"), F.col("e.event_id").alias("id"),
@@ -554,8 +551,8 @@ def triangle_estimate_stream(spark: SparkSession, source: str, sample_table: str
         if size > max_sample_pairs:
             rate = merged.orderBy("h").limit(max_sample_pairs + 1).agg(F.max("h")).first()[0]
             merged = merged.where(F.col("h") < rate)
-        tables.write_batch(merged, sample_table, batch_id)
-        sample = session.read.schema(SAMPLE_SCHEMA).parquet(tables.batch_folder(sample_table, batch_id))
+        written = tables.write_batch(merged, sample_table, batch_id)
+        sample = session.read.schema(SAMPLE_SCHEMA).parquet(written)
         graph = sample.where("active").select("src", "dst")
         loops = graph.where(F.col("src") == F.col("dst")).count()
         walks = triangle_count(graph).first().closed_walks
@@ -572,4 +569,4 @@ def read_triangle_estimate(spark: SparkSession, result_table: str) -> DataFrame:
     batches = tables.complete_batches(spark, result_table)
     if not batches:
         return spark.createDataFrame([(0.0, 0.0, 0, 1.0)], ESTIMATE_SCHEMA)
-    return spark.read.schema(ESTIMATE_SCHEMA).parquet(tables.batch_folder(result_table, batches[-1]))
+    return tables.read_batch(spark, result_table, batches[-1], ESTIMATE_SCHEMA)

@@ -1,35 +1,104 @@
-"""Result tables written by streaming jobs.
-
-Two layouts are used, both safe under micro-batch replay (after a restart the
-last, possibly half-written batch is run again with the same id and the same
-input, and overwrites its own output):
-
-* **batch-partitioned append** -- each micro-batch writes its rows to
-  ``<path>/batch=<id>``; the table is the union of all batches.
-* **keyed upsert log** -- each micro-batch writes the new rows of the keys it
-  changed to ``<path>/batch=<id>``; the table holds, per key, the row from the
-  latest batch.  Rows flagged ``_deleted`` remove their key.  Every
-  ``compact_every`` batches the current rows are also written as a snapshot
-  (``<path>/_snapshots/at=<id>``, hidden from the batch listing); a read takes
-  the latest complete snapshot plus the batches after it, so reads cost the
-  table's size plus recent changes, not its whole history.
+"""Result tables written by streaming jobs and versioned batch jobs.
+
+Every micro-batch (or version) is written to its own folder, and every write
+attempt to a fresh sub-folder of it: ``<path>/batch=<id>/attempt=<stamp>``.
+An attempt counts once its write has committed (its ``_SUCCESS`` marker
+exists); when a batch was attempted more than once -- a restart replays the
+last, possibly half-written batch with the same id and input -- readers take
+its latest committed attempt.  Nothing is ever overwritten or deleted.
+
+Two table kinds are built on this:
+
+* **batch-partitioned append** -- the table is the union of all batches.
+* **keyed upsert log** -- each batch holds the new rows of the keys it
+  changed; the table holds, per key, the row from the latest batch.  Rows
+  flagged ``_deleted`` remove their key.  Every ``compact_every`` batches the
+  current rows are also written as a snapshot (``<path>/_snapshots/at=<id>``,
+  hidden from the batch listing); a read takes the latest snapshot plus the
+  batches after it, so reads cost the table's size plus recent changes, not
+  its whole history.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH = "batch="
+SNAPSHOT = "at="
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch={batch_id:012d}"
 
+def batch_folder(path: str, batch_id: int, prefix: str = BATCH) -> str:
+    return f"{path.rstrip('/')}/{prefix}{batch_id:012d}"
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, prefix: str = BATCH) -> str:
+    """Write one batch's rows as a new attempt of that batch; returns the attempt folder."""
+    attempt = f"{batch_folder(path, batch_id, prefix)}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(attempt)
+    return attempt
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def committed_attempts(spark: SparkSession, path: str, prefix: str = BATCH) -> dict[int, str]:
+    """Batch id -> folder of its latest committed attempt, for every batch below ``path``."""
+    jvm, root, fs = _fs(spark, path)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith(prefix)):
+            continue
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(batch.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            found[int(name[len(prefix):])] = f"{path.rstrip('/')}/{name}/{attempts[-1]}"
+    return found
+
+
+def complete_batches(spark: SparkSession, path: str, prefix: str = BATCH) -> list[int]:
+    """Ids of the batches below ``path`` with a committed attempt, ascending."""
+    return sorted(committed_attempts(spark, path, prefix))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str, prefix: str = BATCH) -> DataFrame:
+    """The rows of one batch (its latest committed attempt)."""
+    return spark.read.schema(schema).parquet(committed_attempts(spark, path, prefix)[batch_id])
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, after: int | None = None,
+                 before: int | None = None, prefix: str = BATCH) -> DataFrame:
+    """Rows of the committed batches with ``after < id < before``, plus a ``batch`` column."""
+    chosen = {
+        b: p for b, p in committed_attempts(spark, path, prefix).items()
+        if (after is None or b > after) and (before is None or b < before)
+    }
+    if not chosen:
+        return spark.createDataFrame([], schema + ", batch long")
+    rows = spark.read.schema(schema).parquet(*chosen.values()).withColumn("_file", F.input_file_name())
+    ids = F.regexp_extract("_file", prefix.replace("=", "") + r"=([0-9]+)/attempt=", 1).cast("long")
+    return rows.withColumn("batch", ids).drop("_file")
 
 
 def append_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -50,70 +119,31 @@ def upsert_writer(path: str, keys: Sequence[str] | None = None, schema: str | No
         write_batch(df, path, batch_id)
         if keys and schema and compact_every and batch_id > 0 and batch_id % compact_every == 0:
             snapshot = read_keyed(df.sparkSession, path, keys, schema, keep_deleted=True)
-            snapshot.write.mode("overwrite").parquet(snapshot_folder(path, batch_id))
+            write_batch(snapshot, _snapshots(path), batch_id, SNAPSHOT)
     return write
 
 
-def snapshot_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/_snapshots/at={batch_id:012d}"
-
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows of a batch-partitioned append table."""
+    return read_batches(spark, path, schema).drop("batch")
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
-
-def complete_batches(spark: SparkSession, path: str, prefix: str = "batch=") -> list[int]:
-    """Ids of the ``<prefix><id>`` folders below ``path`` whose write completed (``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_appended(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows of a batch-partitioned append table (without the ``batch`` column)."""
-    if schema and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch long")
-    return reader.parquet(path).drop("batch")
-
-
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None,
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
                keep_deleted: bool = False, before_batch: int | None = None) -> DataFrame:
     """The current rows of a keyed upsert log: per key, the row of the latest batch.
 
-    Starts from the latest complete snapshot, if any, and applies only the
-    batches written after it (a partition filter on ``batch``).  With
-    ``before_batch`` the table is read as it was before that batch.  The latest row
-    is chosen by a partial-then-final ``max`` over ``(batch, row)``, so a key
-    changed in many batches is resolved without sorting its history.
+    Starts from the latest snapshot, if any, and applies only the batches
+    written after it.  With ``before_batch`` the table is read as it was
+    before that batch.  The latest row is chosen by a partial-then-final
+    ``max`` over ``(batch, row)``, so a key changed in many batches is
+    resolved without sorting its history.
     """
-    if schema and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch long")
-    log = reader.parquet(path)
-    snapshots = complete_batches(spark, f"{path.rstrip('/')}/_snapshots", prefix="at=")
-    if before_batch is not None:
-        log = log.where(F.col("batch") < before_batch)
-        snapshots = [b for b in snapshots if b < before_batch]
-    if snapshots and schema:
-        last = snapshots[-1]
-        base = spark.read.schema(schema).parquet(snapshot_folder(path, last)).withColumn(
-            "batch", F.lit(last).cast("long"))
-        log = base.unionByName(log.where(F.col("batch") > last))
+    snapshots = [b for b in complete_batches(spark, _snapshots(path), SNAPSHOT)
+                 if before_batch is None or b < before_batch]
+    log = read_batches(spark, path, schema, after=snapshots[-1] if snapshots else None, before=before_batch)
+    if snapshots:
+        base = read_batch(spark, _snapshots(path), snapshots[-1], schema, SNAPSHOT)
+        log = base.withColumn("batch", F.lit(snapshots[-1]).cast("long")).unionByName(log)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_last"))
     out = latest.select(*keys, *[F.col("_last." + c).alias(c) for c in values])
@@ -122,12 +152,6 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     return out
 
 
-def compact_keyed(spark: SparkSession, path: str, keys: Sequence[str], output: str) -> DataFrame:
-    """Write the current rows of a keyed upsert log as one Parquet snapshot."""
-    read_keyed(spark, path, keys).write.parquet(output)
-    return spark.read.parquet(output)
-
-
 def run_until_caught_up(query) -> None:
     """Block until an ``availableNow`` query has processed its input and stopped."""
     query.awaitTermination()

@@ -82,5 +82,7 @@ def test_validation_and_snapshot_jobs(spark, workdir):
     first = spark_rows(jobs.merge_events_into_snapshot(spark, table, log(spark)))
     again = spark_rows(jobs.merge_events_into_snapshot(spark, table, log(spark)))
     assert first == again == [(2, 1, t(2).isoformat()), (7, 8, t(-9).isoformat())]
-    os.remove(os.path.join(table, "batch=000000000002", "_SUCCESS"))  # as if the last publish stopped midway
+    version = os.path.join(table, "batch=000000000002")
+    attempt = os.listdir(version)[0]
+    os.remove(os.path.join(version, attempt, "_SUCCESS"))  # as if the last publish stopped midway
     assert spark_rows(jobs.read_snapshot(spark, table)) == first
