@@ -2,6 +2,7 @@
 
 from quiver.functions.ids import parse_id, is_valid_id_text
 from quiver.functions.text import strip_whitespace, normalize_action, normalize_handle, tuple_line
+from quiver.functions.timeparts import utc_day, utc_hour
 
 __all__ = [
     "parse_id",
@@ -10,4 +11,6 @@ __all__ = [
     "normalize_action",
     "normalize_handle",
     "tuple_line",
+    "utc_day",
+    "utc_hour",
 ]

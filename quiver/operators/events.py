@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.functions.text import normalize_action
+from quiver.functions.timeparts import utc_day
 from quiver.sources.tables import EVENT_COLUMNS
 
 FOLLOW = "follow"
@@ -106,7 +107,7 @@ def upsert_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _day() -> Column:
-    return F.to_date(F.col("event_time")).alias("day")
+    return utc_day(F.col("event_time")).alias("day")
 
 
 def follow_churn_daily(events: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quiver.functions.text import normalize_action
+from quiver.functions.timeparts import utc_hour
 from quiver.operators.edges import DEFAULT_MAX_ID
 from quiver.operators.events import FOLLOW, UNFOLLOW
 from quiver.operators.triangles import triangle_count
@@ -144,7 +145,7 @@ def hourly_windows(follows: DataFrame, lateness_hours: int = 2) -> DataFrame:
     An event counts when its ``ingest_time`` is at most ``lateness_hours``
     after its window closes; ``deadline`` is that moment.
     """
-    start = F.date_trunc("hour", F.col("event_time"))
+    start = utc_hour(F.col("event_time"))
     return (
         follows.withColumn("window_start", start)
         .withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
@@ -192,7 +193,7 @@ def hourly_followee_counts(spark: SparkSession, source: str, table: str, checkpo
     """
     follows = _follow_events(event_stream(spark, source, max_files_per_trigger), dedup_delay)
     counts = (
-        follows.groupBy(F.date_trunc("hour", F.col("event_time")).alias("window_start"),
+        follows.groupBy(utc_hour(F.col("event_time")).alias("window_start"),
                         F.col("dst").alias("followee"))
         .agg(F.count(F.lit(1)).alias("follows"))
     )
