@@ -49,6 +49,10 @@ SELECT dst AS followee, count(*) FILTER (WHERE action = 'follow') AS followers F
 """
 
 
+#: The UTC hour of an event, as a timestamp with time zone, in any DuckDB session zone.
+_HOUR = "timezone('UTC', date_trunc('hour', timezone('UTC', event_time)))"
+
+
 def hourly_new_follow_counts(spark: SparkSession, root: str, lateness_hours: int = 2) -> DataFrame:
     """New follows per hour as emitted by the streaming job, plus the hours still open at the end.
 
@@ -70,9 +74,8 @@ def hourly_new_follow_counts(spark: SparkSession, root: str, lateness_hours: int
 
 
 HOURLY_NEW_FOLLOWS_SQL = f"""
-SELECT date_trunc('hour', event_time) AS window_start,
-       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end, count(*) AS follows
-FROM ({_VALID}) WHERE action = 'follow' AND ingest_time <= date_trunc('hour', event_time) + INTERVAL 3 HOUR
+SELECT {_HOUR} AS window_start, {_HOUR} + INTERVAL 1 HOUR AS window_end, count(*) AS follows
+FROM ({_VALID}) WHERE action = 'follow' AND ingest_time <= {_HOUR} + INTERVAL 3 HOUR
 GROUP BY 1, 2
 """
 
@@ -89,7 +92,7 @@ def follower_spikes(spark: SparkSession, root: str, threshold: int = 3) -> DataF
     return jobs.read_follower_spikes(spark, _hourly_followees(spark, root), threshold)
 
 
-_HOURLY_FOLLOWEES = f"""SELECT dst AS followee, date_trunc('hour', event_time) AS window_start, count(*) AS follows
+_HOURLY_FOLLOWEES = f"""SELECT dst AS followee, {_HOUR} AS window_start, count(*) AS follows
 FROM ({_VALID}) WHERE action = 'follow' GROUP BY 1, 2"""
 
 FOLLOWER_SPIKES_SQL = f"SELECT * FROM ({_HOURLY_FOLLOWEES}) WHERE follows >= 3"
