@@ -24,7 +24,7 @@ def _normalized(accounts: DataFrame) -> DataFrame:
 def _holders(norms: DataFrame) -> DataFrame:
     return (
         norms.where(F.col("norm").isNotNull())
-        .groupBy("norm").agg(F.count(F.lit(1)).alias("holders"), F.min("user_id").alias("user_id"))
+        .groupBy("norm").agg(F.countDistinct("user_id").alias("holders"), F.min("user_id").alias("user_id"))
     )
 
 
@@ -38,7 +38,7 @@ def account_issues(accounts: DataFrame) -> DataFrame:
     clashing = _holders(norms).where(F.col("holders") > 1).select("norm")
     missing = norms.where(F.col("norm").isNull()).select("user_id", F.lit(MISSING_HANDLE).alias("reason"))
     clashes = norms.join(clashing, "norm").select("user_id", F.lit(HANDLE_CLASH).alias("reason"))
-    return missing.unionByName(clashes)
+    return missing.unionByName(clashes).distinct()
 
 
 def clean_accounts(accounts: DataFrame) -> DataFrame:

@@ -97,7 +97,10 @@ def top_followed_users(edges: DataFrame, accounts: DataFrame, k: int = 100) -> D
     ranked = top.select(
         F.row_number().over(Window.orderBy(F.col("followers").desc(), F.col("followee").asc())).alias("rank"),
         F.col("followee").alias("user_id"), "followers")
-    winners = handles.join(F.broadcast(ranked.select("user_id")), "user_id", "left_semi")
+    winners = (
+        handles.join(F.broadcast(ranked.select("user_id")), "user_id", "left_semi")
+        .groupBy("user_id").agg(F.min("handle").alias("handle"))
+    )
     return (
         ranked.join(winners, "user_id", "left")
         .select("rank", "user_id", "handle", "followers")

@@ -249,9 +249,9 @@ FROM accounts"""
 
 ACCOUNT_PROBLEMS_SQL = f"""
 WITH n AS ({_NORMS}),
-c AS (SELECT user_id, norm, count(*) OVER (PARTITION BY norm) AS holders FROM n)
-SELECT user_id, CASE WHEN norm IS NULL THEN 'missing_handle' ELSE 'handle_clash' END AS reason
-FROM c WHERE norm IS NULL OR holders > 1
+h AS (SELECT norm, count(DISTINCT user_id) AS holders FROM n WHERE norm IS NOT NULL GROUP BY norm)
+SELECT DISTINCT user_id, CASE WHEN n.norm IS NULL THEN 'missing_handle' ELSE 'handle_clash' END AS reason
+FROM n LEFT JOIN h USING (norm) WHERE n.norm IS NULL OR h.holders > 1
 """
 
 
@@ -262,7 +262,7 @@ def handle_directory(spark: SparkSession, root: str) -> DataFrame:
 HANDLE_DIRECTORY_SQL = f"""
 WITH n AS ({_NORMS})
 SELECT norm AS handle, min(user_id) AS user_id FROM n WHERE norm IS NOT NULL
-GROUP BY norm HAVING count(*) = 1
+GROUP BY norm HAVING count(DISTINCT user_id) = 1
 """
 
 
