@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiver.operators.edges import valid_edges
 
 def _one():
     return F.lit(1).cast("bigint")
@@ -138,6 +137,3 @@ def follower_list(follows: DataFrame, user_id: int) -> DataFrame:
     )
 
 
-def follower_counts_of(follows: DataFrame) -> DataFrame:
-    """Follower counts over the valid edges of a follows table."""
-    return follower_counts(valid_edges(follows))

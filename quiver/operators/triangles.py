@@ -69,24 +69,6 @@ def _one():
 # Building blocks of the ordered method
 # --------------------------------------------------------------------------
 
-def loop_weights(weights: DataFrame) -> DataFrame:
-    """``x, loops`` = self-loop rows of each user with at least one."""
-    return weights.where(F.col("src") == F.col("dst")).select(
-        F.col("src").alias("x"), F.col("weight").alias("loops"))
-
-
-def undirected_links(weights: DataFrame) -> DataFrame:
-    """The simple undirected graph: ``lo < hi`` with ``fwd = m(lo,hi)``, ``rev = m(hi,lo)``."""
-    return (
-        weights.where(F.col("src") != F.col("dst"))
-        .groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"))
-        .agg(
-            F.sum(F.when(F.col("src") < F.col("dst"), F.col("weight")).otherwise(_zero())).alias("fwd"),
-            F.sum(F.when(F.col("src") > F.col("dst"), F.col("weight")).otherwise(_zero())).alias("rev"),
-        )
-    )
-
-
 def _oriented(links: DataFrame) -> DataFrame:
     """Orient each undirected link from lower to higher (degree, id) rank.
 

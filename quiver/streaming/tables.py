@@ -53,11 +53,6 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    _, hpath, fs = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def committed_attempts(spark: SparkSession, path: str, prefix: str = BATCH) -> dict[int, str]:
     """Batch id -> folder of its latest committed attempt, for every batch below ``path``."""
     jvm, root, fs = _fs(spark, path)
@@ -96,9 +91,9 @@ def read_batches(spark: SparkSession, path: str, schema: str, after: int | None
     }
     if not chosen:
         return spark.createDataFrame([], schema + ", batch long")
-    rows = spark.read.schema(schema).parquet(*chosen.values()).withColumn("_file", F.input_file_name())
-    ids = F.regexp_extract("_file", prefix.replace("=", "") + r"=([0-9]+)/attempt=", 1).cast("long")
-    return rows.withColumn("batch", ids).drop("_file")
+    rows = spark.read.schema(schema).parquet(*chosen.values())
+    ids = F.regexp_extract(F.col("_metadata.file_path"), prefix + r"([0-9]+)/attempt=", 1).cast("long")
+    return rows.withColumn("batch", ids)
 
 
 def append_writer(path: str) -> Callable[[DataFrame, int], None]:

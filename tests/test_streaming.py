@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pandas as pd
-import pytest
 
 from helpers import spark_rows
 from quiver.streaming import jobs

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
