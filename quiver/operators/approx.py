@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.degrees import follower_counts
+from quiver.session import checkpoint_root
 from quiver.operators.triangles import (
     backward_cycle_weight, forward_cycle_weight, links_and_loops, loop_pair_terms, undirected_triangles)
 
@@ -93,7 +94,10 @@ def approx_heavy_followees(edges: DataFrame, phi: float = 0.01, epsilon: float =
     capacity = int(round(1.0 / epsilon))
     keys = edges.select(F.col("dst").alias("key"))
     summaries = keys.mapInPandas(_misra_gries(capacity), "key long, count long, rows long")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    # The merged summaries are small (at most 1/epsilon rows per task); saving
+    # them once keeps the data to a single pass for both the total and the filter.
+    checkpoint_root(edges.sparkSession)
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).checkpoint()
     total = merged.agg(F.sum("rows")).first()[0] or 0
     threshold = (phi - epsilon) * total
     return (
