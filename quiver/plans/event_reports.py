@@ -94,6 +94,7 @@ WHERE l.action IS NULL OR l.action = 'follow'
 
 
 def daily_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Follows, unfollows and net change per UTC day."""
     return ev.follow_churn_daily(events_table(spark, root))
 
 
@@ -106,6 +107,7 @@ FROM ({_VALID}) GROUP BY 1
 
 
 def daily_follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Followers gained, lost and net per followee and UTC day."""
     return ev.follower_growth_daily(events_table(spark, root))
 
 
@@ -118,6 +120,7 @@ FROM ({_VALID}) GROUP BY 1, 2
 
 
 def arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Late and clock-ahead events and the worst delay, per UTC day."""
     return ev.late_event_report(events_table(spark, root))
 
 
@@ -131,6 +134,7 @@ FROM d GROUP BY day
 
 
 def orphan_unfollows(spark: SparkSession, root: str) -> DataFrame:
+    """Unfollows with no earlier follow of the pair in the log."""
     return ev.unmatched_unfollows(events_table(spark, root))
 
 

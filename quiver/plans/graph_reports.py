@@ -72,6 +72,7 @@ FOLLOWEE_LISTS_SQL = f"SELECT src, list(dst ORDER BY dst) AS neighbors FROM ({_C
 # -- degrees ----------------------------------------------------------------
 
 def follower_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """Followers of every followed user, counting every edge row."""
     return degrees.follower_counts(_edges(spark, root))
 
 
@@ -79,6 +80,7 @@ FOLLOWER_COUNTS_SQL = f"SELECT dst AS followee, count(*) AS followers FROM ({_VA
 
 
 def following_count_table(spark: SparkSession, root: str) -> DataFrame:
+    """Number of users each user follows, counting every edge row."""
     return degrees.following_counts(_edges(spark, root))
 
 
@@ -86,6 +88,7 @@ FOLLOWING_COUNTS_SQL = f"SELECT src AS follower, count(*) AS following FROM ({_V
 
 
 def follower_count_head(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Follower counts of the ``n`` followees with the smallest ids."""
     return degrees.follower_count_preview(_edges(spark, root), n)
 
 
@@ -93,6 +96,7 @@ FOLLOWER_COUNT_HEAD_SQL = FOLLOWER_COUNTS_SQL + " ORDER BY followee LIMIT 20"
 
 
 def follower_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many users have each follower count."""
     return degrees.follower_count_histogram(_edges(spark, root))
 
 
@@ -101,6 +105,7 @@ FOLLOWER_COUNT_DISTRIBUTION_SQL = (
 
 
 def most_followed_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most-followed users with their handles, for a leaderboard."""
     return degrees.top_followed_users(_edges(spark, root), accounts_table(spark, root), k)
 
 
@@ -116,6 +121,7 @@ WHERE r.rank <= 100
 
 
 def degree_table(spark: SparkSession, root: str) -> DataFrame:
+    """Followers, followed users and mutual follows of every user on an edge."""
     return degrees.user_degree_summary(_edges(spark, root))
 
 
@@ -135,6 +141,7 @@ FROM u LEFT JOIN fi USING (user_id) LEFT JOIN fo USING (user_id) LEFT JOIN m USI
 
 
 def followers_of(spark: SparkSession, root: str, user_id: int = 42) -> DataFrame:
+    """The followers of one user, with their row counts and first follow time."""
     return degrees.follower_list(follows_table(spark, root), user_id)
 
 
@@ -147,6 +154,7 @@ FROM follows WHERE dst = 42 AND src IS NOT NULL GROUP BY src
 # -- reciprocity ------------------------------------------------------------
 
 def mutual_follows(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of distinct users following each other."""
     return reciprocity.mutual_pairs(_edges(spark, root))
 
 
@@ -158,6 +166,7 @@ WHERE x.src < x.dst
 
 
 def reciprocity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The share of distinct follow relations that are returned."""
     return reciprocity.reciprocity_rate(_edges(spark, root))
 
 
@@ -170,6 +179,7 @@ FROM l x LEFT JOIN l y ON x.src = y.dst AND x.dst = y.src
 
 
 def unreturned_follows(spark: SparkSession, root: str) -> DataFrame:
+    """For every user, the followers they do not follow back."""
     return reciprocity.follow_back_candidates(_edges(spark, root))
 
 
@@ -183,6 +193,7 @@ WHERE NOT EXISTS (SELECT 1 FROM l y WHERE y.src = x.dst AND y.dst = x.src)
 # -- data quality -----------------------------------------------------------
 
 def duplicate_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Follow relations stored more than once, with copy counts."""
     return quality.duplicate_edge_report(follows_table(spark, root))
 
 
@@ -196,6 +207,7 @@ FROM t GROUP BY src, dst HAVING sum(n) > 1
 
 
 def self_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Users recorded as following themselves."""
     return quality.self_loop_report(follows_table(spark, root))
 
 
@@ -203,6 +215,7 @@ SELF_LOOPS_SQL = "SELECT src AS user_id, count(*) AS loops FROM follows WHERE sr
 
 
 def dangling_users(spark: SparkSession, root: str) -> DataFrame:
+    """Ids on follow edges that have no account row."""
     return quality.dangling_edge_report(follows_table(spark, root), accounts_table(spark, root))
 
 
@@ -216,6 +229,7 @@ GROUP BY user_id
 
 
 def follow_table_health(spark: SparkSession, root: str) -> DataFrame:
+    """One-row health profile of the follow table."""
     return quality.graph_summary(follows_table(spark, root))
 
 
@@ -256,6 +270,7 @@ FROM n LEFT JOIN h USING (norm) WHERE n.norm IS NULL OR h.holders > 1
 
 
 def handle_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Unambiguous normalised handles and their users."""
     return handle_lookup(accounts_table(spark, root))
 
 
@@ -286,6 +301,7 @@ SELECT x.src AS a, x.dst AS b, y.dst AS c FROM e x JOIN e y ON x.dst = y.src
 
 
 def path_count(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Edge and two-step path counts of the capped graph, without listing paths."""
     return triangles.two_path_count(_capped(spark, root, max_id))
 
 
@@ -299,6 +315,7 @@ SELECT (SELECT count(*) FROM e) AS edges,
 
 
 def path_load_by_middle(spark: SparkSession, root: str, max_id: int | None = None) -> DataFrame:
+    """Two-step paths through each middle user (hub finder)."""
     return triangles.two_path_load_by_middle(_capped(spark, root, max_id))
 
 
@@ -311,6 +328,7 @@ SELECT user_id, in_rows, out_rows, in_rows * out_rows AS paths FROM i JOIN o USI
 
 
 def closed_walk_rows(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Every closed three-step walk of the capped graph."""
     return triangles.closed_walks(_capped(spark, root, max_id))
 
 
@@ -322,6 +340,7 @@ FROM e x JOIN e y ON x.dst = y.src JOIN e z ON z.src = y.dst AND z.dst = x.src
 
 
 def edge_support(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Closed three-step walks starting with each edge of the capped graph."""
     return triangles.edge_triangle_support(_capped(spark, root, max_id))
 
 
@@ -332,6 +351,7 @@ SELECT a AS src, b AS dst, CAST(sum(n) AS BIGINT) AS walks FROM walks GROUP BY a
 
 
 def user_closed_walks(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Closed three-step walks starting at each user of the capped graph."""
     return triangles.vertex_closed_walks(_capped(spark, root, max_id))
 
 
@@ -343,6 +363,7 @@ SELECT a AS user_id, CAST(sum(n) AS BIGINT) AS walks FROM walks GROUP BY a
 
 def triangle_total(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID,
                    strategy: str = "ordered") -> DataFrame:
+    """Closed walks and directed triangles below the id cap (one row)."""
     return triangles.triangle_count(_capped(spark, root, max_id), strategy=strategy)
 
 
@@ -372,6 +393,7 @@ def triangle_total_by_adjacency(spark: SparkSession, root: str,
 
 
 def triangle_growth(spark: SparkSession, root: str, caps: Sequence[int] = DEFAULT_CAPS) -> DataFrame:
+    """The directed triangle count at several caps, from one pass."""
     return triangles.triangle_count_by_cap(_edges(spark, root), caps)
 
 
@@ -390,6 +412,7 @@ FROM caps
 
 
 def capped_graph_profile(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """One-row profile of the capped graph and its triangle workload."""
     return triangles.capped_graph_summary(_capped(spark, root, max_id))
 
 
@@ -410,6 +433,7 @@ SELECT (SELECT count(*) FROM e) AS edges,
 
 
 def transitive_triads(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Weighted transitive triads of the capped graph."""
     return triangles.transitive_triangle_count(_capped(spark, root, max_id))
 
 
@@ -422,6 +446,7 @@ WHERE ab.src <> ab.dst AND bc.src <> bc.dst AND ab.src <> bc.dst
 
 
 def linked_triples(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Triangles of the capped graph with direction, repeats and loops ignored."""
     return triangles.undirected_triangle_count(_capped(spark, root, max_id))
 
 
@@ -433,6 +458,7 @@ SELECT count(*) AS triangles FROM u x JOIN u y ON x.b = y.a JOIN u z ON z.a = x.
 
 def closed_walks_by_length(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID,
                            lengths: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """Closed walks of lengths one to five in the capped graph."""
     return triangles.closed_walk_counts_by_length(_capped(spark, root, max_id), lengths)
 
 
@@ -452,6 +478,7 @@ SELECT CAST(length AS INTEGER) AS length, CAST(n AS BIGINT) AS closed_walks FROM
 
 
 def who_to_follow(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID, k: int = 10) -> DataFrame:
+    """Up to ``k`` friend-of-friend suggestions per user of the capped graph."""
     return suggestions.follow_suggestions(_capped(spark, root, max_id), k)
 
 
@@ -467,6 +494,7 @@ SELECT a AS user_id, CAST(rank AS INTEGER) AS rank, c AS candidate_id, score FRO
 
 
 def reachable_users(spark: SparkSession, root: str, source_id: int = 7, k: int = 3) -> DataFrame:
+    """Users reachable from ``source_id`` within ``k`` steps, fewest steps."""
     return traversal.k_hop_reach(_edges(spark, root), source_id, k)
 
 
@@ -480,26 +508,32 @@ SELECT user_id, CAST(min(hops) AS INTEGER) AS hops FROM r WHERE user_id <> 7 GRO
 
 
 def influence_rank(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    """Random-surfer rank of every user after ``rounds`` rounds."""
     return traversal.follower_rank(follows_table(spark, root), rounds)
 
 
 # -- estimates --------------------------------------------------------------
 
 def estimated_followee_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct followed users."""
     return approx.approx_distinct_followees(_edges(spark, root))
 
 
 def estimated_distinct_followers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct followers of every followee (repeats ignored)."""
     return approx.approx_distinct_followers(_edges(spark, root))
 
 
 def estimated_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Follower-count percentiles: 50th, 90th, 99th and 99.9th."""
     return approx.approx_follower_count_quantiles(_edges(spark, root))
 
 
 def estimated_heavy_followees(spark: SparkSession, root: str, phi: float = 0.01) -> DataFrame:
+    """Followees holding at least ``phi`` of all rows, in one pass."""
     return approx.approx_heavy_followees(_edges(spark, root), phi)
 
 
 def estimated_triangles(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Colour-sampled estimate of the capped graph's triangle count."""
     return approx.approx_triangle_count(_capped(spark, root, max_id))
