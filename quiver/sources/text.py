@@ -71,7 +71,7 @@ def _line_reason(value: Column) -> Column:
 
 
 def parse_edge_lines(lines: DataFrame, on_error: str = "quarantine",
-                     keep_line: bool = False) -> DataFrame:
+                     keep_line: bool = False, id_type: str = "long") -> DataFrame:
     """Typed edges from one-edge-per-line text.
 
     Fields one and two, stripped of ASCII spaces, must be valid ids (see
@@ -80,15 +80,28 @@ def parse_edge_lines(lines: DataFrame, on_error: str = "quarantine",
     :func:`edge_line_quarantine` to list them) or abort the job
     (``on_error="fail"``).  Returns ``src, dst, source_file`` plus the original
     ``value`` when ``keep_line`` is set.
+
+    ``id_type="long"`` gives bigint ids, so ``007`` and ``7`` are one user;
+    ``id_type="string"`` keeps each id's text (stripped of spaces), so they
+    are two users -- comparisons with a numeric cap still use the number.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"unknown on_error {on_error!r}; use 'quarantine' or 'fail'")
+    if id_type not in ("long", "string"):
+        raise ValueError(f"unknown id_type {id_type!r}; use 'long' or 'string'")
     fields = jvm_split_fields(F.col("value"))
+
+    def ident(field: Column) -> Column:
+        number = parse_id(field)
+        if id_type == "long":
+            return number
+        return F.when(number.isNotNull(), F.btrim(field, F.lit(" ")))
+
     parsed = lines.select(
         "value",
         "source_file",
-        parse_id(F.get(fields, 0)).alias("src"),
-        parse_id(F.get(fields, 1)).alias("dst"),
+        ident(F.get(fields, 0)).alias("src"),
+        ident(F.get(fields, 1)).alias("dst"),
         _line_reason(F.col("value")).alias("reason"),
     ).where(F.col("value") != "")
     if on_error == "fail":

@@ -160,3 +160,18 @@ def test_ingest_jobs(spark, workdir):
     assert spark.read.parquet(table + "-q").count() == 2
     with pytest.raises(Exception):
         jobs.edge_lines_ingest(spark, src, os.path.join(workdir, "strict"), strict=True)
+
+
+def test_textual_ids_keep_leading_zeros_apart(spark):
+    from quiver.operators.edges import filter_max_id
+    from quiver.operators.triangles import triangle_count
+
+    rows = [("1,07", "a"), ("07,3", "a"), ("3,1", "a"), ("7,3", "a"), ("x,3", "a")]
+    df = spark.createDataFrame(rows, "value string, source_file string")
+    text_edges = parse_edge_lines(df, id_type="string")
+    assert spark_rows(text_edges) == [("07", "3", "a"), ("1", "07", "a"), ("3", "1", "a"), ("7", "3", "a")]
+    assert spark_rows(triangle_count(filter_max_id(text_edges, 10))) == [(3, 1)]
+    assert spark_rows(triangle_count(filter_max_id(parse_edge_lines(df), 10))) == [(6, 2)]
+    assert spark_rows(triangle_count(filter_max_id(text_edges, 5))) == [(0, 0)]
+    with pytest.raises(ValueError):
+        parse_edge_lines(df, id_type="int")
