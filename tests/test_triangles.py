@@ -152,3 +152,12 @@ def test_colour_sampled_estimate_is_exact_with_one_colour(graph):
     df, m, n = graph
     w = float(np.trace(m @ m @ m))
     assert spark_rows(approx.approx_triangle_count(df, colors=1)) == canon_rows([(w, w / 3)])
+
+
+def test_hub_graph(spark):
+    n = 60
+    pairs = [(i, 0) for i in range(1, n + 1)] + [(0, i) for i in range(1, n + 1)] + [(i, i + 1) for i in range(1, n)]
+    e = edges_df(spark, pairs)
+    for strategy in T.STRATEGIES:
+        assert spark_rows(T.triangle_count(e, strategy)) == [(3 * (n - 1), n - 1)]
+    assert spark_rows(T.two_path_count(e)) == [(len(pairs), n * n + 4 * n - 4)]
