@@ -31,8 +31,9 @@ paths on the middle user, then join the closing edge on both endpoints.
 
 ``broadcast`` is the same plan with the weighted edge table replicated to
 every task, so neither join shuffles the paths.  It is used only when the
-weighted edge table is at most ``broadcast_limit_rows`` rows; larger graphs
-fall back to ``ordered``.
+weighted edge table is at most ``broadcast_limit_rows`` rows and its weighted
+two-step paths number at most ``broadcast_limit_paths`` (both checked first);
+otherwise the count falls back to ``ordered``.
 
 ``adjacency`` probes replicated per-user followee lists (a list per follower,
 then a list per second hop), under the same size check.
@@ -53,8 +54,10 @@ from quiver.operators.skew import join_through_middle
 STRATEGIES = ("ordered", "shuffle", "broadcast", "adjacency")
 
 #: Largest weighted edge table (distinct pairs) replicated by the broadcast and
-#: adjacency strategies; beyond it they fall back to ``ordered``.
+#: adjacency strategies, and largest number of weighted two-step paths they may
+#: enumerate; beyond either they fall back to ``ordered``.
 DEFAULT_BROADCAST_LIMIT_ROWS = 2_000_000
+DEFAULT_BROADCAST_LIMIT_PATHS = 100_000_000
 
 
 def _zero():
@@ -238,8 +241,18 @@ def _closed_walks_by_adjacency(weights: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("w1") * F.col("w2") * closing), _zero()).alias("closed_walks"))
 
 
-def _fits_broadcast(weights: DataFrame, limit_rows: int) -> bool:
-    return weights.limit(limit_rows + 1).count() <= limit_rows
+def _fits_broadcast(weights: DataFrame, limit_rows: int, limit_paths: int) -> bool:
+    """Whether the weighted edges are few enough to replicate and to walk through.
+
+    The path bound protects against a small graph around a celebrity, whose
+    ``in x out`` two-step paths the replicated plans would all enumerate.
+    """
+    if weights.limit(limit_rows + 1).count() > limit_rows:
+        return False
+    ins = weights.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("i"))
+    outs = weights.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("o"))
+    paths = ins.join(outs, "v").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+    return paths <= limit_paths
 
 
 # --------------------------------------------------------------------------
@@ -247,13 +260,14 @@ def _fits_broadcast(weights: DataFrame, limit_rows: int) -> bool:
 # --------------------------------------------------------------------------
 
 def closed_walk_total(edges: DataFrame, strategy: str = "ordered",
-                      broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS) -> DataFrame:
+                      broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
+                      broadcast_limit_paths: int = DEFAULT_BROADCAST_LIMIT_PATHS) -> DataFrame:
     """One row, ``closed_walks`` = trace(M^3) of the edges, by the chosen strategy."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")
     if strategy in ("broadcast", "adjacency"):
         weights = edge_multiplicity(edges)
-        if _fits_broadcast(weights, broadcast_limit_rows):
+        if _fits_broadcast(weights, broadcast_limit_rows, broadcast_limit_paths):
             if strategy == "broadcast":
                 return _closed_walks_by_paths(weights, replicate=True)
             return _closed_walks_by_adjacency(weights)
@@ -265,9 +279,10 @@ def closed_walk_total(edges: DataFrame, strategy: str = "ordered",
 
 
 def triangle_count(edges: DataFrame, strategy: str = "ordered",
-                   broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS) -> DataFrame:
+                   broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
+                   broadcast_limit_paths: int = DEFAULT_BROADCAST_LIMIT_PATHS) -> DataFrame:
     """Exactly one row ``closed_walks, triangles`` (``triangles = closed_walks div 3``)."""
-    total = closed_walk_total(edges, strategy, broadcast_limit_rows)
+    total = closed_walk_total(edges, strategy, broadcast_limit_rows, broadcast_limit_paths)
     return total.select(
         F.col("closed_walks"), F.expr("closed_walks div 3").alias("triangles"))
 

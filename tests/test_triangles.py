@@ -53,6 +53,7 @@ def test_broadcast_falls_back_when_too_large(spark):
     e = edges_df(spark, [(1, 2), (2, 3), (3, 1)])
     assert spark_rows(T.triangle_count(e, "broadcast", broadcast_limit_rows=2)) == [(3, 1)]
     assert spark_rows(T.triangle_count(e, "adjacency", broadcast_limit_rows=2)) == [(3, 1)]
+    assert spark_rows(T.triangle_count(e, "broadcast", broadcast_limit_paths=2)) == [(3, 1)]
 
 
 def test_unknown_strategy(spark):
