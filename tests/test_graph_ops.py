@@ -97,3 +97,15 @@ def test_accounts(spark):
     names = spark.createDataFrame([("  BOB",), ("carol",), ("alice",)], "name string")
     got = spark_rows(accounts.resolve_handles(names, accounts.handle_lookup(acc)))
     assert got == [("  BOB", 5), ("alice", None), ("carol", 6)]
+
+
+def test_partition_seeded_fold(spark):
+    rows = [("42",), ("42",), ("42",), ("42",), ("7",)]
+    one = spark.createDataFrame(rows, "followee string").coalesce(1)
+    assert spark_rows(degrees.seeded_counts_by_partition(one, seed=10)) == [("42", 14), ("7", 11)]
+    spread = spark.createDataFrame(rows, "followee string").repartition(4, "followee").union(
+        spark.createDataFrame(rows[:1], "followee string").repartition(1))
+    got = dict(degrees.seeded_counts_by_partition(spread, seed=10).collect())
+    assert got["42"] in (25, 35) and got["7"] == 11
+    plain = degrees.seeded_follower_counts(one, seed=0)
+    assert spark_rows(plain) == [("42", 4), ("7", 1)]
