@@ -20,14 +20,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quiver.llm.staging import staged, table, text_rows
+from quiver.llm.staging import table, text_rows
+from quiver.session import staged
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 0
-#: Encoded words a task remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Encoded words that a task remembers; frequent words come early, so later ones need no room.
+CACHED_WORDS = 800_000
+#: Letters up to here change case alike in every library.
+LAST_LATIN = "\u024f"
 #: Pieces of one length that one task numbers.
 NUMBERED_TOGETHER = 200_000
 
@@ -40,31 +43,34 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-class WordEncoder:
-    """Token ids of a text as little-endian 32-bit integers, word by word.
+class WordIds(dict):
+    """Token ids by word, as little-endian 32-bit integers, encoded when first asked for.
 
     The tokenizer drops white space and never joins characters across it, so
-    a text's ids are its words' ids in order, and each word is encoded once.
+    a text's ids are its words' ids in order.  It also parts letters from
+    punctuation and ignores case, so ``Word,`` is ``word`` and ``,``.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
         self.cached_words = cached_words
-        self.words: dict[str, bytes] = {"": b""}
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(".,")
+        plain = letters.lower()
+        if plain != word and plain.isalpha() and max(letters) <= LAST_LATIN:
+            ids = self[plain] + self[word[len(letters):]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) < self.cached_words:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        missing = list({word for word in words if word not in self.words})
-        if missing:
-            if len(self.words) + len(missing) > self.cached_words:
-                self.words = {"": b""}
-                missing = list({word for word in words if word})
-            for word, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -77,7 +83,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(shared.value)
+        encoder = WordIds(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

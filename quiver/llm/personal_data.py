@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.spans import KINDED, SPANS, match_spans, no_spans, of_kind, overlaps, span_text
-from quiver.llm.staging import staged, table, text_rows
+from quiver.llm.staging import table, text_rows
+from quiver.session import staged
 
 KINDS = ("email", "ip", "card", "phone")
 

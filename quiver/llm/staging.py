@@ -5,24 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.session import scratch_path
-
 #: Rows of a lookup side that may be copied to every executor; beyond it the join shuffles.
 BROADCAST_ROWS = 200_000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint storage and read it back.
-
-    Cuts the lineage: a lost executor costs a re-read of the file, not a rerun
-    of everything before it, and several consumers share one computation.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged lookup table for broadcast if its counted rows allow it."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

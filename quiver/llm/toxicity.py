@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.staging import staged, table, text_rows
+from quiver.llm.staging import table, text_rows
+from quiver.session import staged
 
 #: Labelled texts that a classifier is fitted on at most, drawn evenly by a hash of their id.
 TRAINING_TEXTS = 20_000
