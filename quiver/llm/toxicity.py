@@ -173,16 +173,17 @@ def _fit(toxic: np.ndarray, own: pd.Series, swapped: pd.Series, n: int, penalty:
     return weights, float(bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for every row; null and empty texts score as texts without any known feature."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """The score of ``text``, 0 to 1; null and empty texts score as texts without any known feature."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = shared.value.scorer()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [scorer(text) for text in batch["text"]]})
+        for texts in batches:
+            yield texts.map(scorer).astype(float)
 
-    return text_rows(docs).mapInPandas(score, "doc_id long, score double")
+    return score(F.coalesce(text, F.lit("")))
 
 
 def held_out() -> Column:
@@ -190,13 +191,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def fitted_on(spark: SparkSession, root: str) -> ToxicityModel:
-    """The classifier of one dataset folder, fitted on its labels that are not held out."""
-    return fit_toxicity(table(spark, root, "documents", "doc_id", "text"),
-                        table(spark, root, "labels", "doc_id", "toxic").where(~held_out()))
-
-
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity score and decision for every document of the dataset."""
-    scores = score_toxicity(table(spark, root, "documents", "doc_id", "text"), fitted_on(spark, root))
+    """Toxicity score and decision for every document of the dataset, learnt from the labels that are not held out."""
+    docs = table(spark, root, "documents", "doc_id", "text")
+    model = fit_toxicity(docs, table(spark, root, "labels", "doc_id", "toxic").where(~held_out()))
+    scores = docs.select("doc_id", toxicity_score(spark, model, F.col("text")).alias("score"))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
