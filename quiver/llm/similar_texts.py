@@ -114,7 +114,10 @@ def _ngram_counts(profiles: DataFrame) -> np.ndarray:
 
 
 def _postings(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``gram, id, n, place, spread`` for the rarest n-grams of every class: as many as a similar set cannot all miss."""
+    """``gram, id, n, place, spread`` for the rarest n-grams of every class: as many as a similar set cannot all miss.
+
+    Most of these n-grams belong to one class only and are left out.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,9 +133,12 @@ def _postings(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: int
                 spreads.append(int.from_bytes(ranges.astype(np.uint8).tobytes(), "little", signed=True))
             yield pd.DataFrame({"id": batch["doc_id"], "n": sizes, "grams": rarest, "spread": spreads})
 
-    sets = text_rows(docs).mapInPandas(post, "id long, n int, grams array<long>, spread long")
-    return sets.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select(
-        "id", "n", "spread", F.posexplode("grams").alias("place", "gram"))
+    sets = staged(text_rows(docs).mapInPandas(post, "id long, n int, grams array<long>, spread long").join(
+        classes.select(F.col("first_id").alias("id")), "id", "left_semi"), "rarest-ngrams")
+    posted = sets.select("id", F.posexplode("grams").alias("place", "gram"))
+    shared_grams = posted.groupBy("gram").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    met = staged(posted.join(shared_grams.select("gram"), "gram", "left_semi"), "shared-postings")
+    return met.join(sets.select("id", "n", "spread"), "id")
 
 
 def _may_match(percent: int) -> Column:
@@ -187,9 +193,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     classes = staged(texts.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "text-classes")
     postings = staged(_postings(docs, classes, _ngram_counts(profiles), size, percent), "postings")
 
-    hubs = postings.groupBy("gram").agg(
-        F.min(F.struct("place", "id", "n", "spread")).alias("hub"), F.count(F.lit(1)).alias("posted")).where("posted > 1")
-    hubs = staged(hubs.select("gram", "hub.*"), "posting-hubs")
+    hubs = staged(postings.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "spread")).alias("hub")).select(
+        "gram", "hub.*"), "posting-hubs")
     near_hubs = staged(_similar(docs, _pairs(hubs, postings, percent), size, percent), "links")
     joined = staged(connected_components(near_hubs, "low", "high"), "joined-texts")
 
