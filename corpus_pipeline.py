@@ -49,8 +49,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         F.size("_spans") > 0).dropDuplicates(["doc_id"])
     marked = docs.join(broadcast_if_small(staged(spans, "personal-data")), "doc_id", "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans")))
-    length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length(text).cast("long"))
-    return marked.select(*[{"text": text, "n_chars": length}.get(c, F.col(c)).alias(c) for c in docs.columns])
+    length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+    return marked.withColumn("text", text).withColumn("n_chars", length).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
