@@ -31,6 +31,9 @@ END_ID = 0
 CACHED_WORDS = 800_000
 #: Letters up to here change case alike in every library.
 LAST_LATIN = "\u024f"
+#: The vocabulary spells bytes as characters: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 #: Pieces of one length that one task numbers.
 NUMBERED_TOGETHER = 200_000
 
@@ -61,10 +64,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(".,")
         plain = letters.lower()
-        if plain != word and plain.isalpha() and max(letters) <= LAST_LATIN:
-            ids = self[plain] + self[word[len(letters):]]
-        else:
+        if not plain.isalpha() or max(letters) > LAST_LATIN:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        elif plain != word:
+            ids = self[plain] + self[word[len(letters):]]
+        else:  # one run of lower-case letters needs no normalising or splitting
+            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = b"".join(token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(signs))
         if len(self) < self.cached_words:
             self[word] = ids
         return ids

@@ -165,17 +165,16 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, extra: Column | None
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those ``low, high`` pairs whose full sets are similar enough."""
+    """Those of the staged ``low, high`` pairs whose full sets are similar enough."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "grams": [
                 grams.view(np.int64) for grams in ngram_sets(batch["text"], size)]})
 
-    pairs = staged(pairs, "candidate-pairs")
     ids = staged(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct(), "compared-texts")
     full = staged(text_rows(docs).join(broadcast_if_small(ids), "doc_id", "left_semi").mapInPandas(
         sets, "id long, grams array<long>"), "compared-sets")
-    both = pairs.join(full.toDF("low", "a"), "low").join(full.toDF("high", "b"), "high")
+    both = full.toDF("low", "a").join(broadcast_if_small(pairs), "low").join(full.toDF("high", "b"), "high")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("low", "high")
 
@@ -195,7 +194,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
     hubs = staged(postings.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "spread")).alias("hub")).select(
         "gram", "hub.*"), "posting-hubs")
-    near_hubs = staged(_similar(docs, _pairs(hubs, postings, percent), size, percent), "links")
+    compared = staged(_pairs(hubs, postings, percent), "hub-pairs")
+    near_hubs = staged(_similar(docs, compared, size, percent), "links")
     joined = staged(connected_components(near_hubs, "low", "high"), "joined-texts")
 
     def labelled(rows: DataFrame, name: str) -> DataFrame:
@@ -205,8 +205,8 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     hub_groups = labelled(hubs, "hub_group").select("gram", "hub_group")
     listed = staged(labelled(postings.join(hub_groups, "gram"), "own_group"), "grouped-postings")
     others = _pairs(listed.where("own_group != hub_group"), listed, percent,
-                    F.col("a.own_group") != F.col("b.own_group"))
-    links = near_hubs.union(_similar(docs, others, size, percent))
+                    F.col("a.own_group") != F.col("b.own_group")).join(compared, ["low", "high"], "left_anti")
+    links = near_hubs.union(_similar(docs, staged(others, "other-pairs"), size, percent))
     groups = connected_components(links, "low", "high").toDF("first_id", "component_id")
     named = classes.join(groups, "first_id", "left").select("key", F.coalesce("component_id", "first_id").alias("component_id"))
     return texts.join(named, "key", "left").select(
