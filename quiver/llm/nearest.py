@@ -113,7 +113,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if points.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=float)
         unpack = lambda rows: np.stack(rows["embedding"].to_numpy()).astype(float)
         return search_block(points["vec_id"].to_numpy(), unpack(points), asked["vec_id"].to_numpy(), unpack(asked),
                             shared.value, k)

@@ -50,7 +50,7 @@ NOT_ARTICLE_NAME = re.compile(
     r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$|["'][^>]*(?:>|$))""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VARIES = None
 
@@ -211,7 +211,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             if len(wrappers) > 10_000:
                 yield packed(wrappers)
                 wrappers = {}
-        yield packed(wrappers)
+        if wrappers:
+            yield packed(wrappers)
 
     def packed(wrappers: dict[str, Node]) -> pd.DataFrame:
         return pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})

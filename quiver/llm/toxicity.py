@@ -102,7 +102,9 @@ def telling_features(rows: DataFrame, n: int = FEATURES) -> list[str]:
             for text, label in zip(batch["text"], batch["toxic"]):
                 (toxic if label else clean).update({f for word in text_words(text) for f in word_features(word)})
         names = list(toxic | clean)
-        yield pd.DataFrame({"feature": names, "toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names]})
+        if names:
+            yield pd.DataFrame({
+                "feature": names, "toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names]})
 
     totals = rows.groupBy().agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).first()
     t, c = (totals["t"] or 0) + 1, (totals["c"] or 0) + 1
