@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: An id: optional minus sign, then one or more ASCII digits, nothing else.
-ID_PATTERN = r"^-?[0-9]+$"
+ID_PATTERN = r"^-?[0-9]+\z"
 
 
 def _stripped(text: Column) -> Column:

@@ -20,11 +20,13 @@ def normalize_action(action: Column) -> Column:
 
 
 def normalize_handle(handle: Column) -> Column:
-    """Normal form of a screen name: outer white space removed, lower-cased.
+    """Normal form of a screen name: outer white space removed, every character in its simple lower case.
+
+    A capital sigma or a dotted capital I has one lower case wherever it stands.
 
     Null and empty normal forms become null, so they never match each other.
     """
-    norm = F.lower(strip_whitespace(handle))
+    norm = F.lower(F.translate(strip_whitespace(handle), "İΣ", "iσ"))
     return F.when(norm != "", norm)
 
 

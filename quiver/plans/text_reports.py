@@ -127,7 +127,7 @@ def triangle_reduce_report(spark: SparkSession, root: str, max_id: int | None =
                            mode: str = "DF") -> DataFrame:
     """The report line of the shuffle-join triangle job."""
     out = scratch_path(spark, "triangle-reduce")
-    return jobs.triangle_reduce_job(spark, lines_table(spark, root, "follow_lines"), out, max_id, mode)
+    return jobs.triangle_reduce_job(spark, lines_table(spark, root, "follow_lines"), out, max_id, mode, f"{out}-rejects")
 
 
 TRIANGLE_REDUCE_REPORT_SQL = _walks_sql("DF Reduce Join")
@@ -137,7 +137,7 @@ def triangle_replicated_report(spark: SparkSession, root: str, max_id: int | Non
                                mode: str = "DF") -> DataFrame:
     """The report line of the replicated-join triangle job."""
     out = scratch_path(spark, "triangle-replicated")
-    return jobs.triangle_replicated_job(spark, lines_table(spark, root, "follow_lines"), out, max_id, mode)
+    return jobs.triangle_replicated_job(spark, lines_table(spark, root, "follow_lines"), out, max_id, mode, f"{out}-rejects")
 
 
 TRIANGLE_REPLICATED_REPORT_SQL = _walks_sql("DF Replicated Join")

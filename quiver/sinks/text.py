@@ -28,14 +28,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, header: bool =
 
     A field holding the delimiter, a quote or a line break is wrapped in double
     quotes, and quotes inside it are doubled (Spark's default would escape them
-    with a backslash instead).
+    with a backslash instead).  White space around a field is kept.
 
     Gathering into one file is a single task by nature: use it for reports,
     not for full-size tables.
     """
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).option("header", str(header).lower()).option("escape", '"').csv(path)
+    df.write.mode(mode).options(
+        header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -1,9 +1,8 @@
 """Streaming jobs over the follow event log and over folders of edge files.
 
-Redelivered events share an ``event_id`` and their ``ingest_time``; they are
-dropped with ``dropDuplicatesWithinWatermark`` on ``ingest_time``, which keeps
-one key per event only for ``dedup_delay`` of arrival time (default one day,
-far beyond the few hours a redelivery takes), so dedup state stays bounded.
+Redelivered events share an ``event_id``.  All ids seen are remembered, so that
+files stored late or out of order lose nothing; ``dedup_delay`` trades that for
+bounded state where arrival is known to be in order.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ from quiver.streaming.sources import event_stream, text_file_stream
 # Worker-side functions travel with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_DEDUP_DELAY = "1 day"
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -43,12 +41,19 @@ def _start(stream_writer, checkpoint: str, trigger: dict | None, name: str | Non
     return writer.start()
 
 
-def dedup_events(events: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies of events (same ``event_id``) arriving within ``delay``."""
+def dedup_events(events: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop redelivered copies of events (same ``event_id``).
+
+    By default every id is remembered, so no event is lost however late or out
+    of order it is stored.  With ``delay`` ids are forgotten after that time,
+    which bounds the state but also drops events stored later than that.
+    """
+    if delay is None:
+        return events.dropDuplicates(["event_id"])
     return events.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def valid_event_stream(events: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def valid_event_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
     """Deduplicated events with both endpoints and a follow/unfollow action (normalised)."""
     action = normalize_action(F.col("action"))
     valid = (
@@ -63,7 +68,7 @@ def valid_event_stream(events: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> D
 # ---------------------------------------------------------------------------
 
 def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                  trigger: dict | None = None, dedup_delay: str | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Copy the event log into a Parquet event table, each event exactly once.
 
@@ -102,7 +107,7 @@ def _pair_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def live_follower_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                         trigger: dict | None = None, dedup_delay: str | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each followee's number of active followers from the event stream.
 
@@ -135,7 +140,7 @@ def read_live_follower_counts(spark: SparkSession, table: str) -> DataFrame:
 # Hourly windows
 # ---------------------------------------------------------------------------
 
-def _follow_events(events: DataFrame, delay: str) -> DataFrame:
+def _follow_events(events: DataFrame, delay: str | None) -> DataFrame:
     return valid_event_stream(events, delay).where(F.col("action") == FOLLOW)
 
 
@@ -160,12 +165,13 @@ def hourly_new_follows(spark: SparkSession, source: str, table: str, checkpoint:
     """Count follows per event-time hour, emitting each hour once, when final.
 
     Events more than ``lateness_hours`` after their hour (by ingest time) are
-    dropped.  The watermark runs on each window's deadline with one hour of
+    dropped.  The watermark runs on each window's deadline with an hour of
     extra slack for client clocks that run ahead of the log, so an hour is
     written (append mode, exactly once) only after the stream has moved past
     its deadline.
     """
-    delay = f"{lateness_hours + 1} hours"
+    # A row at its deadline may follow one whose window is later by the lateness, its own hour and a fast clock.
+    delay = f"{lateness_hours + 2} hours"
     events = event_stream(spark, source, max_files_per_trigger)
     action = normalize_action(F.col("action"))
     follows = events.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (action == FOLLOW))
@@ -184,7 +190,7 @@ def read_hourly_new_follows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_followee_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                           trigger: dict | None = None, dedup_delay: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep follows per (event-time hour, followee), however late events arrive.
 
@@ -235,7 +241,7 @@ def _latest_pair_events(valid: DataFrame) -> DataFrame:
 
 def live_triangle_count(spark: SparkSession, source: str, graph_table: str, result_table: str,
                         checkpoint: str, max_id: int | None = DEFAULT_MAX_ID,
-                        trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                        trigger: dict | None = None, dedup_delay: str | None = None,
                         max_files_per_trigger: int | None = None, compact_every: int = 20) -> StreamingQuery:
     """Keep the directed triangle count of the live graph below ``max_id``.
 
@@ -373,7 +379,7 @@ def _mutual_replay(max_lateness_us: int):
 
 
 def mutual_follow_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+                         trigger: dict | None = None, dedup_delay: str = "1 day",
                          max_files_per_trigger: int | None = None,
                          max_lateness_hours: int = 7 * 24) -> StreamingQuery:
     """Record when each pair of users first became mutual followers.

@@ -67,6 +67,18 @@ def test_event_copy_survives_restart_and_redelivery(spark, workdir):
     assert ids == [1, 2, 3, 4, 5]
 
 
+def test_files_stored_days_late_lose_no_event(spark, workdir):
+    src, table, counts, ck = (os.path.join(workdir, x) for x in ("in", "table", "counts", "ck"))
+    late = [(50, 1, 2, "follow", t(150), t(150), "web")], [(51, 3, 2, "follow", t(1), t(1), "web")], [
+        (52, 4, 2, "follow", t(151), t(151), "web"), (50, 1, 2, "follow", t(150), t(150), "web")]
+    for i, rows in enumerate(late):  # the second file is six days behind the first
+        drop_events(src, f"{i}.parquet", rows)
+        run(jobs.ingest_events(spark, src, table, f"{ck}-copy"))
+        run(jobs.live_follower_counts(spark, src, counts, f"{ck}-counts"))
+    assert sorted(r.event_id for r in spark.read.parquet(table).collect()) == [50, 51, 52]
+    assert spark_rows(jobs.read_live_follower_counts(spark, counts)) == [(2, 3)]
+
+
 def test_live_follower_counts(spark, workdir):
     src, table, ck = (os.path.join(workdir, x) for x in ("in", "table", "ck"))
     drop_events(src, "a.parquet", [E1, E2, E3, E7])

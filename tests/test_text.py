@@ -34,6 +34,7 @@ LINES = [
     (",5", None, "bad_id"),
     ("9223372036854775808,1", None, "bad_id"),
     ("1,2\t", None, "bad_id"),
+    ("1,34\r", None, "bad_id"),
 ]
 
 
@@ -175,3 +176,26 @@ def test_textual_ids_keep_leading_zeros_apart(spark):
     assert spark_rows(triangle_count(filter_max_id(text_edges, 5))) == [(0, 0)]
     with pytest.raises(ValueError):
         parse_edge_lines(df, id_type="int")
+
+
+def test_csv_keeps_white_space_around_fields(spark, workdir):
+    from quiver.sinks.text import write_csv
+
+    path = os.path.join(workdir, "csv")
+    write_csv(spark.createDataFrame([(" 42\t", 1)], "followee string, followers int"), path)
+    assert [row.value for row in spark.read.text(path).collect()] == [" 42\t,1"]
+
+
+def test_handles_that_end_in_sigma_are_equal(spark):
+    from quiver.functions.text import normalize_handle
+
+    rows = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",), (" ΟΔΟσ ",)], "handle string")
+    assert rows.select(normalize_handle(F.col("handle")).alias("handle")).distinct().count() == 1
+
+
+def test_triangle_report_sets_invalid_lines_aside(spark, workdir):
+    lines = spark.createDataFrame([("1,2", "a"), ("2,3", "a"), ("3,1", "a"), ("x,1", "a")], "value string, source_file string")
+    rejects = os.path.join(workdir, "rejects")
+    report = jobs.triangle_reduce_job(spark, lines, os.path.join(workdir, "out"), rejects_path=rejects)
+    assert [row.value for row in report.collect()] == ["(DF Reduce Join,1)"]
+    assert [row.value for row in spark.read.parquet(rejects).collect()] == ["x,1"]
