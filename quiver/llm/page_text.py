@@ -193,20 +193,28 @@ def main_text(page: Node, wrapper: Node | None) -> str:
     return "\n".join(text for _, text, *_ in sorted(varying))
 
 
-def _bare(node: Node) -> Node:
-    node.items = []
-    for kid in node.kids:
-        _bare(kid)
-    return node
+def to_bytes(wrapper: Node) -> bytes:
+    """A tree without its pages' own strings, as plain tuples."""
+    plain = lambda node: (node.sign, node.pages, node.text, [plain(kid) for kid in node.kids])
+    return pickle.dumps(plain(wrapper))
+
+
+def from_bytes(data: bytes) -> Node:
+    def tree(sign: str, pages: int, text: str | None, kids: list) -> Node:
+        node = Node(sign, text)
+        node.pages, node.kids = pages, [tree(*kid) for kid in kids]
+        return node
+
+    return tree(*pickle.loads(data))
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` from ``host, html``; wrappers are pickled trees."""
+    """``host, wrapper`` from ``host, html``; :func:`from_bytes` reads a wrapper."""
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Node] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
-                tree = _bare(page_tree(page))
+                tree = page_tree(page)
                 wrappers[host] = merged(wrappers[host], tree) if host in wrappers else tree
             if len(wrappers) > 10_000:
                 yield packed(wrappers)
@@ -215,13 +223,13 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             yield packed(wrappers)
 
     def packed(wrappers: dict[str, Node]) -> pd.DataFrame:
-        return pd.DataFrame({"host": list(wrappers), "wrapper": [pickle.dumps(w) for w in wrappers.values()]})
+        return pd.DataFrame({"host": list(wrappers), "wrapper": [to_bytes(w) for w in wrappers.values()]})
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = pickle.loads(rows["wrapper"].iloc[0])
+        whole = from_bytes(rows["wrapper"].iloc[0])
         for part in rows["wrapper"].iloc[1:]:
-            whole = merged(whole, pickle.loads(part))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [pickle.dumps(whole)]})
+            whole = merged(whole, from_bytes(part))
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [to_bytes(whole)]})
 
     kind = "host string, wrapper binary"
     parts = staged(pages.mapInPandas(learn, kind), "partial-wrappers")
@@ -250,7 +258,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 if packed not in wrappers:
                     if len(wrappers) >= 1000:
                         wrappers.clear()
-                    wrappers[packed] = pickle.loads(packed)
+                    wrappers[packed] = from_bytes(packed)
                 texts.append(main_text(page_tree(page), wrappers[packed]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 

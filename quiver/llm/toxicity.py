@@ -177,11 +177,11 @@ def _fit(toxic: np.ndarray, own: pd.Series, swapped: pd.Series, n: int, penalty:
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The score of ``text``, 0 to 1; null and empty texts score as texts without any known feature."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = shared.value.scorer()
+        scorer = ToxicityModel(*shared.value).scorer()
         for texts in batches:
             yield texts.map(scorer).astype(float)
 
