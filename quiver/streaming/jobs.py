@@ -1,23 +1,16 @@
 """Streaming jobs over the follow event log and over folders of edge files.
 
-Redelivered events share an ``event_id``.  All ids seen are remembered, so that
-files stored late or out of order lose nothing; ``dedup_delay`` trades that for
-bounded state where arrival is known to be in order.
+Redelivered events share an ``event_id``.  Jobs in which a copy would count
+twice remember all ids seen, so that files stored late or out of order lose
+nothing; ``dedup_delay`` trades that for bounded state where arrival is known
+to be in order.  The other jobs keep state per pair of users only.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quiver.functions.text import normalize_action
 from quiver.functions.timeparts import utc_hour
@@ -28,9 +21,6 @@ from quiver.sources.text import followee_tokens, parse_edge_lines, edge_line_qua
 from quiver.streaming import tables
 from quiver.streaming.sources import event_stream, text_file_stream
 
-# Worker-side functions travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -53,14 +43,18 @@ def dedup_events(events: DataFrame, delay: str | None = None) -> DataFrame:
     return events.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def valid_event_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
-    """Deduplicated events with both endpoints and a follow/unfollow action (normalised)."""
+def valid_events(events: DataFrame) -> DataFrame:
+    """Events with both endpoints and a follow/unfollow action (normalised), redelivered copies included."""
     action = normalize_action(F.col("action"))
-    valid = (
+    return (
         events.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & action.isin(FOLLOW, UNFOLLOW))
         .withColumn("action", action)
     )
-    return dedup_events(valid, delay)
+
+
+def valid_event_stream(events: DataFrame, delay: str | None = None) -> DataFrame:
+    """:func:`valid_events`, each event once."""
+    return dedup_events(valid_events(events), delay)
 
 
 # ---------------------------------------------------------------------------
@@ -86,54 +80,35 @@ def ingest_events(spark: SparkSession, source: str, table: str, checkpoint: str,
 # Live follower counts
 # ---------------------------------------------------------------------------
 
-def _pair_transitions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per pair: keep the decisive (latest) event; emit the change in the followee's count."""
-    has_state = state.exists
-    last_t, last_id, active = state.get if has_state else (None, None, False)
-    best = (last_t, last_id) if has_state else None
-    now_active = active
-    for pdf in batches:
-        times = pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-        ids = pdf["event_id"].to_numpy(dtype=np.int64)
-        top = np.lexsort((ids, times))[-1]
-        cand = (int(times[top]), int(ids[top]))
-        if best is None or cand > best:
-            best = cand
-            now_active = pdf["action"].iat[top] == FOLLOW
-    state.update((best[0], best[1], bool(now_active)))
-    delta = int(now_active) - int(active)
-    if not has_state or delta != 0:
-        yield pd.DataFrame({"followee": [int(key[1])], "delta": [delta]})
+def _latest_pair_events(valid: DataFrame) -> DataFrame:
+    """Each pair's decisive event: the last by event time, then id; copies and late events change nothing else."""
+    return valid.groupBy("src", "dst").agg(
+        F.max(F.struct("event_time", "event_id", "action")).alias("last"))
 
 
 def live_follower_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None, dedup_delay: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep each followee's number of active followers from the event stream.
-
-    State is kept per (follower, followee) pair -- the pair's decisive event --
-    so a celebrity's followers are spread over many small states rather than
-    one huge one.  A pair's state changes only when an event later (by event
-    time, then id) than its decisive one arrives, so late and out-of-order
-    events are applied correctly.  Each change emits +1/-1 for the followee;
-    these are summed per followee and written as an upsert log keyed by
-    ``followee`` (read with :func:`read_live_follower_counts`).
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep who follows whom from the event stream, to count each followee's active followers.
+
+    State is one decisive event per (follower, followee) pair, so a celebrity's
+    followers are spread over many small states.  The pairs that a batch
+    touched go to an upsert log keyed by ``(src, dst)``;
+    :func:`read_live_follower_counts` counts them.
     """
-    valid = valid_event_stream(event_stream(spark, source, max_files_per_trigger), dedup_delay)
-    transitions = valid.groupBy("src", "dst").applyInPandasWithState(
-        _pair_transitions, "followee long, delta long", "t long, id long, active boolean",
-        "append", GroupStateTimeout.NoTimeout)
-    counts = transitions.groupBy("followee").agg(F.sum("delta").alias("followers"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        tables.upsert_writer(table, ["followee"], FOLLOWER_COUNT_SCHEMA))
+    valid = valid_events(event_stream(spark, source, max_files_per_trigger))
+    latest = _latest_pair_events(valid).select("src", "dst", (F.col("last.action") == FOLLOW).alias("active"))
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["src", "dst"], GRAPH_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
-FOLLOWER_COUNT_SCHEMA = "followee long, followers long"
+GRAPH_SCHEMA = "src long, dst long, active boolean"
 
 
 def read_live_follower_counts(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table, ["followee"], FOLLOWER_COUNT_SCHEMA)
+    """``followee, followers``; followees whose followers have all left count 0."""
+    pairs = tables.read_keyed(spark, table, ["src", "dst"], GRAPH_SCHEMA)
+    return pairs.groupBy(F.col("dst").alias("followee")).agg(F.sum(F.col("active").cast("long")).alias("followers"))
 
 
 # ---------------------------------------------------------------------------
@@ -234,14 +209,9 @@ def read_top_followees(spark: SparkSession, table: str, k: int = 10) -> DataFram
 # Live triangle count
 # ---------------------------------------------------------------------------
 
-def _latest_pair_events(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("src", "dst").agg(
-        F.max(F.struct("event_time", "event_id", "action")).alias("last"))
-
-
 def live_triangle_count(spark: SparkSession, source: str, graph_table: str, result_table: str,
                         checkpoint: str, max_id: int | None = DEFAULT_MAX_ID,
-                        trigger: dict | None = None, dedup_delay: str | None = None,
+                        trigger: dict | None = None,
                         max_files_per_trigger: int | None = None, compact_every: int = 20) -> StreamingQuery:
     """Keep the directed triangle count of the live graph below ``max_id``.
 
@@ -256,7 +226,7 @@ def live_triangle_count(spark: SparkSession, source: str, graph_table: str, resu
     row per batch goes to ``result_table``, and a replayed batch recomputes
     the same row from the same earlier state.
     """
-    valid = valid_event_stream(event_stream(spark, source, max_files_per_trigger), dedup_delay)
+    valid = valid_events(event_stream(spark, source, max_files_per_trigger))
     if max_id is not None:
         valid = valid.where((F.col("src") < max_id) & (F.col("dst") < max_id))
     latest = _latest_pair_events(valid).select(
@@ -303,7 +273,6 @@ def _walk_change(graph: DataFrame, known: DataFrame, changed: DataFrame) -> int:
     return 3 * int(t1) + 3 * int(t2) + int(t3)
 
 
-GRAPH_SCHEMA = "src long, dst long, active boolean"
 
 
 def read_live_graph(spark: SparkSession, graph_table: str) -> DataFrame:
@@ -326,78 +295,39 @@ def read_live_triangle_count(spark: SparkSession, result_table: str) -> DataFram
 # Mutual follow alerts
 # ---------------------------------------------------------------------------
 
-def _mutual_replay(max_lateness_us: int):
-    """Per unordered pair: replay its events in time order; find when it first turns mutual.
+def _first_mutual(events: Column) -> Column:
+    """When a pair's ``at, event_id, forward, follow`` events, replayed in that order, first leave both sides following."""
+    def replay(state: Column, event: Column) -> Column:
+        there = F.when(event["forward"], event["follow"]).otherwise(state["there"])
+        back = F.when(event["forward"], state["back"]).otherwise(event["follow"])
+        return F.struct(there.alias("there"), back.alias("back"), F.coalesce(
+            state["first"], F.when(there & back, event["at"])).alias("first"))
 
-    State holds the events a late arrival could still precede, plus a folded
-    summary of the older ones: both directions' flags after them and the
-    moment of the last one.  An event is folded once it is ``max_lateness_us``
-    older than the stream's watermark, so a pair's state stays bounded however
-    many events it sees.  A mutual moment inside the folded history is final.
-    """
-    def replay(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_a, user_b = int(key[0]), int(key[1])
-        parts = []
-        found, base_fwd, base_bwd, base_t, base_id = None, False, False, None, None
-        if state.exists:
-            t0, i0, f0, a0, found, base_fwd, base_bwd, base_t, base_id = state.get
-            parts.append((np.asarray(t0, np.int64), np.asarray(i0, np.int64),
-                          np.asarray(f0, bool), np.asarray(a0, bool)))
-        for pdf in batches:
-            parts.append((
-                pdf["event_time"].to_numpy(dtype="datetime64[us]").astype(np.int64),
-                pdf["event_id"].to_numpy(dtype=np.int64),
-                pdf["src"].to_numpy(dtype=np.int64) == user_a,
-                (pdf["action"] == FOLLOW).to_numpy(dtype=bool),
-            ))
-        t, i, f, a = (np.concatenate([p[k] for p in parts]) for k in range(4))
-        order = np.lexsort((i, t))
-        t, i, f, a = t[order], i[order], f[order], a[order]
-        if base_t is not None:  # older than the folded history: beyond the lateness bound
-            keep = (t > base_t) | ((t == base_t) & (i > base_id))
-            t, i, f, a = t[keep], i[keep], f[keep], a[keep]
-        final = found is not None and base_t is not None and found <= base_t
-        first = found if final else None
-        flags = [bool(base_fwd), bool(base_bwd)]
-        horizon = state.getCurrentWatermarkMs() * 1000 - max_lateness_us
-        fold = 0
-        for k in range(len(t)):
-            before = flags[0] and flags[1]
-            flags[0 if f[k] else 1] = bool(a[k])
-            if first is None and not before and flags[0] and flags[1]:
-                first = int(t[k])
-            if t[k] < horizon:
-                fold = k + 1
-                base_fwd, base_bwd, base_t, base_id = flags[0], flags[1], int(t[k]), int(i[k])
-        state.update((t[fold:].tolist(), i[fold:].tolist(), f[fold:].tolist(), a[fold:].tolist(),
-                      first, bool(base_fwd), bool(base_bwd), base_t, base_id))
-        if first != found:
-            yield pd.DataFrame({"user_a": [user_a], "user_b": [user_b],
-                                "mutual_at": [pd.Timestamp(first if first is not None else 0, unit="us")],
-                                "_deleted": [first is None]})
-    return replay
+    start = F.struct(F.lit(False).alias("there"), F.lit(False).alias("back"),
+                     F.lit(None).cast("timestamp").alias("first"))
+    return F.aggregate(F.array_sort(events), start, replay, lambda state: state["first"])
 
 
 def mutual_follow_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         trigger: dict | None = None, dedup_delay: str = "1 day",
-                         max_files_per_trigger: int | None = None,
-                         max_lateness_hours: int = 7 * 24) -> StreamingQuery:
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Record when each pair of users first became mutual followers.
 
-    State is kept per unordered pair, so the replay by event time is exact for
-    events arriving up to ``max_lateness_hours`` behind the stream, while each
-    pair's state stays bounded.  A late event can move a pair's first mutual
-    moment (or, by breaking it, remove it); the pair's row is then updated.
-    Written as an upsert log keyed by ``(user_a, user_b)``.
+    State is the set of events of each unordered pair, replayed by event time
+    whenever the pair is touched, so the moment is exact however late events
+    are stored.  A late event can move it or, by breaking it, remove it; the
+    pair's row is then updated.  Written as an upsert log keyed by
+    ``(user_a, user_b)``.
     """
-    valid = valid_event_stream(event_stream(spark, source, max_files_per_trigger), dedup_delay)
-    pairs = valid.where(F.col("src") != F.col("dst")).withColumn(
-        "user_a", F.least("src", "dst")).withColumn("user_b", F.greatest("src", "dst"))
-    alerts = pairs.groupBy("user_a", "user_b").applyInPandasWithState(
-        _mutual_replay(max_lateness_hours * 3600 * 1_000_000), MUTUAL_LOG_SCHEMA,
-        "t array<long>, id array<long>, fwd array<boolean>, follow array<boolean>, found long, "
-        "base_fwd boolean, base_bwd boolean, base_t long, base_id long",
-        "update", GroupStateTimeout.NoTimeout)
+    valid = valid_events(event_stream(spark, source, max_files_per_trigger)).where(F.col("src") != F.col("dst"))
+    event = F.struct(F.col("event_time").alias("at"), "event_id", (F.col("src") < F.col("dst")).alias("forward"),
+                     (F.col("action") == FOLLOW).alias("follow"))
+    pairs = valid.groupBy(F.least("src", "dst").alias("user_a"), F.greatest("src", "dst").alias("user_b")).agg(
+        F.collect_set(event).alias("events"))
+    followed = lambda forward: F.exists("events", lambda e: e["follow"] & (e["forward"] == forward))
+    # Pairs that only one side ever followed have no row that might need an update.
+    alerts = pairs.where(followed(True) & followed(False)).select(
+        "user_a", "user_b", _first_mutual(F.col("events")).alias("mutual_at")).withColumn(
+        "_deleted", F.col("mutual_at").isNull())
     writer = alerts.writeStream.outputMode("update").foreachBatch(
         tables.upsert_writer(table, ["user_a", "user_b"], MUTUAL_LOG_SCHEMA))
     return _start(writer, checkpoint, trigger)

@@ -232,23 +232,20 @@ def test_live_triangle_updates_match_a_recount(spark, workdir):
             spark.createDataFrame(want, "closed_walks long, triangles long"))
 
 
-def test_mutual_state_folds_old_history(spark, workdir):
+def test_mutual_moment_counts_events_stored_days_late(spark, workdir):
     src, table, ck = (os.path.join(workdir, x) for x in ("in", "table", "ck"))
-    day = 24
-    rows = [(30, 1, 2, "follow", t(0), t(0), "web"), (31, 2, 1, "follow", t(1), t(1), "web"),
-            (32, 1, 2, "unfollow", t(2), t(2), "web")]
-    drop_events(src, "a.parquet", rows)
-    run(jobs.mutual_follow_alerts(spark, src, table, ck, max_lateness_hours=1))
-    # much later traffic moves the watermark; the pair's history is folded
-    drop_events(src, "b.parquet", [(33, 5, 6, "follow", t(3 * day), t(3 * day), "web")])
-    run(jobs.mutual_follow_alerts(spark, src, table, ck, max_lateness_hours=1))
-    drop_events(src, "c.parquet", [(34, 7, 8, "follow", t(3 * day), t(3 * day), "web")])
-    run(jobs.mutual_follow_alerts(spark, src, table, ck, max_lateness_hours=1))
-    drop_events(src, "d.parquet", [(35, 1, 2, "follow", t(3 * day, 5), t(3 * day, 5), "web"),
-                                   (36, 2, 1, "unfollow", t(0, 30), t(3 * day, 5), "web")])
-    run(jobs.mutual_follow_alerts(spark, src, table, ck, max_lateness_hours=1))
-    # the very late unfollow is older than the folded history and cannot move the first moment
+    late = 3 * 24
+    drop_events(src, "a.parquet", [(30, 1, 2, "follow", t(0), t(0), "web"), (31, 2, 1, "follow", t(1), t(1), "web")])
+    run(jobs.mutual_follow_alerts(spark, src, table, ck))
+    drop_events(src, "b.parquet", [(33, 5, 6, "follow", t(late), t(late), "web")])
+    run(jobs.mutual_follow_alerts(spark, src, table, ck))
     assert spark_rows(jobs.read_mutual_follow_alerts(spark, table)) == [(1, 2, t(1).isoformat())]
+    # the unfollow happened before the pair turned mutual but is stored days later, with a copy of an old event
+    drop_events(src, "c.parquet", [(35, 1, 2, "follow", t(late, 5), t(late, 5), "web"),
+                                   (36, 1, 2, "unfollow", t(0, 30), t(late, 5), "web"),
+                                   (31, 2, 1, "follow", t(1), t(late, 6), "web")])
+    run(jobs.mutual_follow_alerts(spark, src, table, ck))
+    assert spark_rows(jobs.read_mutual_follow_alerts(spark, table)) == [(1, 2, t(late, 5).isoformat())]
 
 
 def test_late_unfollow_can_remove_a_mutual_moment(spark, workdir):
