@@ -34,9 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or a directory already set on
-    the SparkContext), which must be storage every executor can reach.  Only
-    when neither is configured -- a local session, as in tests -- does quiver
-    create a private temporary folder and register it.
+    the SparkContext), which must be storage every executor can reach; without
+    it the job is refused.  A local session, as in tests, gets a private
+    temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="quiver-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
