@@ -4,7 +4,8 @@ Texts with equal n-gram sets are one class and are compared once.  A class is
 posted under the rarest of its n-grams only: two sets that are similar enough
 must share one of them.  Pairs under one n-gram are dropped by their sizes, by
 the place of the n-gram in both orders, and by how both sets spread over a few
-hash ranges; each pair that is left is verified once on the full sets.
+hash ranges.  Short sketches of the pairs that are left then show how far the
+sets differ at least, and only what passes is verified, once, on the full sets.
 
 A group of near copies would still give all pairs of its members.  As only
 the groups are wanted, each posting list is first compared with its one
@@ -76,6 +77,26 @@ def _mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """One bit for every place in a table about as long as the set: whether an odd number of n-grams falls there."""
+    places = max(64, 1 << len(grams).bit_length())
+    odd = np.bincount((grams % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many n-grams at least are in only one of two sets, from their sketches.
+
+    N-grams in both sets cancel out, so every odd place left needs one in only
+    one set.  The longer sketch is folded to the length of the shorter one.
+    """
+    short, long = sorted((a, b), key=len)
+    left = int.from_bytes(short, "little")
+    for at in range(0, len(long), len(short)):
+        left ^= int.from_bytes(long[at:at + len(short)], "little")
+    return left.bit_count()
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """Per document ``doc_id, n, key`` (``key`` names its n-gram set), and per task ``block, counts`` of its n-grams."""
     import hashlib
@@ -113,16 +134,13 @@ def _ngram_counts(profiles: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def _postings(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``gram, id, n, place, spread`` for the rarest n-grams of every class: as many as a similar set cannot all miss.
-
-    Most of these n-grams belong to one class only and are left out.
-    """
+def _class_sets(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
+    """``id, n, grams, spread, sketch`` of every class; ``grams`` are its rarest: as many as a similar set cannot all miss."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, rarest, spreads = [], [], []
+            sizes, rarest, spreads, sketches = [], [], [], []
             for grams in ngram_sets(batch["text"], size):
                 n = len(grams)
                 first = n - (percent * n + 99) // 100 + 1 if n else 0
@@ -131,16 +149,26 @@ def _postings(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: int
                 sizes.append(n)
                 rarest.append(grams[order].view(np.int64))
                 spreads.append(int.from_bytes(ranges.astype(np.uint8).tobytes(), "little", signed=True))
-            yield pd.DataFrame({"id": batch["doc_id"], "n": sizes, "grams": rarest, "spread": spreads})
+                sketches.append(parity_sketch(grams))
+            yield pd.DataFrame({"id": batch["doc_id"], "n": sizes, "grams": rarest, "spread": spreads, "sketch": sketches})
 
-    sets = staged(text_rows(docs).mapInPandas(post, "id long, n int, grams array<long>, spread long").join(
+    return staged(text_rows(docs).mapInPandas(post, "id long, n int, grams array<long>, spread long, sketch binary").join(
         classes.select(F.col("first_id").alias("id")), "id", "left_semi"), "rarest-ngrams")
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """``gram, id, n, place, spread`` for the rarest n-grams of every class, without those that only one class has."""
     posted = sets.select("id", F.posexplode("grams").alias("place", "gram"))
     shared_grams = posted.groupBy("gram").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
     met = staged(posted.join(shared_grams.select("gram"), "gram", "left_semi"), "shared-postings")
     return met.join(sets.select("id", "n", "spread"), "id")
 
 
+def _overlap(n: Column, percent: int) -> Column:
+    """How many n-grams two sets of ``n`` in all must share."""
+    return F.ceil(F.lit(percent) * n / F.lit(100 + percent))
+
+
 def _may_match(percent: int) -> Column:
     """Length, positional and spread filters for two postings ``a`` and ``b`` of one n-gram.
 
@@ -148,7 +176,7 @@ def _may_match(percent: int) -> Column:
     posted for both, and nothing before it is shared; so a pair passes if one
     of its n-grams leaves room for the overlap it needs.
     """
-    need = F.ceil(F.lit(percent) * (F.col("a.n") + F.col("b.n")) / F.lit(100 + percent))
+    need = _overlap(F.col("a.n") + F.col("b.n"), percent)
     room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     apart = F.lit(0)
     for i in range(RANGES):
@@ -164,16 +192,31 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, extra: Column | None
         F.least("a.id", "b.id").alias("low"), F.greatest("a.id", "b.id").alias("high")).distinct()
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The staged ``low, high`` pairs without those whose sketches differ too much."""
+    @F.pandas_udf("long")
+    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) for x, y in zip(a, b)], dtype="int64")
+
+    sketches = sets.select("id", "n", "sketch")
+    both = sketches.toDF("low", "n_low", "a").join(broadcast_if_small(pairs), "low").join(
+        sketches.toDF("high", "n_high", "b"), "high")
+    n = F.col("n_low") + F.col("n_high")
+    return both.where(n - apart("a", "b") >= 2 * _overlap(n, percent)).select("low", "high").distinct()
+
+
+def _similar(docs: DataFrame, sets: DataFrame, compared: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the staged ``low, high`` pairs whose full sets are similar enough."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pairs = staged(_close(compared, sets, percent), "close-pairs")
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "grams": [
                 grams.view(np.int64) for grams in ngram_sets(batch["text"], size)]})
 
     ids = staged(pairs.select(F.explode(F.array("low", "high")).alias("doc_id")).distinct(), "compared-texts")
     full = staged(text_rows(docs).join(broadcast_if_small(ids), "doc_id", "left_semi").mapInPandas(
-        sets, "id long, grams array<long>"), "compared-sets")
+        hashed, "id long, grams array<long>"), "compared-sets")
     both = full.toDF("low", "a").join(broadcast_if_small(pairs), "low").join(full.toDF("high", "b"), "high")
     shared = F.size(F.array_intersect("a", "b"))
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("low", "high")
@@ -190,12 +233,13 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     profiles = _profiles(docs, size)
     texts = profiles.where("block is null").select("doc_id", "n", "key")
     classes = staged(texts.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first_id")), "text-classes")
-    postings = staged(_postings(docs, classes, _ngram_counts(profiles), size, percent), "postings")
+    sets = _class_sets(docs, classes, _ngram_counts(profiles), size, percent)
+    postings = staged(_postings(sets), "postings")
 
     hubs = staged(postings.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "spread")).alias("hub")).select(
         "gram", "hub.*"), "posting-hubs")
     compared = staged(_pairs(hubs, postings, percent), "hub-pairs")
-    near_hubs = staged(_similar(docs, compared, size, percent), "links")
+    near_hubs = staged(_similar(docs, sets, compared, size, percent), "links")
     joined = staged(connected_components(near_hubs, "low", "high"), "joined-texts")
 
     def labelled(rows: DataFrame, name: str) -> DataFrame:
@@ -206,7 +250,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     listed = staged(labelled(postings.join(hub_groups, "gram"), "own_group"), "grouped-postings")
     others = _pairs(listed.where("own_group != hub_group"), listed, percent,
                     F.col("a.own_group") != F.col("b.own_group")).join(compared, ["low", "high"], "left_anti")
-    links = near_hubs.union(_similar(docs, staged(others, "other-pairs"), size, percent))
+    links = near_hubs.union(_similar(docs, sets, staged(others, "other-pairs"), size, percent))
     groups = connected_components(links, "low", "high").toDF("first_id", "component_id")
     named = classes.join(groups, "first_id", "left").select("key", F.coalesce("component_id", "first_id").alias("component_id"))
     return texts.join(named, "key", "left").select(

@@ -270,6 +270,16 @@ def test_groups_match_full_comparison(spark, size, percent):
         (len(s), g) for s, g in zip(sets, group)]
 
 
+def test_sketches_never_overstate_how_far_sets_differ():
+    rng = np.random.default_rng(5)
+    for left, right, shared in ((0, 3, 0), (1, 0, 900), (40, 60, 1000), (700, 20, 330), (500, 500, 0)):
+        grams = rng.integers(0, 2**63, left + right + shared, dtype=np.uint64)
+        a, b = grams[:left + shared], grams[left:]
+        bound = similar_texts.least_difference(similar_texts.parity_sketch(a), similar_texts.parity_sketch(b))
+        assert bound == similar_texts.least_difference(similar_texts.parity_sketch(b), similar_texts.parity_sketch(a))
+        assert (left + right) / 4 <= bound <= left + right
+
+
 # -- empty tables -------------------------------------------------------------
 
 def test_empty_tables_give_empty_results(spark):
