@@ -50,6 +50,7 @@ from pyspark.sql import functions as F
 
 from quiver.operators.edges import edge_multiplicity, in_degrees, out_degrees
 from quiver.operators.skew import join_through_middle
+from quiver.session import staged
 
 STRATEGIES = ("ordered", "shuffle", "broadcast", "adjacency")
 
@@ -337,7 +338,7 @@ def two_paths(edges: DataFrame) -> DataFrame:
     """Every two-step path ``a -> b -> c``, one row per ordered pair of edge rows.
 
     The output has ``sum_v in(v) * out(v)`` rows.  The join on the middle user
-    is where a celebrity concentrates work, so the heaviest middle users are
+    is where a celebrity concentrates work, so crowded middle users are
     spread over many tasks (see :mod:`quiver.operators.skew`).
     """
     first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -466,14 +467,14 @@ def closed_walk_counts_by_length(edges: DataFrame, lengths: Sequence[int] = (1,
     if 3 in lengths:
         parts.append(closed_walk_terms(edges).select(F.lit(3).alias("length"), "walks"))
     if 4 in lengths or 5 in lengths:
-        square = _square(weights)
+        square = staged(_square(weights), "two-step-walks")
         if 4 in lengths:
             back = square.select(F.col("z").alias("x"), F.col("x").alias("z"), F.col("p").alias("p2"))
             parts.append(square.join(back, ["x", "z"]).select(
                 F.lit(4).alias("length"), (F.col("p") * F.col("p2")).alias("walks")))
         if 5 in lengths:
             cube = (
-                square.join(weights.select(F.col("src").alias("z"), F.col("dst").alias("t"), "weight"), "z")
+                join_through_middle(square, weights.select(F.col("src").alias("z"), F.col("dst").alias("t"), "weight"), "z")
                 .groupBy("x", "t").agg(F.sum(F.col("p") * F.col("weight")).alias("q"))
             )
             back = square.select(F.col("z").alias("x"), F.col("x").alias("t"), F.col("p"))
