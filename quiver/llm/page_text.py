@@ -1,10 +1,11 @@
 """The main text of web pages, by learning what the pages of a host have in common.
 
-Every page becomes a tree of its blocks.  The trees of one host are aligned by
-simple tree matching and merged into a wrapper: text that is the same on all
-pages is template, text that varies is content.  Parts of a page that are
-never its article (menus, adverts, forms, comments and so on) are known by
-their tags and class names, since their text may vary as well.
+Parts of a page that are never its article (menus, adverts, forms, comments and
+so on) are known by their tags and class names.  All other text inside an
+``article`` or ``main`` element is the main text.  On pages without one, it has
+to be told from the host's template: every page becomes a tree of its blocks,
+and the trees of one host are aligned by simple tree matching and merged into a
+wrapper.  Text that most pages of the host share is template, the rest is content.
 
 Wrappers are merged pair by pair, first within each task, so a host with very
 many pages is learnt by many tasks side by side.
@@ -26,7 +27,7 @@ from quiver.llm.staging import broadcast_if_small, table
 from quiver.llm.url_lists import url_host
 from quiver.session import staged
 
-#: Pages of a host from which on its constant text counts as template.
+#: Pages that a host must have before any of its text counts as template.
 MIN_PAGES = 3
 #: Nesting beyond which blocks are kept side by side.
 MAX_DEPTH = 60
@@ -42,6 +43,7 @@ RAW = frozenset("script style textarea title template noscript iframe svg".split
 #: Elements that a new block of the listed kinds ends, though no end tag does.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}}
+MAIN = frozenset(("article", "main"))
 NOT_ARTICLE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object option script select style svg template "
     "textarea title".split())
@@ -68,9 +70,12 @@ class Node:
         self.sign, self.pages, self.text, self.items, self.kids = sign, 1, text, items or [], []
 
 
-def page_tree(page: str) -> Node:
-    """The tree of a page's blocks, read as leniently as browsers do."""
-    root = Node("")
+def page_tree(page: str) -> tuple[Node, list[str]]:
+    """The tree of a page's blocks and the texts of its ``article`` and ``main`` elements, which the tree leaves out.
+
+    The page is read as leniently as browsers do.  Parts that are never an article are in neither.
+    """
+    root, main, never = Node(""), Node("main"), Node("never")
     stack, tags, order, at, pending = [root], [""], count(), 0, []
 
     def close_text() -> None:
@@ -102,12 +107,19 @@ def page_tree(page: str) -> Node:
             closing = re.compile(f"</{tag}", re.I).search(page, at)
             at = closing.start() if closing else len(page)
         names = " ".join(name.strip("\"'") for name in NAMES.findall(rest))
-        node = Node(f"{tag} {names}".strip())
-        stack[-1].kids.append(node)
-        if tag not in VOID and len(stack) < MAX_DEPTH:
-            stack.append(node), tags.append(tag)
+        if tag in VOID or len(stack) >= MAX_DEPTH:
+            continue
+        node = stack[-1]
+        if node is never or not _is_article(tag, names) or tag == "header" and node is not main:
+            node = never
+        elif node is main or tag in MAIN:
+            node = main
+        else:
+            node = Node(f"{tag} {names}".strip())
+            stack[-1].kids.append(node)
+        stack.append(node), tags.append(tag)
     close_text()
-    return _runs_joined(root)
+    return _runs_joined(root), [kid.text for kid in main.kids]
 
 
 def _runs_joined(node: Node) -> Node:
@@ -164,33 +176,34 @@ def merged(a: Node, b: Node) -> Node:
     return both
 
 
-def _is_article(sign: str) -> bool:
-    tag, _, names = sign.partition(" ")
-    return tag in ("article", "main", "body", "html") or tag not in NOT_ARTICLE and not NOT_ARTICLE_NAME.search(names)
+def _is_article(tag: str, names: str) -> bool:
+    return tag in MAIN or tag not in NOT_ARTICLE and not NOT_ARTICLE_NAME.search(names)
 
 
-def main_text(page: Node, wrapper: Node | None) -> str:
-    """The page's text blocks that vary within its host and can belong to an article, one a line.
+def main_text(page: str, wrapper: Node) -> str:
+    """The page's text blocks that belong to its article, one a line.
 
-    Where a page has an ``article`` or ``main`` element, only text inside it
-    counts.  If all text would be template, as on copies of one page, none is.
+    Where ``article`` or ``main`` elements have text, it is all of that.
+    Elsewhere it is what the host's template does not have; if all text would
+    be template, as on copies of one page, none is.
     """
-    found: list[tuple[int, str, bool, bool]] = []
-
-    def collect(node: Node, known: Node | None, inside: bool) -> None:
-        fixed = known is not None and known.pages >= MIN_PAGES and known.text is not VARIES
-        found.extend((at, text, inside, fixed) for at, text in node.items)
+    tree, main = page_tree(page)
+    if main:
+        return "\n".join(main)
+    found: list[tuple[int, str, bool]] = []
+
+    def collect(node: Node, known: Node | None) -> None:
+        fixed = (known is not None and known.text == node.text
+                 and wrapper.pages >= MIN_PAGES and 2 * known.pages > wrapper.pages)
+        found.extend((at, text, fixed) for at, text in node.items)
         opposite = {j: known.kids[i] for i, j in _aligned(known.kids, node.kids)[1]
                     if i is not None and j is not None} if known else {}
         for j, kid in enumerate(node.kids):
-            tag = kid.sign.partition(" ")[0]
-            if _is_article(kid.sign) and not (tag == "header" and not inside):
-                collect(kid, opposite.get(j), inside or tag in ("article", "main"))
+            collect(kid, opposite.get(j))
 
-    collect(page, wrapper, False)
-    found = [x for x in found if x[2]] or found
-    varying = [x for x in found if not x[3]] or found
-    return "\n".join(text for _, text, *_ in sorted(varying))
+    collect(tree, wrapper)
+    varying = [x for x in found if not x[2]] or found
+    return "\n".join(text for _, text, _ in sorted(varying))
 
 
 def to_bytes(wrapper: Node) -> bytes:
@@ -214,7 +227,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         wrappers: dict[str, Node] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
-                tree = page_tree(page)
+                tree, _ = page_tree(page)
                 wrappers[host] = merged(wrappers[host], tree) if host in wrappers else tree
             if len(wrappers) > 10_000:
                 yield packed(wrappers)
@@ -259,7 +272,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                     if len(wrappers) >= 1000:
                         wrappers.clear()
                     wrappers[packed] = from_bytes(packed)
-                texts.append(main_text(page_tree(page), wrappers[packed]))
+                texts.append(main_text(page, wrappers[packed]))
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     return rows.join(broadcast_if_small(wrappers, 20_000), "host").mapInPandas(

@@ -213,11 +213,26 @@ def test_page_text_is_the_article(spark):
     texts = defaultdict(list)
     for row in rows:
         texts[row["page_id"]].append(row["text"])
-    assert len(rows) == len(pages) and texts[0] == ["Head 0\nOne & two 0.\nA < 0"] * 2
-    assert all(texts[i] == [f"Head {i}\nOne & two {i}.\nA < {i}"] for i in range(1, 5))
+    assert len(rows) == len(pages) and texts[0] == ["Head 0\nOne & two 0.\nA < 0\nSame on all"] * 2
+    assert all(texts[i] == [f"Head {i}\nOne & two {i}.\nA < {i}\nSame on all"] for i in range(1, 5))
     assert [texts[i] for i in range(5, 10)] == [[""], [""], ["just text"], ["deep"], ["cut"]]
 
 
+def texts_of(spark, bodies):
+    pages = [(i, f"https://a.example/{i}", body) for i, body in enumerate(bodies)]
+    found = by_id(page_text.extract_text(spark.createDataFrame(pages, "doc_id long, url string, html string")
+                                         .withColumnRenamed("doc_id", "page_id")).withColumnRenamed("page_id", "doc_id"))
+    return [found[i]["text"] for i in range(len(bodies))]
+
+
+def test_text_on_a_few_pages_of_a_host_is_no_template(spark):
+    quote = lambda i: "<blockquote>Quoted</blockquote>" if i < 4 else ""
+    whole = [f"<article><p>Text {i}</p>{quote(i)}</article>" for i in range(20)]
+    assert texts_of(spark, whole) == [f"Text {i}" + "\nQuoted" * (i < 4) for i in range(20)]
+    bare = [f"<h5>Our site</h5><p>Text {i}</p>{quote(i)}" for i in range(20)]
+    assert texts_of(spark, bare) == [f"Text {i}" + "\nQuoted" * (i < 4) for i in range(20)]
+
+
 # -- URL lists ----------------------------------------------------------------
 
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
