@@ -8,15 +8,18 @@ and the trees of one host are aligned by simple tree matching and merged into a
 wrapper.  Text that most pages of the host share is template, the rest is content.
 
 Wrappers are merged pair by pair, first within each task, so a host with very
-many pages is learnt by many tasks side by side.
+many pages is learnt by many tasks side by side.  They hold hashes instead of
+texts and leave out blocks that few pages have, so their size follows the host's
+layout and not its number of pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import pandas as pd
@@ -29,6 +32,8 @@ from quiver.session import staged
 
 #: Pages that a host must have before any of its text counts as template.
 MIN_PAGES = 3
+#: A wrapper leaves out blocks that fewer than one in so many of its pages have.
+RARE = 20
 #: Nesting beyond which blocks are kept side by side.
 MAX_DEPTH = 60
 #: Groups in which one host's partial wrappers are merged before the last merge.
@@ -54,22 +59,34 @@ NOT_ARTICLE_NAME = re.compile(
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$|["'][^>]*(?:>|$))""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+CLASS = re.compile(r"""(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VARIES = None
 
 
 class Node:
     """A block of a page or wrapper: what it is, on how many pages it was seen, its text or parts.
 
-    A text node has ``text`` (``VARIES`` once two pages differ) and, on a page,
-    ``items``: its strings with their place in the page.
+    A text node has ``text``, a short hash (``VARIES`` once two pages differ), and,
+    on a page, ``items``: its strings with their place in the page.
     """
 
     __slots__ = ("sign", "pages", "text", "items", "kids")
 
-    def __init__(self, sign: str, text: str | None = "", items: list | None = None):
+    def __init__(self, sign: str, text: bytes | None = b"", items: list | None = None):
         self.sign, self.pages, self.text, self.items, self.kids = sign, 1, text, items or [], []
 
 
+def block_sign(tag: str, rest: str) -> str:
+    """What blocks are aligned by: the tag and the first class name without a digit.
+
+    Ids, names with digits and further class names often belong to one page
+    (``post-123``, ``tag-summer``), which would keep its blocks from matching.
+    """
+    found = CLASS.search(rest)
+    names = found[1].strip("\"'").split() if found else []
+    return " ".join([tag, *[name for name in names if not re.search(r"\d", name)][:1]])
+
+
 def page_tree(page: str) -> tuple[Node, list[str]]:
     """The tree of a page's blocks and the texts of its ``article`` and ``main`` elements, which the tree leaves out.
 
@@ -82,7 +99,7 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
         if text:
-            stack[-1].kids.append(Node("text", text, [(next(order), text)]))
+            stack[-1].kids.append(Node("text", items=[(next(order), text)]))
 
     while True:
         found = TAG.search(page, at)
@@ -115,21 +132,22 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
         elif node is main or tag in MAIN:
             node = main
         else:
-            node = Node(f"{tag} {names}".strip())
+            node = Node(block_sign(tag, rest))
             stack[-1].kids.append(node)
         stack.append(node), tags.append(tag)
     close_text()
-    return _runs_joined(root), [kid.text for kid in main.kids]
+    return _runs_joined(root), [text for kid in main.kids for _, text in kid.items]
 
 
 def _runs_joined(node: Node) -> Node:
-    """Neighbouring blocks of the same kind, such as paragraphs, become one."""
+    """Neighbouring blocks of the same kind, such as paragraphs, become one; texts get their hash."""
+    if node.items:
+        node.text = hashlib.blake2b("\n".join(text for _, text in node.items).encode("utf-8", "replace"), digest_size=8).digest()
     kids: list[Node] = []
     for kid in node.kids:
         if kids and kids[-1].sign == kid.sign:
             kids[-1].kids += kid.kids
             kids[-1].items += kid.items
-            kids[-1].text = f"{kids[-1].text}\n{kid.text}"
         else:
             kids.append(kid)
     node.kids = [_runs_joined(kid) for kid in kids]
@@ -176,6 +194,34 @@ def merged(a: Node, b: Node) -> Node:
     return both
 
 
+def without_rare(wrapper: Node, least: int) -> Node:
+    """The wrapper's blocks that at least ``least`` pages have, without any page's own strings."""
+    kept = Node(wrapper.sign, wrapper.text)
+    kept.pages, kept.kids = wrapper.pages, [without_rare(kid, least) for kid in wrapper.kids if kid.pages >= least]
+    return kept
+
+
+def add_wrapper(parts: list[Node], new: Node, at_end: bool = False) -> None:
+    """Add a wrapper to ``parts``, each of which has at least twice the pages of the next.
+
+    Only wrappers of similar size are merged before the end: a block that is new
+    to a large wrapper would seem rare there, even if all later pages have it.
+    """
+    while parts and (at_end or parts[-1].pages < 2 * new.pages):
+        both = merged(parts.pop(), new)
+        new = without_rare(both, both.pages // RARE)
+    parts.append(new)
+
+
+def whole_wrapper(parts: Iterable[Node]) -> Node:
+    """One wrapper of all ``parts``, of which there is at least one."""
+    rest: list[Node] = []
+    for part in parts:
+        add_wrapper(rest, part)
+    add_wrapper(rest, rest.pop(), at_end=True)
+    return rest[0]
+
+
 def _is_article(tag: str, names: str) -> bool:
     return tag in MAIN or tag not in NOT_ARTICLE and not NOT_ARTICLE_NAME.search(names)
 
@@ -213,7 +259,7 @@ def to_bytes(wrapper: Node) -> bytes:
 
 
 def from_bytes(data: bytes) -> Node:
-    def tree(sign: str, pages: int, text: str | None, kids: list) -> Node:
+    def tree(sign: str, pages: int, text: bytes | None, kids: list) -> Node:
         node = Node(sign, text)
         node.pages, node.kids = pages, [tree(*kid) for kid in kids]
         return node
@@ -224,24 +270,21 @@ def from_bytes(data: bytes) -> Node:
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` from ``host, html``; :func:`from_bytes` reads a wrapper."""
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, Node] = {}
+        wrappers: dict[str, list[Node]] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
-                tree, _ = page_tree(page)
-                wrappers[host] = merged(wrappers[host], tree) if host in wrappers else tree
+                add_wrapper(wrappers.setdefault(host, []), without_rare(page_tree(page)[0], 0))
             if len(wrappers) > 10_000:
                 yield packed(wrappers)
                 wrappers = {}
         if wrappers:
             yield packed(wrappers)
 
-    def packed(wrappers: dict[str, Node]) -> pd.DataFrame:
-        return pd.DataFrame({"host": list(wrappers), "wrapper": [to_bytes(w) for w in wrappers.values()]})
+    def packed(wrappers: dict[str, list[Node]]) -> pd.DataFrame:
+        return pd.DataFrame({"host": list(wrappers), "wrapper": [to_bytes(whole_wrapper(parts)) for parts in wrappers.values()]})
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = from_bytes(rows["wrapper"].iloc[0])
-        for part in rows["wrapper"].iloc[1:]:
-            whole = merged(whole, from_bytes(part))
+        whole = whole_wrapper(map(from_bytes, rows["wrapper"]))
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [to_bytes(whole)]})
 
     kind = "host string, wrapper binary"

@@ -233,6 +233,18 @@ def test_text_on_a_few_pages_of_a_host_is_no_template(spark):
     assert texts_of(spark, bare) == [f"Text {i}" + "\nQuoted" * (i < 4) for i in range(20)]
 
 
+def test_wrappers_follow_the_layout_and_not_the_number_of_pages():
+    rng = np.random.default_rng(2)
+    parts = ("<p>{}</p>", "<h2 id='about-{}'>{}</h2>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>")
+    body = lambda i: "".join(parts[k].format(*[f"w{i}x{k}"] * 2) for k in rng.integers(4, size=8))
+    pages = [f"<div id='post-{i}' class='post-{i} post tag-{i % 7}'><h5>Our site</h5>{body(i)}</div>" for i in range(2000)]
+    learn = lambda some: page_text.whole_wrapper(page_text.page_tree(page)[0] for page in some)
+    small, large = learn(pages[:100]), learn(pages)
+    assert large.pages == 2000 and len(page_text.to_bytes(large)) < 2 * len(page_text.to_bytes(small))
+    assert all("Our site" not in page_text.main_text(page, large) for page in pages[:50])
+    assert all(page_text.main_text(page, large).count("w") == 8 for page in pages)
+
+
 # -- URL lists ----------------------------------------------------------------
 
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
