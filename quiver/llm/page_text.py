@@ -19,6 +19,7 @@ import hashlib
 import html
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -34,7 +35,7 @@ from quiver.session import staged
 MIN_PAGES = 3
 #: A wrapper leaves out blocks that fewer than one in so many of its pages have.
 RARE = 20
-#: Nesting beyond which blocks are kept side by side.
+#: Nesting beyond which the text of blocks counts to the block around them.
 MAX_DEPTH = 60
 #: Groups in which one host's partial wrappers are merged before the last merge.
 MERGE_GROUPS = 32
@@ -93,7 +94,7 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
     The page is read as leniently as browsers do.  Parts that are never an article are in neither.
     """
     root, main, never = Node(""), Node("main"), Node("never")
-    stack, tags, order, at, pending = [root], [""], count(), 0, []
+    stack, tags, opened, order, at, pending = [root], [""], Counter(), count(), 0, []
 
     def close_text() -> None:
         text = " ".join(html.unescape("".join(pending)).split())
@@ -101,6 +102,11 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
         if text:
             stack[-1].kids.append(Node("text", items=[(next(order), text)]))
 
+    def close_block() -> str:
+        stack.pop()
+        opened[tags[-1]] -= 1
+        return tags.pop()
+
     while True:
         found = TAG.search(page, at)
         pending.append(page[at:found.start() if found else len(page)])
@@ -114,27 +120,27 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
             continue
         close_text()
         if end:
-            if tag in tags:
-                cut = len(tags) - 1 - tags[::-1].index(tag)
-                del stack[cut:], tags[cut:]
+            while opened[tag] and close_block() != tag:
+                pass
             continue
         while tag in ENDED_BY.get(tags[-1], ()):
-            stack.pop(), tags.pop()
+            close_block()
         if tag in RAW:
             closing = re.compile(f"</{tag}", re.I).search(page, at)
             at = closing.start() if closing else len(page)
         names = " ".join(name.strip("\"'") for name in NAMES.findall(rest))
-        if tag in VOID or len(stack) >= MAX_DEPTH:
+        if tag in VOID:
             continue
         node = stack[-1]
         if node is never or not _is_article(tag, names) or tag == "header" and node is not main:
             node = never
         elif node is main or tag in MAIN:
             node = main
-        else:
+        elif len(stack) < MAX_DEPTH:
             node = Node(block_sign(tag, rest))
             stack[-1].kids.append(node)
         stack.append(node), tags.append(tag)
+        opened[tag] += 1
     close_text()
     return _runs_joined(root), [text for kid in main.kids for _, text in kid.items]
 

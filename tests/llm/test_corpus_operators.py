@@ -245,6 +245,14 @@ def test_wrappers_follow_the_layout_and_not_the_number_of_pages():
     assert all(page_text.main_text(page, large).count("w") == 8 for page in pages)
 
 
+def test_text_after_deep_nesting_is_kept():
+    deep = "<div>" * 70 + "deep<nav>Menu</nav>" + "</div>" * 70
+    text = lambda page: page_text.main_text(page, page_text.page_tree(page)[0])
+    assert text(f"<div><article>{deep}<p>after</p></article></div><p>outside</p>") == "deep\nafter"
+    assert text(f"<div>{deep}<p>after</p></div>") == "deep\nafter"
+    assert text("<div>" * 70 + "<p>around</p><article><p>inside</p></article>") == "inside"
+
+
 # -- URL lists ----------------------------------------------------------------
 
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
