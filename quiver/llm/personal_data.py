@@ -4,8 +4,10 @@ Seeds are e-mail addresses, IPv4 addresses, payment card and phone numbers
 found by format.  The words around the seeds become patterns.  Patterns and
 the identifiers they surround form a graph that is scored in rounds: a pattern
 is as reliable as the identifiers it surrounds, and an unknown identifier is
-as likely as its patterns are reliable.  Identifiers that reach ``MIN_SCORE``
-are reported with the kind their patterns point to.
+as likely as its patterns are reliable.  An identifier is reported where a word
+next to it reaches ``MIN_SCORE``, whatever the word on its other side, and
+everywhere if its patterns reach it on average.  So a number that follows a
+telling word once is not taken for personal data wherever else it stands.
 
 All steps are built-in SQL functions.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.spans import KINDED, SPANS, match_spans, no_spans, of_kind, overlaps, span_text
-from quiver.llm.staging import table, text_rows
+from quiver.llm.staging import broadcast_if_small, table, text_rows
 from quiver.session import staged
 
 KINDS = ("email", "ip", "card", "phone")
@@ -94,10 +96,11 @@ def discovered(found: DataFrame) -> DataFrame:
     unknown = links.where("kind is null").select("pattern", "value")
     sizes = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
     seeded = known.groupBy("pattern", "kind").agg(F.sum("score").alias("weight"))
+    reliability = lambda weights: weights.join(sizes, "pattern").select(
+        "pattern", "kind", (F.col("weight") / F.greatest("size", F.lit(SUPPORT))).alias("reliable"))
     weights = seeded
     for _ in range(ROUNDS):
-        patterns = weights.join(sizes, "pattern").select(
-            "pattern", "kind", (F.col("weight") / F.greatest("size", F.lit(SUPPORT))).alias("reliable"))
+        patterns = reliability(weights)
         guesses = unknown.join(patterns, "pattern").groupBy("value", "kind").agg(F.sum("reliable").alias("reliable"))
         surrounded = unknown.groupBy("value").agg(F.count(F.lit(1)).alias("around"))
         scores = guesses.join(surrounded, "value").select("value", "kind", (F.col("reliable") / F.col("around")).alias("score"))
@@ -106,7 +109,16 @@ def discovered(found: DataFrame) -> DataFrame:
         weights = staged(weights, "pattern-weights")
     best = scores.where(F.col("score") >= MIN_SCORE).groupBy("value").agg(
         F.max(F.struct("score", "kind")).alias("best"))
-    return mentions.where("kind is null").join(best, "value").select(
+    # The edge of a text is no word, so it tells nothing by itself.
+    telling = staged(reliability(weights).where((F.col("reliable") >= MIN_SCORE) & ~F.col("pattern").isin("before:", "after:"))
+                     .groupBy("pattern").agg(F.max(F.struct(F.col("reliable").alias("score"), "kind")).alias("best")),
+                     "telling-words")
+    others = mentions.where("kind is null")
+    here = others.select("row", "start", "end", F.explode("patterns").alias("pattern")).join(
+        broadcast_if_small(telling), "pattern")
+    everywhere = others.join(best, "value")
+    return here.select("row", "start", "end", "best").union(everywhere.select("row", "start", "end", "best")).groupBy(
+        "row", "start", "end").agg(F.max("best").alias("best")).select(
         "row", F.col("best.kind").alias("kind"), "start", "end", F.col("best.score").alias("score"))
 
 

@@ -71,6 +71,16 @@ def test_surroundings_reveal_unknown_identifiers(spark):
     assert found[31]["found"] == [] and all(found[i]["found"] == [] for i in range(30))
 
 
+def test_one_telling_word_beside_an_identifier_is_enough(spark):
+    ends = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "po", "ra") for b in ("den", "fil", "gor", "hup", "jat")]
+    texts = [f"please reach member a{i}@mail.example {end}" for i, end in enumerate(ends)] + [
+        f"{end} we told member jo{i}_x {end}ly" for i, end in enumerate(ends[:5])] + [
+        f"{end} member {end}s 17 rooms" for end in ends[:5]] + ["so member 17 left"]
+    found = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    spans = [[tuple(s) for s in found[i]["found"]] for i in range(len(texts))]
+    assert spans == [[]] * 30 + [[("email", 21, 26)]] * 5 + [[]] * 5 + [[("email", 10, 12)]]
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = documents(spark, ["to a@b.example, 10.0.0.1!", "none"])
     spans = personal_data.find_personal_data(docs).select("doc_id", F.col("known").alias("found_spans"))
