@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows of a lookup side that may be copied to every executor; beyond it the join shuffles.
@@ -22,3 +22,10 @@ def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table of the dataset folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    ascii_only = F.length(text) == F.octet_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
