@@ -29,14 +29,10 @@ directed multiplicities of its corners, from which both cyclic orientations
 ``shuffle`` is the textbook plan: join the weighted edges into two-step
 paths on the middle user, then join the closing edge on both endpoints.
 
-``broadcast`` is the same plan with the weighted edge table replicated to
-every task, so neither join shuffles the paths.  It is used only when the
-weighted edge table is at most ``broadcast_limit_rows`` rows and its weighted
-two-step paths number at most ``broadcast_limit_paths`` (both checked first);
-otherwise the count falls back to ``ordered``.
-
-``adjacency`` probes replicated per-user followee lists (a list per follower,
-then a list per second hop), under the same size check.
+``broadcast`` and ``adjacency`` replicate the linked pairs to every task that
+may need them, and list the triangles there: the first joins tables of links,
+the second probes each user's list of neighbours.  What a task holds is bounded
+whatever the graph's size and shape (see :mod:`quiver.operators.replicated`).
 
 All strategies return the same numbers.
 """
@@ -49,17 +45,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import edge_multiplicity, in_degrees, out_degrees
+from quiver.operators.replicated import closed_walks_by_cell, join_tables, probe_lists
 from quiver.operators.skew import join_through_middle
 from quiver.session import staged
 
 STRATEGIES = ("ordered", "shuffle", "broadcast", "adjacency")
 
-#: Largest weighted edge table (distinct pairs) replicated by the broadcast and
-#: adjacency strategies, and largest number of weighted two-step paths they may
-#: enumerate; beyond either they fall back to ``ordered``.
-DEFAULT_BROADCAST_LIMIT_ROWS = 2_000_000
-DEFAULT_BROADCAST_LIMIT_PATHS = 100_000_000
-
 
 def _zero():
     return F.lit(0).cast("bigint")
@@ -165,6 +156,14 @@ def links_and_loops(edges: DataFrame):
     return links, loops
 
 
+def loop_walk_terms(links: DataFrame, loops: DataFrame) -> DataFrame:
+    """``top, walks`` of the closed walks that use a self-loop: three times, or once with a mutual pair."""
+    single = loops.select(F.col("x").alias("top"), (F.col("loops") * F.col("loops") * F.col("loops")).alias("walks"))
+    pair = loop_pair_terms(links, loops).select(
+        F.greatest("x", "y").alias("top"), (F.col("p") * 3).alias("walks"))
+    return single.unionByName(pair)
+
+
 def closed_walk_terms(edges: DataFrame) -> DataFrame:
     """Closed-walk contributions, each tagged with the largest id it involves.
 
@@ -172,12 +171,9 @@ def closed_walk_terms(edges: DataFrame) -> DataFrame:
     over ``top < m`` gives the count for the graph capped at ``m``.
     """
     links, loops = links_and_loops(edges)
-    single = loops.select(F.col("x").alias("top"), (F.col("loops") * F.col("loops") * F.col("loops")).alias("walks"))
-    pair = loop_pair_terms(links, loops).select(
-        F.greatest("x", "y").alias("top"), (F.col("p") * 3).alias("walks"))
     tri = undirected_triangles(links).select(
         F.greatest("u", "v", "w").alias("top"), ((forward_cycle_weight() + backward_cycle_weight()) * 3).alias("walks"))
-    return single.unionByName(pair).unionByName(tri)
+    return loop_walk_terms(links, loops).unionByName(tri)
 
 
 def edge_support_ordered(edges: DataFrame) -> DataFrame:
@@ -212,79 +208,36 @@ def edge_support_ordered(edges: DataFrame) -> DataFrame:
 # Path-join strategies
 # --------------------------------------------------------------------------
 
-def _closed_walks_by_paths(weights: DataFrame, replicate: bool) -> DataFrame:
+def _closed_walks_by_paths(weights: DataFrame) -> DataFrame:
     first = weights.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("w1"))
     second = weights.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("weight").alias("w2"))
     closing = weights.select(F.col("src").alias("c"), F.col("dst").alias("a"), F.col("weight").alias("w3"))
-    if replicate:
-        second, closing = F.broadcast(second), F.broadcast(closing)
-    else:
-        second, closing = second.hint("shuffle_hash"), closing.hint("shuffle_hash")
-    walks = first.join(second, "b").join(closing, ["c", "a"])
-    return walks.agg(F.coalesce(F.sum(F.col("w1") * F.col("w2") * F.col("w3")), _zero()).alias("closed_walks"))
-
-
-def _closed_walks_by_adjacency(weights: DataFrame) -> DataFrame:
-    adjacency = weights.groupBy("src").agg(
-        F.collect_list(F.struct(F.col("dst"), F.col("weight"))).alias("nbrs"))
-    first_hop = F.broadcast(adjacency.select(F.col("src").alias("b"), F.col("nbrs").alias("next")))
-    second_hop = F.broadcast(adjacency.select(F.col("src").alias("c"), F.col("nbrs").alias("back")))
-    probes = (
-        weights.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").alias("w1"))
-        .join(first_hop, "b")
-        .select("a", "w1", F.explode("next").alias("hop"))
-        .select("a", "w1", F.col("hop.dst").alias("c"), F.col("hop.weight").alias("w2"))
-        .join(second_hop, "c")
-    )
-    closing = F.aggregate(
-        F.filter("back", lambda n: n["dst"] == F.col("a")), _zero(), lambda acc, n: acc + n["weight"])
-    return probes.agg(
-        F.coalesce(F.sum(F.col("w1") * F.col("w2") * closing), _zero()).alias("closed_walks"))
-
-
-def _fits_broadcast(weights: DataFrame, limit_rows: int, limit_paths: int) -> bool:
-    """Whether the weighted edges are few enough to replicate and to walk through.
-
-    The path bound protects against a small graph around a celebrity, whose
-    ``in x out`` two-step paths the replicated plans would all enumerate.
-    """
-    if weights.limit(limit_rows + 1).count() > limit_rows:
-        return False
-    ins = weights.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("i"))
-    outs = weights.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("o"))
-    paths = ins.join(outs, "v").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
-    return paths <= limit_paths
+    walks = join_through_middle(first, second, "b").join(closing.hint("shuffle_hash"), ["c", "a"])
+    return walks.select((F.col("w1") * F.col("w2") * F.col("w3")).alias("walks"))
 
 
 # --------------------------------------------------------------------------
 # Public operators
 # --------------------------------------------------------------------------
 
-def closed_walk_total(edges: DataFrame, strategy: str = "ordered",
-                      broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
-                      broadcast_limit_paths: int = DEFAULT_BROADCAST_LIMIT_PATHS) -> DataFrame:
+def closed_walk_total(edges: DataFrame, strategy: str = "ordered") -> DataFrame:
     """One row, ``closed_walks`` = trace(M^3) of the edges, by the chosen strategy."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; choose one of {STRATEGIES}")
-    if strategy in ("broadcast", "adjacency"):
-        weights = edge_multiplicity(edges)
-        if _fits_broadcast(weights, broadcast_limit_rows, broadcast_limit_paths):
-            if strategy == "broadcast":
-                return _closed_walks_by_paths(weights, replicate=True)
-            return _closed_walks_by_adjacency(weights)
-        strategy = "ordered"
-    if strategy == "shuffle":
-        return _closed_walks_by_paths(edge_multiplicity(edges), replicate=False)
-    return closed_walk_terms(edges).agg(
-        F.coalesce(F.sum("walks"), _zero()).alias("closed_walks"))
-
-
-def triangle_count(edges: DataFrame, strategy: str = "ordered",
-                   broadcast_limit_rows: int = DEFAULT_BROADCAST_LIMIT_ROWS,
-                   broadcast_limit_paths: int = DEFAULT_BROADCAST_LIMIT_PATHS) -> DataFrame:
+    if strategy == "ordered":
+        terms = closed_walk_terms(edges)
+    elif strategy == "shuffle":
+        terms = _closed_walks_by_paths(edge_multiplicity(edges))
+    else:
+        links, loops = links_and_loops(edges)
+        method = join_tables if strategy == "broadcast" else probe_lists
+        terms = loop_walk_terms(links, loops).select("walks").unionByName(closed_walks_by_cell(links, method))
+    return terms.agg(F.coalesce(F.sum("walks"), _zero()).alias("closed_walks"))
+
+
+def triangle_count(edges: DataFrame, strategy: str = "ordered") -> DataFrame:
     """Exactly one row ``closed_walks, triangles`` (``triangles = closed_walks div 3``)."""
-    total = closed_walk_total(edges, strategy, broadcast_limit_rows, broadcast_limit_paths)
-    return total.select(
+    return closed_walk_total(edges, strategy).select(
         F.col("closed_walks"), F.expr("closed_walks div 3").alias("triangles"))
 
 

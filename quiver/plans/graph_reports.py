@@ -382,13 +382,13 @@ def triangle_total_by_path_joins(spark: SparkSession, root: str,
 
 def triangle_total_replicated(spark: SparkSession, root: str,
                               max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
-    """The triangle count with the weighted edge table broadcast (size-checked)."""
+    """The triangle count with the linked pairs replicated to every task that may need them."""
     return triangles.triangle_count(_capped(spark, root, max_id), strategy="broadcast")
 
 
 def triangle_total_by_adjacency(spark: SparkSession, root: str,
                                 max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
-    """The triangle count by probing broadcast followee lists (size-checked)."""
+    """The triangle count by probing replicated lists of neighbours."""
     return triangles.triangle_count(_capped(spark, root, max_id), strategy="adjacency")
 
 

@@ -119,10 +119,8 @@ def triangle_reduce_job(spark: SparkSession, source: str | DataFrame, output: st
 def triangle_replicated_job(spark: SparkSession, source: str | DataFrame, output: str,
                             max_id: int | None = DEFAULT_MAX_ID, mode: str = "DF",
                             rejects_path: str | None = None) -> DataFrame:
-    """The triangle report computed with the edge table replicated to every task.
+    """The triangle report computed with linked pairs replicated to every task that may need them.
 
-    Replication is used when the capped weighted edge table is small enough
-    (see :mod:`quiver.operators.triangles`); otherwise the shuffle plan runs.
     The count always equals :func:`triangle_reduce_job`'s.
     """
     if mode not in REPLICATED_LABELS:

@@ -8,6 +8,7 @@ import pytest
 from quiver.operators import triangles as T
 from quiver.operators.degrees import follower_counts
 from quiver.operators.edges import capped_edges, valid_edges
+from quiver.operators.replicated import closed_walks_by_cell
 from quiver.sources.tables import follows_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -35,11 +36,15 @@ def test_follower_count_reads_two_columns_and_combines_before_the_shuffle(follow
     assert "partial_count" in text
 
 
-@pytest.mark.parametrize("strategy", ["ordered", "shuffle", "broadcast", "adjacency"])
+@pytest.mark.parametrize("strategy", ["ordered", "shuffle"])
 def test_triangle_plans_stay_in_the_jvm(follows, strategy):
     text = plan(T.triangle_count(capped_edges(follows, 10000), strategy=strategy))
     assert not any(node in text for node in PYTHON_NODES)
-    if strategy in ("broadcast", "adjacency"):
-        assert "BroadcastExchange" in text
     if strategy == "shuffle":
         assert "ShuffledHashJoin" in text
+
+
+def test_replicated_triangles_take_one_shuffle(follows):
+    links, _ = T.links_and_loops(capped_edges(follows, 10000))
+    text = plan(closed_walks_by_cell(links))
+    assert text.count("Exchange") == 1 and "Join" not in text

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from helpers import canon_rows, edges_df, spark_rows
-from quiver.operators import approx, triangles as T
+from quiver.operators import approx, replicated, triangles as T
 from quiver.operators.edges import filter_max_id
 
 # name, edges, cap, two-paths, closed walks, triangles
@@ -49,11 +49,19 @@ def test_shared_edge_support(spark):
     assert spark_rows(T.edge_triangle_support(e)) == [(1, 2, 2), (2, 3, 1), (2, 4, 1), (3, 1, 1), (4, 1, 1)]
 
 
-def test_broadcast_falls_back_when_too_large(spark):
-    e = edges_df(spark, [(1, 2), (2, 3), (3, 1)])
-    assert spark_rows(T.triangle_count(e, "broadcast", broadcast_limit_rows=2)) == [(3, 1)]
-    assert spark_rows(T.triangle_count(e, "adjacency", broadcast_limit_rows=2)) == [(3, 1)]
-    assert spark_rows(T.triangle_count(e, "broadcast", broadcast_limit_paths=2)) == [(3, 1)]
+@pytest.mark.parametrize("method", [replicated.join_tables, replicated.probe_lists])
+def test_replicated_count_holds_few_links_at_a_time(spark, monkeypatch, method):
+    """One user is in half of all links, and every cell still stays within its bound."""
+    monkeypatch.setattr(replicated, "STEP_PATHS", 50)
+    rng = np.random.default_rng(7)
+    pairs = [(0, i) for i in range(1, 400)] + [(i, 0) for i in range(1, 400, 2)] + [tuple(map(int, p)) for p in rng.integers(1, 400, (600, 2))]
+    links, _ = T.links_and_loops(edges_df(spark, pairs))
+    groups = replicated.groups_needed(links, cell_links=150)
+    assert replicated.fullest_cell(links, groups) <= 150 < links.count() / 5
+    m = matrix(pairs, 400)
+    np.fill_diagonal(m, 0)
+    walks = replicated.closed_walks_by_cell(links, method, cell_links=150)
+    assert sum(row["walks"] for row in walks.collect()) == np.trace(m @ m @ m)
 
 
 def test_unknown_strategy(spark):
