@@ -33,3 +33,17 @@ def normalize_handle(handle: Column) -> Column:
 def tuple_line(key: Column, value: Column) -> Column:
     """Render ``(key,value)``, the line format of the follower and triangle reports."""
     return F.concat(F.lit("("), key.cast("string"), F.lit(","), value.cast("string"), F.lit(")"))
+
+
+def csv_line(*fields: Column) -> Column:
+    """The fields as one line of RFC 4180: commas between them, quotes around those that need them.
+
+    A field with a comma, a quote or any line break is quoted, and quotes inside
+    it are doubled.  A null is an empty field, an empty text an empty pair of quotes.
+    """
+    def field(value: Column) -> Column:
+        text = value.cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), F.lit("")).when((text == "") | text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(field, fields))

@@ -320,12 +320,12 @@ def _repeat(n: Column) -> Column:
     return F.explode(F.sequence(F.lit(1).cast("bigint"), n))
 
 
-def closed_walks(edges: DataFrame) -> DataFrame:
-    """Every closed walk ``a -> b -> c -> a`` as a row ``a, b, c``, repeats included.
+def weighted_closed_walks(edges: DataFrame) -> DataFrame:
+    """``a, b, c, n``: every different closed walk ``a -> b -> c -> a`` and how often the edge rows give it.
 
     Built from the triangle listing rather than from all two-step paths: each
-    weighted cycle is expanded into its three rotations, repeated by its
-    multiplicity, and the loop walks are added.
+    weighted cycle is expanded into its three rotations, and the loop walks are
+    added.
     """
     links, loops = links_and_loops(edges)
     tri = undirected_triangles(links)
@@ -344,8 +344,17 @@ def closed_walks(edges: DataFrame) -> DataFrame:
     single = loops.select(
         F.col("x").alias("a"), F.col("x").alias("b"), F.col("x").alias("c"),
         (F.col("loops") * F.col("loops") * F.col("loops")).alias("n"))
-    weighted = cyc.unionByName(looped).unionByName(single).where(F.col("n") > 0)
-    return weighted.select("a", "b", "c", _repeat(F.col("n")).alias("_k")).drop("_k")
+    return cyc.unionByName(looped).unionByName(single).where(F.col("n") > 0)
+
+
+def repeated_walks(walks: DataFrame) -> DataFrame:
+    """The rows of ``walks`` without ``n``, each ``n`` times."""
+    return walks.withColumn("_k", _repeat(F.col("n"))).drop("_k", "n")
+
+
+def closed_walks(edges: DataFrame) -> DataFrame:
+    """Every closed walk ``a -> b -> c -> a`` as a row ``a, b, c``, repeats included."""
+    return repeated_walks(weighted_closed_walks(edges))
 
 
 def transitive_triangle_count(edges: DataFrame) -> DataFrame:

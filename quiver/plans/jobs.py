@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from quiver.functions.text import tuple_line
 from quiver.operators.degrees import seeded_follower_counts
 from quiver.operators.edges import DEFAULT_MAX_ID, filter_max_id
-from quiver.operators.triangles import triangle_count
-from quiver.sinks.text import write_csv, write_lines, write_report
+from quiver.operators.numbering import number_values
+from quiver.operators.triangles import repeated_walks, triangle_count, weighted_closed_walks
+from quiver.session import staged
+from quiver.sinks.text import read_csv, read_written_lines, write_csv, write_lines, write_report
 from quiver.sources.text import edge_line_quarantine, followee_tokens, parse_edge_lines, read_lines
 
 #: Follower-count modes.  The group, reduce and aggregate variants of the
@@ -30,6 +32,9 @@ FOLLOWER_MODES = ("RDDG", "RDDR", "RDDA")
 REDUCE_LABELS = {"RDD": "RDD Reduce Join", "DF": "DF Reduce Join"}
 REPLICATED_LABELS = {"RDD": "RDD Replicated Join", "DF": "DF Replicated Join"}
 
+#: Columns of the closed-walk file: where a walk starts, its first stop and its second.
+WALK_COLUMNS = ("source", "destination", "twoPathNode")
+
 
 def _lines(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return read_lines(spark, source) if isinstance(source, str) else source.select("value", "source_file")
@@ -54,7 +59,7 @@ def follower_count_text_job(spark: SparkSession, source: str | DataFrame, output
     write_lines(result, output)
     if rejects_path:
         bad.write.parquet(rejects_path)
-    return spark.read.text(output)
+    return read_written_lines(spark, output)
 
 
 def follower_count_seeded_job(spark: SparkSession, source: str | DataFrame, output: str,
@@ -71,7 +76,7 @@ def follower_count_seeded_job(spark: SparkSession, source: str | DataFrame, outp
     write_lines(seeded.select(tuple_line(F.col("followee"), F.col("seeded_count")).alias("value")), output)
     if rejects_path:
         bad.write.parquet(rejects_path)
-    return spark.read.text(output)
+    return read_written_lines(spark, output)
 
 
 def follower_count_csv_job(spark: SparkSession, source: str | DataFrame, output: str,
@@ -81,8 +86,33 @@ def follower_count_csv_job(spark: SparkSession, source: str | DataFrame, output:
     counts = _followee_counts(followees)
     if show:
         counts.show(preview_rows, truncate=False)
-    write_csv(counts, output, single_file=True, header=False)
-    return spark.read.schema("followee string, followers long").option("escape", '"').csv(output)
+    write_csv(counts, output)
+    return read_csv(spark, output, "followee string, followers long")
+
+
+def closed_walk_csv_job(spark: SparkSession, source: str | DataFrame, output: str,
+                        max_id: int | None = DEFAULT_MAX_ID, rejects_path: str | None = None) -> DataFrame:
+    """Write every closed three-step walk among the edge lines as one header-less CSV file.
+
+    The columns are ``source, destination, twoPathNode``, one row for each
+    triple of edge lines ``source -> destination -> twoPathNode -> source``.
+    Users are told apart by the text of their ids, so ``012`` and ``12`` are two
+    users.  The walks are found among numbers that stand for the texts, which
+    keeps the shuffled rows short; the texts come back at the end.
+    """
+    lines = _lines(spark, source)
+    edges = staged(filter_max_id(parse_edge_lines(lines, id_type="string"), max_id).select("src", "dst"), "edge-texts")
+    numbers = staged(number_values(edges.select(F.explode(F.array("src", "dst"))), "id"), "id-numbers")
+    named = lambda column: numbers.toDF(column, f"{column}_number")
+    numbered = edges.join(named("src"), "src").join(named("dst"), "dst").select(
+        F.col("src_number").alias("src"), F.col("dst_number").alias("dst"))
+    walks = weighted_closed_walks(numbered)
+    for column, number in zip(WALK_COLUMNS, ("a", "b", "c")):
+        walks = walks.join(named(column).withColumnRenamed(f"{column}_number", number), number)
+    write_csv(repeated_walks(walks.select(*WALK_COLUMNS, "n")), output)
+    if rejects_path:
+        edge_line_quarantine(lines).write.parquet(rejects_path)
+    return read_csv(spark, output, ", ".join(f"{column} string" for column in WALK_COLUMNS))
 
 
 def _triangle_report(spark: SparkSession, source: str | DataFrame, output: str, max_id: int | None,
@@ -99,7 +129,7 @@ def _triangle_report(spark: SparkSession, source: str | DataFrame, output: str,
         edges.unpersist()
     if rejects_path:
         edge_line_quarantine(lines).write.parquet(rejects_path)
-    return spark.read.text(output)
+    return read_written_lines(spark, output)
 
 
 def triangle_reduce_job(spark: SparkSession, source: str | DataFrame, output: str,
@@ -133,7 +163,7 @@ def max_filter_job(spark: SparkSession, source: str | DataFrame, output: str,
     """Copy the edge lines with both ids below ``max_id``, unchanged, to ``output``."""
     edges = parse_edge_lines(_lines(spark, source), keep_line=True)
     write_lines(filter_max_id(edges, max_id), output, "value", single_file=single_file)
-    return spark.read.text(output)
+    return read_written_lines(spark, output)
 
 
 def edge_lines_ingest(spark: SparkSession, source: str | DataFrame, table_path: str,

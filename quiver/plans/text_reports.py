@@ -113,6 +113,20 @@ def follower_count_csv(spark: SparkSession, root: str) -> DataFrame:
 FOLLOWER_COUNT_CSV_SQL = f"SELECT followee, count(*) AS followers FROM ({_GOOD_FOLLOWEES}) GROUP BY followee"
 
 
+def closed_walk_csv(spark: SparkSession, root: str, max_id: int | None = DEFAULT_MAX_ID) -> DataFrame:
+    """Every closed three-step walk below the id cap, ids as text, as written to the single CSV file."""
+    out = scratch_path(spark, "closed-walks-csv")
+    return jobs.closed_walk_csv_job(spark, lines_table(spark, root, "follow_lines"), out, max_id, f"{out}-rejects")
+
+
+CLOSED_WALK_CSV_SQL = f"""
+WITH e AS (SELECT trim(string_split(value, ',')[1], ' ') AS a, trim(string_split(value, ',')[2], ' ') AS b
+           FROM ({_EDGE_LINES}) WHERE src < 10000 AND dst < 10000)
+SELECT x.a AS source, y.a AS destination, z.a AS "twoPathNode"
+FROM e x JOIN e y ON x.b = y.a JOIN e z ON y.b = z.a AND z.b = x.a
+"""
+
+
 def _walks_sql(label: str) -> str:
     return f"""
 WITH e AS (SELECT src, dst FROM ({_EDGE_LINES}) WHERE src < 10000 AND dst < 10000),

@@ -4,6 +4,6 @@ All writers keep Spark's default save mode, ``errorifexists``: a job fails
 rather than overwrite an existing output folder.  Pass ``mode`` to change it.
 """
 
-from quiver.sinks.text import write_tuples, write_csv, write_report, write_lines
+from quiver.sinks.text import read_csv, read_written_lines, write_csv, write_lines, write_report, write_tuples
 
-__all__ = ["write_tuples", "write_csv", "write_report", "write_lines"]
+__all__ = ["read_csv", "read_written_lines", "write_csv", "write_lines", "write_report", "write_tuples"]

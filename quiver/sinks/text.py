@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.functions.text import tuple_line
+from quiver.functions.text import csv_line, tuple_line
 
 
 def write_tuples(df: DataFrame, path: str, key: str, value: str, mode: str = "errorifexists") -> None:
@@ -22,21 +22,26 @@ def write_lines(df: DataFrame, path: str, column: str = "value", single_file: bo
     out.write.mode(mode).text(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True, header: bool = False,
-              mode: str = "errorifexists") -> None:
-    """Write CSV rows, quoted by RFC 4180 rules where needed; to one file by default.
+def write_csv(df: DataFrame, path: str, single_file: bool = True, mode: str = "errorifexists") -> None:
+    """Write header-less CSV lines, quoted by RFC 4180 rules where needed; to one file by default.
 
-    A field holding the delimiter, a quote or a line break is wrapped in double
-    quotes, and quotes inside it are doubled (Spark's default would escape them
-    with a backslash instead).  White space around a field is kept.
+    White space around a field is kept.  Only a line feed ends a row, so a
+    carriage return inside a field stays there (see :func:`read_csv`).
 
     Gathering into one file is a single task by nature: use it for reports,
     not for full-size tables.
     """
-    if single_file:
-        df = df.repartition(1)
-    df.write.mode(mode).options(
-        header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    write_lines(df.select(csv_line(*map(F.col, df.columns)).alias("value")), path, single_file=single_file, mode=mode)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written by :func:`write_csv`, for fields without line feeds."""
+    return spark.read.schema(schema).options(escape='"', lineSep="\n", emptyValue="").csv(path)
+
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines written by the functions here, as ``value``; a carriage return is part of its line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

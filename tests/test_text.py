@@ -1,5 +1,7 @@
 """Parsing raw edge text, reading folders, writers and the end-to-end jobs."""
 
+import csv
+import glob
 import os
 
 import pytest
@@ -199,3 +201,38 @@ def test_triangle_report_sets_invalid_lines_aside(spark, workdir):
     report = jobs.triangle_reduce_job(spark, lines, os.path.join(workdir, "out"), rejects_path=rejects)
     assert [row.value for row in report.collect()] == ["(DF Reduce Join,1)"]
     assert [row.value for row in spark.read.parquet(rejects).collect()] == ["x,1"]
+
+
+def test_a_carriage_return_stays_in_its_field_and_line(spark, workdir):
+    batches = spark.createDataFrame([("1,34\r 1,34\r 2,5", "a")], "value string, source_file string")
+    counts = jobs.follower_count_csv_job(spark, batches, os.path.join(workdir, "csv"), show=False)
+    assert spark_rows(counts) == [("34\r", 2), ("5", 1)]
+    (part,) = glob.glob(os.path.join(workdir, "csv", "part-*"))
+    with open(part, newline="") as file:
+        assert sorted(csv.reader(file)) == [["34\r", "2"], ["5", "1"]]
+    for job, values in ((jobs.follower_count_text_job, ["(34\r,2)", "(5,1)"]), (jobs.follower_count_seeded_job, ["(34\r,12)", "(5,11)"])):
+        assert sorted(row.value for row in job(spark, batches, os.path.join(workdir, job.__name__)).collect()) == values
+    lines = spark.createDataFrame([("1,2,a\rb", "a"), ("x\r", "a")], "value string, source_file string")
+    assert [row.value for row in jobs.max_filter_job(spark, lines, os.path.join(workdir, "capped")).collect()] == ["1,2,a\rb"]
+
+
+def test_closed_walks_tell_ids_apart_by_their_text(spark, workdir):
+    rows = [("12, 3", "a"), ("3,4,x", "a"), (" 4,12", "a"), ("4,12", "a"), ("4,012", "a"), ("012,012", "a"), ("3,90", "a"), ("y,1", "a")]
+    lines = spark.createDataFrame(rows, "value string, source_file string")
+    out, rejects = os.path.join(workdir, "walks"), os.path.join(workdir, "rejects")
+    walks = jobs.closed_walk_csv_job(spark, lines, out, max_id=50, rejects_path=rejects)
+    assert walks.columns == ["source", "destination", "twoPathNode"]
+    cycle = [("12", "3", "4"), ("3", "4", "12"), ("4", "12", "3")]
+    assert spark_rows(walks) == sorted(cycle * 2 + [("012", "012", "012")], key=repr)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1 and spark.read.parquet(rejects).count() == 1
+    with pytest.raises(Exception, match="exist"):
+        jobs.closed_walk_csv_job(spark, lines, out)
+
+
+def test_numbers_have_no_gaps(spark):
+    from quiver.operators.numbering import number_values
+
+    values = spark.range(0, 5000, 1, 7).selectExpr("CASE WHEN id % 9 > 0 THEN id % 1000 END AS id")
+    numbers = number_values(values, "id").collect()
+    assert sorted(row["number"] for row in numbers) == list(range(1000))
+    assert sorted(row["id"] for row in numbers) == list(range(1000))
