@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.text import normalize_action
@@ -86,6 +86,26 @@ def follow_state(events: DataFrame, as_of: _dt.datetime | str | None = None) ->
         "src", "dst", F.col("event_time").alias("followed_at"))
 
 
+def follow_periods(events: DataFrame) -> DataFrame:
+    """``src, dst, period, valid_from, valid_to``: from when to when each user followed each other one.
+
+    A pair's events count in the order of ``event_time``, ties by ``event_id``.
+    Of several follows in a row the first opens the period, of several unfollows
+    the first closes it, and unfollows before any follow change nothing.  An
+    open period has no ``valid_to``.  Periods are numbered from 1 within a pair.
+    """
+    in_turn = Window.partitionBy("src", "dst").orderBy("event_time", "event_id")
+    changes = (
+        valid_events(events).select("src", "dst", "event_time", "event_id", "action")
+        .withColumn("before", F.lag("action").over(in_turn))
+        .where(F.col("before").isNull() | (F.col("before") != F.col("action")))
+    )
+    # What is left takes turns, so the event after a follow is the unfollow that ends it.
+    ended = changes.withColumn("valid_to", F.lead("event_time").over(in_turn)).where(F.col("action") == FOLLOW)
+    return ended.select("src", "dst", F.row_number().over(in_turn).alias("period"),
+                        F.col("event_time").alias("valid_from"), "valid_to")
+
+
 def upsert_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
     """The follow snapshot with the event log merged in.
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.operators import events as ev
-from quiver.sources.tables import events_table, follows_table
+from quiver.sources.tables import accounts_table, events_table, follows_table, read_table
 
 #: Default moment of the point-in-time follow state.
 DEFAULT_AS_OF = _dt.datetime(2026, 11, 15, tzinfo=_dt.timezone.utc)
@@ -68,6 +68,44 @@ FOLLOWS_AS_OF_SQL = REPLAYED_FOLLOWS_SQL.replace(
     "WHERE src IS NOT NULL", "WHERE event_time <= TIMESTAMPTZ '2026-11-15 00:00:00+00' AND src IS NOT NULL")
 
 
+def follow_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who followed whom from when to when, as written to the history table."""
+    from quiver.session import staged
+
+    return staged(ev.follow_periods(events_table(spark, root)), "follow-history")
+
+
+FOLLOW_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT * FROM (SELECT *, lag(action) OVER (PARTITION BY src, dst ORDER BY event_time, event_id) AS before FROM ({_VALID}))
+  WHERE before IS DISTINCT FROM action),
+turns AS (SELECT *, lead(event_time) OVER (PARTITION BY src, dst ORDER BY event_time, event_id) AS valid_to FROM changes)
+SELECT src, dst, CAST(row_number() OVER (PARTITION BY src, dst ORDER BY event_time, event_id) AS INTEGER) AS period,
+       event_time AS valid_from, valid_to FROM turns WHERE action = 'follow'
+"""
+
+
+def account_purge_receipt(spark: SparkSession, root: str) -> DataFrame:
+    """What the removal of users without an account took out of the follow snapshot and the event log."""
+    from quiver.plans.jobs import purge_deleted_accounts
+    from quiver.session import scratch_path
+
+    tables = {"follows": read_table(spark, root, "follows"), "follow_events": read_table(spark, root, "follow_events")}
+    return purge_deleted_accounts(spark, scratch_path(spark, "purged"), accounts_table(spark, root), tables)
+
+
+ACCOUNT_PURGE_RECEIPT_SQL = """
+WITH t AS (SELECT 'follows' AS table_name, src, dst FROM follows
+           UNION ALL SELECT 'follow_events', src, dst FROM follow_events),
+gone AS (SELECT table_name, u FROM (SELECT table_name, src AS u FROM t UNION SELECT table_name, dst FROM t)
+         WHERE u IS NOT NULL AND u NOT IN (SELECT user_id FROM accounts)),
+rows AS (SELECT table_name, coalesce(src IN (SELECT u FROM gone), FALSE) OR coalesce(dst IN (SELECT u FROM gone), FALSE) AS gone FROM t)
+SELECT table_name, count(*) FILTER (NOT gone) AS rows_kept, count(*) FILTER (gone) AS rows_removed,
+       (SELECT count(*) FROM gone g WHERE g.table_name = rows.table_name) AS users_removed
+FROM rows GROUP BY table_name
+"""
+
+
 def merged_follows(spark: SparkSession, root: str) -> DataFrame:
     """The follow snapshot with the event log merged in, published as a new snapshot version.
 

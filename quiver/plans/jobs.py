@@ -265,3 +265,38 @@ def merge_events_into_snapshot(spark: SparkSession, table: str, events: DataFram
     merged = upsert_follows(read_snapshot(spark, table), events)
     publish_snapshot(spark, merged, table)
     return read_snapshot(spark, table)
+
+
+PURGED_TABLES = ("follows", "follow_events")
+
+
+def purge_deleted_accounts(spark: SparkSession, path: str, accounts: DataFrame,
+                           tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Remove every row that names a user without an account from the follow snapshot and the event log.
+
+    ``path`` holds both tables in versions; ``tables`` gives them for the first
+    run.  The cleaned tables become the next version together, so a run that
+    stops half-way leaves both as they were, and one with nothing to remove
+    writes nothing.  Rows with a null end stay unless the other end is such a
+    user.  Returns ``table_name, rows_kept, rows_removed, users_removed`` for
+    each table.
+    """
+    from quiver.streaming.tables import read_together, write_together
+
+    version, tables = (-1, tables) if tables else read_together(spark, path, PURGED_TABLES)
+    seen = [table.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct().withColumn("name", F.lit(name))
+            for name, table in tables.items()]
+    users = seen[0].unionByName(seen[1]).where("user_id is not null").join(accounts.select("user_id"), "user_id", "left_anti")
+    users = staged(users, "deleted-users")
+    deleted = users.select("user_id").distinct()
+    cleaned = {name: table.join(deleted.toDF("src"), "src", "left_anti").join(deleted.toDF("dst"), "dst", "left_anti").select(
+        *table.columns) for name, table in tables.items()}
+    before = {name: table.count() for name, table in tables.items()}
+    if version < 0 or not users.isEmpty():
+        write_together(cleaned, path, version + 1)
+        _, cleaned = read_together(spark, path, PURGED_TABLES)
+    receipt = []
+    for name, table in cleaned.items():
+        kept = table.count()
+        receipt.append((name, kept, before[name] - kept, users.where(F.col("name") == name).count()))
+    return spark.createDataFrame(receipt, "table_name string, rows_kept long, rows_removed long, users_removed long")

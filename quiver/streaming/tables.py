@@ -96,6 +96,29 @@ def read_batches(spark: SparkSession, path: str, schema: str, after: int | None
     return rows.withColumn("batch", ids)
 
 
+def write_together(tables: dict[str, DataFrame], path: str, version: int) -> None:
+    """Write several tables as one version of the group of tables at ``path``.
+
+    Every table goes to its own folder of the same attempt, and the marker that
+    makes the attempt count is written when all are complete.  So readers see
+    all tables before the change or all after it, also if a run is stopped.
+    """
+    attempt = f"{batch_folder(path, version)}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        table.write.parquet(f"{attempt}/{name}")
+    jvm, marker, fs = _fs(table.sparkSession, f"{attempt}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def read_together(spark: SparkSession, path: str, names: Sequence[str]) -> tuple[int, dict[str, DataFrame]]:
+    """The latest version of a group of tables, and its number."""
+    versions = committed_attempts(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {path}")
+    version = max(versions)
+    return version, {name: spark.read.parquet(f"{versions[version]}/{name}") for name in names}
+
+
 def append_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for a batch-partitioned append table."""
     def write(df: DataFrame, batch_id: int) -> None:
