@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.spans import SPANS, match_spans, overlaps, span_text
+from quiver.llm.spans import SPANS, apart_from, match_spans, span_text
 from quiver.session import staged
 
 KINDS = ("assign", "access", "hex", "random")
@@ -55,8 +55,7 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column,
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
         name(owner).alias("owner"), name(repository).alias("repository"),
         *[column.cast(SPANS).alias(kind) for kind, column in spans.items()]), "secret-candidates")
-    unclaimed = F.filter("random", lambda s: ~(overlaps(s, F.col("assign")) | overlaps(s, F.col("access"))
-                                               | overlaps(s, F.col("hex"))))
+    unclaimed = apart_from(F.col("random"), F.concat("assign", "access", "hex"))
     by_kind = {**{kind: F.col(kind) for kind in KINDS}, "random": unclaimed}
 
     def hashed(rank: int, kind: str, spans: Column) -> Column:

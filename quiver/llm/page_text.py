@@ -21,7 +21,7 @@ import pickle
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +53,15 @@ MAIN = frozenset(("article", "main"))
 NOT_ARTICLE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object option script select style svg template "
     "textarea title".split())
+#: Class names and roles of parts that are never the article.  The whole name counts: a "share-price" is no "share".
 NOT_ARTICLE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer|footer|masthead|menu|"
+    r"modal|nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|"
+    r"sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-]+(?:area|articles?|bar|block|box|buttons?|container|form|icons?|items?|links?|list|posts?|section|slot|unit|wrap(?:per)?))*", re.I)
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$|["'][^>]*(?:>|$))""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 CLASS = re.compile(r"""(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VARIES = None
 
@@ -168,9 +170,18 @@ def tree_match(a: Node, b: Node) -> int:
 
 
 def _aligned(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[int | None, int | None]]]:
-    """The best match of two rows of siblings, and the places it pairs; an unpaired place has None opposite."""
-    if [x.sign for x in a] == [x.sign for x in b]:
-        return len(a), [(i, i) for i in range(len(a))]
+    """The best match of two rows of siblings, and the places it pairs; an unpaired place has None opposite.
+
+    Siblings of the same kind at both beginnings and both ends belong together; only what is between them is compared.
+    """
+    same = lambda pairs: sum(1 for _ in takewhile(lambda pair: pair[0].sign == pair[1].sign, pairs))
+    head = same(zip(a, b))
+    tail = same(zip(reversed(a[head:]), reversed(b[head:])))
+    if head or tail:
+        score, between = _aligned(a[head:len(a) - tail], b[head:len(b) - tail])
+        moved = [(None if i is None else i + head, None if j is None else j + head) for i, j in between]
+        ends = [(len(a) - tail + i, len(b) - tail + i) for i in range(tail)]
+        return head + score + tail, [*[(i, i) for i in range(head)], *moved, *ends]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     match = [[tree_match(x, y) for y in b] for x in a]
     for i in range(len(a) - 1, -1, -1):
@@ -229,7 +240,7 @@ def whole_wrapper(parts: Iterable[Node]) -> Node:
 
 
 def _is_article(tag: str, names: str) -> bool:
-    return tag in MAIN or tag not in NOT_ARTICLE and not NOT_ARTICLE_NAME.search(names)
+    return tag in MAIN or tag not in NOT_ARTICLE and not any(map(NOT_ARTICLE_NAME.fullmatch, names.split()))
 
 
 def main_text(page: str, wrapper: Node) -> str:

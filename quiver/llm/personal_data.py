@@ -14,12 +14,11 @@ All steps are built-in SQL functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.spans import KINDED, SPANS, match_spans, no_spans, of_kind, overlaps, span_text
+from quiver.llm.spans import (
+    KINDED, SPANS, apart_from, match_spans, no_spans, of_kind, once, running, span_text, stretch, text_pieces)
 from quiver.llm.staging import broadcast_if_small, table, text_rows
 from quiver.session import staged
 
@@ -33,6 +32,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with a digit or an at sign: what an identifier looks like.
 IDENTIFIER = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"
+#: Punctuation around a word, which belongs neither to an identifier nor to the words beside it.
+AROUND = r"^[^\p{L}\p{N}@+_]+|[^\p{L}\p{N}@_]+$"
 
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 VALID_IP = rf"^{_PART}(?:\.{_PART}){{3}}$"
@@ -43,6 +44,8 @@ ROUNDS = 3
 #: Different identifiers a pattern must surround before it counts in full; fewer weigh it down.
 SUPPORT = 5
 MIN_SCORE = 0.8
+#: Digits that a found number needs to pass for an address, card or phone number.
+MIN_DIGITS = 6
 
 
 def digits(value: Column) -> Column:
@@ -69,6 +72,23 @@ def known_spans(text: Column) -> dict[str, Column]:
     }
 
 
+def _identifiers(text: Column) -> Column:
+    """Spans of what looks like an identifier, without the punctuation around it."""
+    def bare(s: Column) -> Column:
+        lead = F.length(F.regexp_extract(s["value"], r"^[^\p{L}\p{N}@+_]*", 0))
+        value = F.regexp_replace(s["value"], AROUND, "")
+        start = s["start"] + lead
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.transform(match_spans(text, IDENTIFIER, "[0-9@]"), bare)
+
+
+def resembles(value: Column, kind: Column) -> Column:
+    """Whether ``value`` looks like others of its kind: an address has letters, a number has none and enough digits."""
+    letters = value.rlike(r"\p{L}")
+    return F.when(kind == "email", letters).otherwise(~letters & (F.length(digits(value)) >= MIN_DIGITS))
+
+
 def _mentions(found: DataFrame) -> DataFrame:
     """One row per identifier-like span: ``row, start, end, value, kind`` (null if unknown) and its two ``patterns``."""
     def labelled(spans: Column, kind: str | None) -> Column:
@@ -76,16 +96,18 @@ def _mentions(found: DataFrame) -> DataFrame:
             s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
             F.lit(kind).cast("string").alias("kind")))
 
-    seeds = [labelled(F.col(kind), kind) for kind in KINDS]
-    others = labelled(F.filter("identifiers", lambda s: ~reduce(
-        lambda a, b: a | b, [overlaps(s, F.col(kind)) for kind in KINDS])), None)
-    before = F.rtrim(F.substring(F.col("text"), F.greatest(F.col("start") - CONTEXT, F.lit(0)) + 1,
-                                 F.least(F.col("start"), F.lit(CONTEXT))))
-    after = F.ltrim(F.substring(F.col("text"), F.col("end") + 1, F.lit(CONTEXT)))
-    return found.select("row", "text", F.inline(F.concat(*seeds, others))).select(
-        "row", "start", "end", "value", "kind", F.array(
-            F.concat(F.lit("before:"), F.lower(F.regexp_extract(before, r"(\S+)$", 1))),
-            F.concat(F.lit("after:"), F.lower(F.regexp_extract(after, r"^(\S+)", 1)))).alias("patterns"))
+    others = apart_from(F.col("identifiers"), F.concat(*[F.col(kind) for kind in KINDS]))
+    spans = F.concat(*[labelled(F.col(kind), kind) for kind in KINDS], labelled(others, None))
+    # Only the word itself counts, so that "member:" and "member" are one pattern.
+    word = lambda text, end: F.lower(F.regexp_replace(F.regexp_extract(F.trim(text), end, 0), AROUND, ""))
+
+    def with_patterns(pieces: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind"), F.array(
+                F.concat(F.lit("before:"), word(stretch(pieces, F.greatest(s["start"] - CONTEXT, F.lit(0)), s["start"]), r"\S+$")),
+                F.concat(F.lit("after:"), word(stretch(pieces, s["end"], s["end"] + CONTEXT), r"^\S+"))).alias("patterns")))
+
+    return found.select("row", F.inline(once(text_pieces(F.col("text")), with_patterns)))
 
 
 def discovered(found: DataFrame) -> DataFrame:
@@ -114,10 +136,11 @@ def discovered(found: DataFrame) -> DataFrame:
                      .groupBy("pattern").agg(F.max(F.struct(F.col("reliable").alias("score"), "kind")).alias("best")),
                      "telling-words")
     others = mentions.where("kind is null")
-    here = others.select("row", "start", "end", F.explode("patterns").alias("pattern")).join(
+    here = others.select("row", "start", "end", "value", F.explode("patterns").alias("pattern")).join(
         broadcast_if_small(telling), "pattern")
     everywhere = others.join(best, "value")
-    return here.select("row", "start", "end", "best").union(everywhere.select("row", "start", "end", "best")).groupBy(
+    columns = ["row", "start", "end", "value", "best"]
+    return here.select(*columns).union(everywhere.select(*columns)).where(resembles(F.col("value"), F.col("best.kind"))).groupBy(
         "row", "start", "end").agg(F.max("best").alias("best")).select(
         "row", F.col("best.kind").alias("kind"), "start", "end", F.col("best.score").alias("score"))
 
@@ -132,7 +155,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = text_rows(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     looked = F.col("text").rlike("[0-9@]")
-    spans = {**known_spans(F.col("text")), "identifiers": match_spans(F.col("text"), IDENTIFIER, "[0-9@]")}
+    spans = {**known_spans(F.col("text")), "identifiers": _identifiers(F.col("text"))}
     found = staged(rows.select(
         "row", "doc_id", F.when(looked, F.col("text")).alias("text"),
         *[F.when(looked, column).otherwise(no_spans()).cast(SPANS).alias(name) for name, column in spans.items()],
@@ -157,14 +180,16 @@ def redacted(text: Column, spans: Column) -> Column:
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(
-            done["parts"], F.array(F.concat(kept, F.lit("["), span["kind"], F.lit("]")))).alias("parts"))
+    def replaced(parts: Column) -> Column:
+        done = lambda i: F.coalesce(F.get(parts["reached"], i - 1), F.lit(0))
+        marked = F.transform(parts["spans"], lambda s, i: F.concat(
+            stretch(parts["pieces"], done(i), s["start"]), F.lit("["), s["kind"], F.lit("]")))
+        return F.concat(F.array_join(marked, ""), stretch(parts["pieces"], done(F.size(parts["spans"])), F.length(text)))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, first, add, rest)).otherwise(text)
+    marked = once(by_start, lambda spans: once(F.struct(
+        spans.alias("spans"), running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reached"),
+        text_pieces(text).alias("pieces")), replaced))
+    return F.when(F.size(spans) > 0, marked).otherwise(text)
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,10 @@ All steps are built-in SQL functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.llm.spans import once
 from quiver.llm.staging import ascii_lower, table, text_rows
 from quiver.session import staged
 
@@ -30,11 +29,6 @@ _OUTER_SPACE = " \t\n\x0b\f\r"
 _HASH = ["high", "low"]
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _long_lines(text: Column, min_chars: int) -> Column:
     """``high, low, at, first`` of each long line: its hash in two halves, its position, whether the text has it here first."""
     keys = F.transform(F.split(ascii_lower(text), "\n"), lambda line, at: F.struct(
@@ -48,7 +42,7 @@ def _long_lines(text: Column, min_chars: int) -> Column:
             line["high"].alias("high"), line["low"].alias("low"), line["at"].alias("at"),
             ((i == 0) | changed(line, i, "high") | changed(line, i, "low")).alias("first")))
 
-    return _once(F.array_sort(hashed), marked)
+    return once(F.array_sort(hashed), marked)
 
 
 def _in_shared(lines: DataFrame, shared: DataFrame) -> DataFrame:
@@ -77,7 +71,7 @@ def _without(text: Column, dropped: Column) -> Column:
             lines, F.get(ends, i - 1) + 2, F.get(ends, i) - F.get(ends, i - 1) - 1))), "\n")
 
     lines = F.split(text, "\n")
-    return _once(F.struct(lines.alias("lines"), F.concat(
+    return once(F.struct(lines.alias("lines"), F.concat(
         F.array(F.lit(-1)), dropped, F.array(F.size(lines))).alias("ends")), between)
 
 

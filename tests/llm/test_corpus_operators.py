@@ -6,6 +6,7 @@ All texts, addresses, card numbers and credentials here are made up for the test
 import datetime as dt
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -75,10 +76,11 @@ def test_one_telling_word_beside_an_identifier_is_enough(spark):
     ends = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "po", "ra") for b in ("den", "fil", "gor", "hup", "jat")]
     texts = [f"please reach member a{i}@mail.example {end}" for i, end in enumerate(ends)] + [
         f"{end} we told member jo{i}_x {end}ly" for i, end in enumerate(ends[:5])] + [
-        f"{end} member {end}s 17 rooms" for end in ends[:5]] + ["so member 17 left"]
+        f"{end} member {end}s 17 rooms" for end in ends[:5]] + [
+        "so member 17 left", "a member 2024 report", "see member: jo8_x", "and member jo7_x, too"]
     found = by_id(personal_data.find_personal_data(documents(spark, texts)))
     spans = [[tuple(s) for s in found[i]["found"]] for i in range(len(texts))]
-    assert spans == [[]] * 30 + [[("email", 21, 26)]] * 5 + [[]] * 5 + [[("email", 10, 12)]]
+    assert spans == [[]] * 30 + [[("email", 21, 26)]] * 5 + [[]] * 7 + [[("email", 12, 17)], [("email", 11, 16)]]
 
 
 def test_redaction_keeps_the_rest(spark):
@@ -88,6 +90,25 @@ def test_redaction_keeps_the_rest(spark):
     assert texts[0]["text"] == "to [email], [ip]!" and texts[1]["text"] == "none"
 
 
+def test_time_follows_the_number_of_matches(spark):
+    """Texts of numbers, addresses and secrets; ten times the text may not take much more than ten times as long."""
+    def seconds(n):
+        text = "".join(f"{i} a{i}@b.example token=q{i:08} {'x1' * 10}{i} " if i % 4 == 0 else f"{i} " for i in range(n))
+        docs = documents(spark, [text])
+        start = time.perf_counter()
+        found = personal_data.find_personal_data(docs).select(F.concat("known", "found").alias("found_spans")).collect()[0][0]
+        assert len(found) >= n // 4
+        spans = spark.createDataFrame([(0, found)], "doc_id long, found_spans array<struct<kind:string,start:int,end:int>>")
+        changed = docs.select("doc_id", "text").join(spans, "doc_id").select(personal_data.redacted(F.col("text"), F.col("found_spans")))
+        assert changed.first()[0].count("[email]") >= n // 4
+        secrets = credentials.find_secrets(docs, F.col("doc_id"), F.col("doc_id")).first()["secrets"]
+        assert len(secrets) >= n // 4
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(60_000) < 20 * seconds(6_000)
+
+
 # -- secrets ------------------------------------------------------------------
 
 def test_secrets_and_their_owners(spark):
@@ -243,6 +264,38 @@ def test_text_on_a_few_pages_of_a_host_is_no_template(spark):
     assert texts_of(spark, bare) == [f"Text {i}" + "\nQuoted" * (i < 4) for i in range(20)]
 
 
+def test_article_text_is_kept_whatever_its_ids_and_classes(spark):
+    kept = ['<h2 id="related-work">A</h2><p>x</p>', '<p id="social-impact">B</p>', '<section id="comments-on-method"><p>C</p></section>',
+            '<p class="share-price wide">D</p>', '<section id="share"><p>E</p></section>', "<header><h1>F</h1></header>"]
+    left_out = ['<div class="share-buttons">g</div>', '<ol class="comments"><li>h</ol>', "<div class='x ad'>i</div>",
+                '<div role="navigation">j</div>', "<form>k</form>", '<div class="related-posts">l</div>']
+    (text,) = texts_of(spark, ["<article>" + "".join(kept + left_out) + "</article>"])
+    assert text == "A\nx\nB\nC\nD\nE\nF"
+    assert texts_of(spark, ['<h2 id="share">A</h2><p id="notice-periods">B</p>']) == ["A\nB"]
+
+
+def test_wrappers_find_the_article_without_any_names(spark, monkeypatch):
+    """No tag or class name tells the article from the site's own text; only what pages have in common does."""
+    rng = np.random.default_rng(9)
+    words = lambda n: " ".join(f"w{i}" for i in rng.integers(10_000, size=n))
+    articles = [[words(6), *[words(30) for _ in range(rng.integers(1, 5))]] for _ in range(25)]
+    page = lambda parts: ("<div>Our site</div><div><div>Home</div><div>About us</div></div><div>"
+                          + f"<h1>{parts[0]}</h1>" + "".join(f"<p>{part}</p>" for part in parts[1:]) + "</div><div>All rights reserved</div>")
+    pages = list(map(page, articles))
+    assert texts_of(spark, pages) == ["\n".join(parts) for parts in articles]
+    monkeypatch.setattr(page_text, "MIN_PAGES", 1000)  # no text counts as template
+    assert all("All rights reserved" in text for text in texts_of(spark, pages))
+
+
+def test_many_siblings_are_aligned_from_both_ends():
+    row = lambda k: "".join(f"<h{i % 2 + 2}>t{i}</h{i % 2 + 2}>" for i in range(k))
+    a, b = (page_text.page_tree(f"{row(3000)}<p>{x}</p>{row(3000)}")[0] for x in "ab")
+    b.kids.insert(3000, page_text.Node("ul"))
+    start = time.perf_counter()
+    score, pairs = page_text._aligned(a.kids, b.kids)
+    assert score == 6001 and len(pairs) == 6002 and time.perf_counter() - start < 2
+
+
 def test_wrappers_follow_the_layout_and_not_the_number_of_pages():
     rng = np.random.default_rng(2)
     parts = ("<p>{}</p>", "<h2 id='about-{}'>{}</h2>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>")
