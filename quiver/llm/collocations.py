@@ -33,6 +33,8 @@ NO_LANGUAGE = "und"
 
 #: Bits of the bitmap of frequent fingerprints (16 MB).  A fuller bitmap lets more phrases be counted in vain.
 FILTER_BITS = 1 << 27
+#: Bits of a fingerprint.  Five bytes keep the shuffled rows short; phrases that share one are told apart by the last pass.
+FINGERPRINT = np.uint64((1 << 40) - 1)
 #: Bytes of text worked on at a time; a longer piece without punctuation is one block all the same.
 BLOCK_BYTES = 1 << 20
 #: Different fingerprints or phrases that a task adds up before it hands them on.
@@ -99,7 +101,7 @@ class Block:
         """Of the phrases of ``size`` words that begin with the words numbered ``first``."""
         start, end = self.starts[first], self.ends[first + size - 1]
         mixed = (self.sums[end] - self.sums[start]) * self.powers[end] ^ self.salt
-        return mixed ^ (mixed >> np.uint64(32))
+        return (mixed ^ (mixed >> np.uint64(32))) & FINGERPRINT
 
     def phrases(self, frequent: np.ndarray, known: int, most: int) -> Iterator[tuple[int, np.ndarray]]:
         """``size, first`` of all phrases of up to ``most`` words that can be frequent.
