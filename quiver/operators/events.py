@@ -60,11 +60,11 @@ def event_issues(events: DataFrame) -> DataFrame:
 
 def valid_events(events: DataFrame) -> DataFrame:
     """Deduplicated, applicable events with ``action`` normalised."""
-    return (
-        dedup_events(events).where(_reason().isNull())
-        .withColumn("action", normalize_action(F.col("action")))
-        .select(*EVENT_COLUMNS)
-    )
+    return _applicable(dedup_events(events))
+
+
+def _applicable(events: DataFrame) -> DataFrame:
+    return events.where(_reason().isNull()).withColumn("action", normalize_action(F.col("action"))).select(*EVENT_COLUMNS)
 
 
 def _last_per_pair(valid: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def _last_per_pair(valid: DataFrame) -> DataFrame:
 
 def follow_state(events: DataFrame, as_of: _dt.datetime | str | None = None) -> DataFrame:
     """``src, dst, followed_at``: pairs whose last valid event (up to ``as_of``) is a follow."""
-    valid = valid_events(events)
+    # Copies of an event are equal, so they cannot change which one is last: the log is shuffled once, by pair.
+    valid = _applicable(events)
     if as_of is not None:
         valid = valid.where(F.col("event_time") <= F.lit(as_of).cast("timestamp"))
     last = _last_per_pair(valid)
@@ -119,7 +120,7 @@ def upsert_follows(follows: DataFrame, events: DataFrame) -> DataFrame:
         follows.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .groupBy("src", "dst").agg(F.max("followed_at").alias("snap_at"))
     )
-    last = _last_per_pair(valid_events(events))
+    last = _last_per_pair(_applicable(events))
     merged = snapshot.join(last, ["src", "dst"], "full")
     return merged.where(F.coalesce(F.col("action") == FOLLOW, F.col("action").isNull())).select(
         "src", "dst",

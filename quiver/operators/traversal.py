@@ -18,15 +18,15 @@ from quiver.session import checkpoint_root
 def k_hop_reach(edges: DataFrame, source_id: int, k: int = 3) -> DataFrame:
     """``user_id, hops``: users reachable from ``source_id`` in 1..k steps, fewest steps.
 
-    Breadth-first search over the distinct links: each round joins the
-    frontier with the links on the follower and keeps users not reached
-    before.  The source itself is never listed.
+    Breadth-first search: each round joins the frontier with the edges on the
+    follower and keeps users not reached before, each once, so repeated edges
+    need no clearing up first.  The source itself is never listed.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = edges.sparkSession
     checkpoint_root(spark)
-    links = edges.select("src", "dst").distinct()
+    links = edges.select("src", "dst")
     reached = spark.range(1).select(F.lit(source_id).cast("bigint").alias("user_id"),
                                     F.lit(0).alias("hops"))
     frontier = reached.select("user_id")

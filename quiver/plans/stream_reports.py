@@ -54,23 +54,11 @@ _HOUR = "timezone('UTC', date_trunc('hour', timezone('UTC', event_time)))"
 
 
 def hourly_new_follow_counts(spark: SparkSession, root: str, lateness_hours: int = 2) -> DataFrame:
-    """New follows per hour as emitted by the streaming job, plus the hours still open at the end.
-
-    A finite replay ends with the last hours not yet final; they are completed
-    from the same rule applied to the whole log, so the result covers every
-    hour.
-    """
+    """New follows per hour as counted and published by the streaming job; at the end of the log every hour is final."""
     base = scratch_path(spark, "hourly-follows")
     run_until_caught_up(jobs.hourly_new_follows(spark, event_log_source(root), base + "/table",
                                                 base + "/checkpoint", lateness_hours=lateness_hours))
-    emitted = jobs.read_hourly_new_follows(spark, base + "/table")
-    follows = valid_events(events_table(spark, root)).where(F.col("action") == FOLLOW)
-    pending = (
-        jobs.hourly_windows(follows, lateness_hours)
-        .groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("follows"))
-        .join(emitted.select("window_start"), "window_start", "left_anti")
-    )
-    return emitted.unionByName(pending)
+    return jobs.publish_final_hours(spark, base + "/table", base + "/published", log_ended=True)
 
 
 HOURLY_NEW_FOLLOWS_SQL = f"""

@@ -134,34 +134,47 @@ def hourly_windows(follows: DataFrame, lateness_hours: int = 2) -> DataFrame:
     )
 
 
+HOURLY_FOLLOWS_SCHEMA = "window_start timestamp, window_end timestamp, deadline timestamp, follows long, newest timestamp"
+
+
 def hourly_new_follows(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       trigger: dict | None = None, lateness_hours: int = 2,
+                       trigger: dict | None = None, lateness_hours: int = 2, dedup_delay: str | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Count follows per event-time hour, emitting each hour once, when final.
+    """Keep the number of follows per event-time hour.
 
     Events more than ``lateness_hours`` after their hour (by ingest time) are
-    dropped.  The watermark runs on each window's deadline with an hour of
-    extra slack for client clocks that run ahead of the log, so an hour is
-    written (append mode, exactly once) only after the stream has moved past
-    its deadline.
+    dropped; all others count, however late they are stored.  The counts are an
+    upsert log keyed by the hour; :func:`publish_final_hours` takes from it
+    what can no longer change.
     """
-    # A row at its deadline may follow one whose window is later by the lateness, its own hour and a fast clock.
-    delay = f"{lateness_hours + 2} hours"
-    events = event_stream(spark, source, max_files_per_trigger)
-    action = normalize_action(F.col("action"))
-    follows = events.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (action == FOLLOW))
-    windowed = hourly_windows(follows, lateness_hours).withWatermark("deadline", delay)
-    counts = (
-        windowed.dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("deadline", "window_start", "window_end").agg(F.count(F.lit(1)).alias("follows"))
-        .select("window_start", "window_end", "follows", "deadline")
-    )
-    writer = counts.writeStream.format("parquet").option("path", table).outputMode("append")
+    follows = hourly_windows(_follow_events(event_stream(spark, source, max_files_per_trigger), dedup_delay), lateness_hours)
+    counts = follows.groupBy("window_start", "window_end", "deadline").agg(
+        F.count(F.lit(1)).alias("follows"), F.max("ingest_time").alias("newest"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        tables.upsert_writer(table, ["window_start"], HOURLY_FOLLOWS_SCHEMA))
     return _start(writer, checkpoint, trigger)
 
 
-def read_hourly_new_follows(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("window_start", "window_end", "follows")
+PUBLISHED_HOURS_SCHEMA = "window_start timestamp, window_end timestamp, follows long"
+
+
+def publish_final_hours(spark: SparkSession, table: str, published: str, storage_hours: int = 4,
+                        log_ended: bool = False) -> DataFrame:
+    """Add the hours that have become final to the table ``published``, each once, and return that table.
+
+    Call it when :func:`hourly_new_follows` has caught up with its input.  An
+    hour is final when the log has moved ``storage_hours`` past its deadline,
+    the longest that an event may take from its ingest time to the log; with
+    ``log_ended``, all are.
+    """
+    counts = tables.read_keyed(spark, table, ["window_start"], HOURLY_FOLLOWS_SCHEMA)
+    done = tables.read_appended(spark, published, PUBLISHED_HOURS_SCHEMA)
+    newest = counts.agg(F.max("newest").alias("log_time"))
+    final = counts.join(F.broadcast(newest), F.lit(log_ended) | (
+        F.col("deadline") + F.expr(f"INTERVAL {storage_hours} HOURS") <= F.col("log_time")))
+    new = final.join(done, "window_start", "left_anti").select("window_start", "window_end", "follows")
+    tables.write_batch(new, published, max(tables.complete_batches(spark, published), default=-1) + 1)
+    return tables.read_appended(spark, published, PUBLISHED_HOURS_SCHEMA)
 
 
 def hourly_followee_counts(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -8,8 +8,9 @@ import pytest
 from quiver.operators import triangles as T
 from quiver.operators.degrees import follower_counts
 from quiver.operators.edges import capped_edges, valid_edges
+from quiver.operators.events import follow_state
 from quiver.operators.replicated import closed_walks_by_cell
-from quiver.sources.tables import follows_table
+from quiver.sources.tables import events_table, follows_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -48,3 +49,9 @@ def test_replicated_triangles_take_one_shuffle(follows):
     links, _ = T.links_and_loops(capped_edges(follows, 10000))
     text = plan(closed_walks_by_cell(links))
     assert text.count("Exchange") == 1 and "Join" not in text
+
+
+def test_follow_state_shuffles_the_log_once(spark, data_dir):
+    events = events_table(spark, os.path.join(data_dir, "sf0.001"))
+    text = plan(follow_state(events, "2026-11-15"))
+    assert text.count("Exchange") == 1 and "GreaterThan" not in text and "LessThanOrEqual(event_time" in text

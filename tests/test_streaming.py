@@ -104,17 +104,29 @@ def test_mutual_alerts_use_event_time_order(spark, workdir):
 
 
 def test_hourly_new_follows_emits_final_hours_once(spark, workdir):
-    src, table, ck = (os.path.join(workdir, x) for x in ("in", "table", "ck"))
+    src, table, ck, out = (os.path.join(workdir, x) for x in ("in", "table", "ck", "out"))
+
+    def published(**options):
+        run(jobs.hourly_new_follows(spark, src, table, ck))
+        return spark_rows(jobs.publish_final_hours(spark, table, out, **options))
+
     late = (10, 6, 7, "follow", t(1, 10), t(4, 30), "web")  # more than 2 h after its hour closed
     drop_events(src, "a.parquet", [E1, E2, E3, late])
-    run(jobs.hourly_new_follows(spark, src, table, ck))
-    assert spark_rows(jobs.read_hourly_new_follows(spark, table)) == []
+    assert published() == []
     drop_events(src, "b.parquet", [(11, 8, 9, "follow", t(9), t(9), "web")])
-    run(jobs.hourly_new_follows(spark, src, table, ck))
+    published()
     drop_events(src, "c.parquet", [(12, 8, 7, "follow", t(9, 5), t(9, 5), "web")])
-    run(jobs.hourly_new_follows(spark, src, table, ck))
-    got = spark_rows(jobs.read_hourly_new_follows(spark, table))
-    assert got == [(t(1).isoformat(), t(2).isoformat(), 1), (t(2).isoformat(), t(3).isoformat(), 2)]
+    final = [(t(1).isoformat(), t(2).isoformat(), 1), (t(2).isoformat(), t(3).isoformat(), 2)]
+    assert published() == final
+    assert published(log_ended=True) == final + [(t(9).isoformat(), t(10).isoformat(), 2)]
+
+
+def test_hourly_new_follows_count_events_stored_after_newer_ones(spark, workdir):
+    src, table, ck, out = (os.path.join(workdir, x) for x in ("in", "table", "ck", "out"))
+    drop_events(src, "a.parquet", [(11, 8, 9, "follow", t(20), t(20), "web")])
+    drop_events(src, "b.parquet", [(12, 8, 7, "follow", t(1), t(1), "web"), (13, 8, 6, "follow", t(1), t(2), "web")])
+    run(jobs.hourly_new_follows(spark, src, table, ck, max_files_per_trigger=1))
+    assert spark_rows(jobs.publish_final_hours(spark, table, out)) == [(t(1).isoformat(), t(2).isoformat(), 2)]
 
 
 def test_hourly_followee_counts(spark, workdir):
