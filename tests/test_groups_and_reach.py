@@ -6,6 +6,7 @@ import pytest
 from helpers import edges_df, spark_rows
 from quiver.operators import audience
 from quiver.operators.communities import find_communities, modularity
+from quiver.operators.cores import core_numbers
 from quiver.operators.distances import pairs_within_hops
 
 BIG = 2**40
@@ -76,3 +77,29 @@ def test_communities_find_the_groups_that_are_there(spark):
     alike = np.mean([(of[i] == of[j]) == (group(i) == group(j)) for i in range(180) for j in range(i)])
     assert alike > 0.95 and modularity(edges, found) > 0.6
     assert find_communities(edges_df(spark, [])).count() == 0
+
+
+def plain_cores(pairs):
+    """Peel off the user with the fewest links left, one at a time."""
+    near = {user: set() for pair in pairs for user in pair}
+    for a, b in pairs:
+        if a != b:
+            near[a].add(b), near[b].add(a)
+    core, least = {}, 0
+    while near:
+        user = min(near, key=lambda user: (len(near[user]), user))
+        least = max(least, len(near[user]))
+        core[user] = least
+        for other in near.pop(user):
+            near[other].discard(user)
+    return core
+
+
+def test_core_numbers_match_plain_peeling(spark, follows):
+    """With a long chain of its own, one that hangs on the rest, one between two users, and a tree."""
+    pairs, odd = follows
+    chain = lambda first, n: [(first + i, first + i + 1) if i % 3 else (first + i + 1, first + i) for i in range(n)]
+    tree = [(5000 + i, 5000 + (i - 1) // 2) for i in range(1, 30)] + [(5029, 3)]
+    pairs = pairs + chain(1000, 150) + chain(2000, 150) + [(2000, 5)] + chain(3000, 90) + [(3000, 1), (3090, 2)] + tree
+    got = {row["user_id"]: row["core"] for row in core_numbers(edges_df(spark, pairs + odd)).collect()}
+    assert got == plain_cores(pairs)
