@@ -90,15 +90,17 @@ def search_block(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, que
     return pd.concat(found)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reranked: float = RERANKED) -> DataFrame:
     """The ``k`` nearest vectors found for every query: ``query_id, rank, vec_id, score``.
 
     Both tables hold ``vec_id, embedding``.  ``score`` is the Euclidean
     distance in double precision; ties go to the smaller id; a query does not
-    find its own id.  Vectors that :func:`usable` leaves out take no part.
+    find its own id, and rows that repeat a query count as one.  ``reranked`` is
+    the share of vectors whose true distance is looked at; with 1 the result is
+    exact.  Vectors that :func:`usable` leaves out take no part.
     """
     vectors = staged(usable(vectors), "vectors")
-    queries = staged(usable(queries), "query-vectors")
+    queries = staged(usable(queries).dropDuplicates(["vec_id"]), "query-vectors")
     pivots = choose_pivots(vectors)
     columns = "query_id long, vec_id long, score double"
     if not len(pivots):
@@ -116,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=float)
         unpack = lambda rows: np.stack(rows["embedding"].to_numpy()).astype(float)
         return search_block(points["vec_id"].to_numpy(), unpack(points), asked["vec_id"].to_numpy(), unpack(asked),
-                            shared.value, k)
+                            shared.value, k, reranked)
 
     keys = ["block", "query_block"]
     found = dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy(*keys).cogroup(

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quiver.llm.staging import table, text_rows
+from quiver.llm.staging import map_with_ids, table, text_rows
 from quiver.session import staged
 
 SEQUENCE_TOKENS = 2048
@@ -99,7 +99,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return text_rows(docs).mapInPandas(cut, PIECES)
+    return map_with_ids(text_rows(docs), cut, PIECES)
 
 
 def fullest(counts: list[int], room: int) -> dict[int, int]:
@@ -188,7 +188,7 @@ def pack(docs: DataFrame, definition: str | None = None, capacity: int = SEQUENC
             first, sequence, offset = places[at].T
             yield batch.drop(columns="number").assign(sequence_id=sequence + batch["number"] - first, offset=offset)
 
-    return numbered(pieces, histogram).mapInPandas(place, PIECES + ", sequence_id long, offset long")
+    return map_with_ids(numbered(pieces, histogram), place, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -50,6 +50,8 @@ RAW = frozenset("script style textarea title template noscript iframe svg".split
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}}
 MAIN = frozenset(("article", "main"))
+#: Blocks whose id is read like a class name outside an article; ids of headings and the like often come from their text.
+SITE_PARTS = frozenset(("div", "section", "ul", "ol", "table"))
 NOT_ARTICLE = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object option script select style svg template "
     "textarea title".split())
@@ -62,6 +64,7 @@ NOT_ARTICLE_NAME = re.compile(
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$|["'][^>]*(?:>|$))""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+ID = re.compile(r"""(?:^|\s)id\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 CLASS = re.compile(r"""(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VARIES = None
 
@@ -130,7 +133,8 @@ def page_tree(page: str) -> tuple[Node, list[str]]:
         if tag in RAW:
             closing = re.compile(f"</{tag}", re.I).search(page, at)
             at = closing.start() if closing else len(page)
-        names = " ".join(name.strip("\"'") for name in NAMES.findall(rest))
+        ids = ID.findall(rest) if stack[-1] is not main and tag in SITE_PARTS else []
+        names = " ".join(name.strip("\"'") for name in NAMES.findall(rest) + ids)
         if tag in VOID:
             continue
         node = stack[-1]

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm.staging import broadcast_if_small, table, text_rows
+from quiver.llm.staging import broadcast_if_small, map_with_ids, table, text_rows
 from quiver.operators.components import connected_components
 from quiver.session import staged
 
@@ -113,8 +113,8 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
         yield pd.DataFrame({"doc_id": None, "n": None, "key": None, "block": range(BLOCKS),
                             "counts": [part.tobytes() for part in np.split(counts, BLOCKS)]})
 
-    return staged(text_rows(docs).mapInPandas(
-        profile, "doc_id long, n long, key binary, block int, counts binary"), "ngram-profiles")
+    return staged(map_with_ids(
+        text_rows(docs), profile, "doc_id long, n long, key binary, block int, counts binary"), "ngram-profiles")
 
 
 def _ngram_counts(profiles: DataFrame) -> np.ndarray:
@@ -152,7 +152,7 @@ def _class_sets(docs: DataFrame, classes: DataFrame, counts: np.ndarray, size: i
                 sketches.append(parity_sketch(grams))
             yield pd.DataFrame({"id": batch["doc_id"], "n": sizes, "grams": rarest, "spread": spreads, "sketch": sketches})
 
-    return staged(text_rows(docs).mapInPandas(post, "id long, n int, grams array<long>, spread long, sketch binary").join(
+    return staged(text_rows(docs).where("doc_id is not null").mapInPandas(post, "id long, n int, grams array<long>, spread long, sketch binary").join(
         classes.select(F.col("first_id").alias("id")), "id", "left_semi"), "rarest-ngrams")
 
 

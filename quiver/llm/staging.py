@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def map_with_ids(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``rows.mapInPandas(function, schema)`` for rows with a ``doc_id`` of whole numbers, which can be null.
+
+    The ids travel as text: next to a null, pandas would turn large ones into inexact floats.
+    """
+    sent = rows.withColumn("doc_id", F.col("doc_id").cast("string"))
+    mapped = sent.mapInPandas(function, schema.replace("doc_id long", "doc_id string"))
+    return mapped.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """The named columns of one table of the dataset folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(*columns)

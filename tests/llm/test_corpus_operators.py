@@ -271,7 +271,7 @@ def test_article_text_is_kept_whatever_its_ids_and_classes(spark):
                 '<div role="navigation">j</div>', "<form>k</form>", '<div class="related-posts">l</div>']
     (text,) = texts_of(spark, ["<article>" + "".join(kept + left_out) + "</article>"])
     assert text == "A\nx\nB\nC\nD\nE\nF"
-    assert texts_of(spark, ['<h2 id="share">A</h2><p id="notice-periods">B</p>']) == ["A\nB"]
+    assert texts_of(spark, ['<h2 id="share">A</h2><p id="notice-periods">B</p><div id="comments">c</div>']) == ["A\nB"]
 
 
 def test_wrappers_find_the_article_without_any_names(spark, monkeypatch):

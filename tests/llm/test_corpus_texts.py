@@ -164,3 +164,28 @@ def test_empty_tables_give_empty_results(spark):
     none = table(spark, [(1, "en", "x")], "doc_id long, lang string, text string").limit(0)
     for result in (collocations.find_collocations(none), fill_in_middle.fill_in_middle(none), repeated_lines.drop_repeated_lines(none)):
         assert result.count() == 0
+
+
+def test_large_ids_beside_a_null_stay_exact(spark):
+    from quiver.llm import packing, similar_texts
+
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = table(spark, [(BIG, text), (BIG + 2, text + " more"), (BIG + 4, "another text"), (None, "no id")], "doc_id long, text string").coalesce(1)
+    groups = {row["doc_id"]: row["component_id"] for row in similar_texts.group_similar(docs).collect()}
+    assert groups == {BIG: BIG, BIG + 2: BIG, BIG + 4: BIG + 4, None: None}
+    assert sorted(row["doc_id"] or 0 for row in packing.pack(docs).collect()) == [0, BIG, BIG + 2, BIG + 4]
+
+
+def test_neighbours_are_exact_if_all_are_reranked(spark):
+    from quiver.llm import nearest
+
+    rng = np.random.default_rng(12)
+    points = rng.standard_normal((3000, 96))
+    vectors = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id % 300 = 0")
+    found = {}
+    for row in nearest.nearest_neighbours(vectors, asked.union(asked), 10, reranked=1.0).collect():
+        found.setdefault(row["query_id"], []).append((row["rank"], row["vec_id"]))
+    for query in range(0, 3000, 300):
+        apart = np.sqrt(((points - points[query]) ** 2).sum(1))
+        assert [i for _, i in sorted(found[query])] == [i for i in np.argsort(apart) if i != query][:10]
