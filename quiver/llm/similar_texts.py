@@ -32,7 +32,7 @@ COUNTERS = 1 << 20
 #: Counters travel in this many blocks, which are summed side by side.
 BLOCKS = 64
 #: Characters that a task splits into words at a time.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 #: Hash ranges over which the spread of two sets is compared, eight bits of count each.
 RANGES = 8
 
