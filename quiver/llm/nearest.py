@@ -23,8 +23,9 @@ PIVOTS = 256
 PIVOT_SAMPLE = 4096
 #: Nearest pivots that represent a vector.
 SEEN_PIVOTS = 64
-#: Share of each block's different vectors that is reranked by true distance, ties included; 0.15 finds over 95 % of true neighbours.
-RERANKED = 0.15
+#: Share of each block's different vectors that is reranked by true distance, ties included.
+#: 0.3 finds over 90 % of true neighbours even among random vectors of 128 dimensions, and more where vectors lie in groups.
+RERANKED = 0.3
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 

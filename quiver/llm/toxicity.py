@@ -3,16 +3,18 @@
 Features are the distinct words of a text and their beginnings, so compounds
 and inflections of a learnt word count too.  The classifier is a logistic
 regression with one more penalty: every labelled text that names a group of
-people is copied with the group swapped for another one, and the squared
-change of its score is added to the loss.  Group names on their own therefore
-cannot make a neutral text look toxic.
+people is copied with the group swapped for another one, every clean text that
+names none is copied with a group added, and the squared change of its score is
+added to the loss.  Group names on their own therefore cannot make a neutral
+text look toxic, also where the labelled texts hold none but words like them.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +48,6 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "locals"), ("immigrant", "refugee", "local"),
     ("disabled", "deaf", "blind"), ("old", "young"),
 )
-SWAPPED = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS for i, term in enumerate(group)}
 
 WORD = re.compile(r"\w+")
 
@@ -55,6 +56,20 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) > n)]
 
 
+def swapped_terms(groups: Sequence[Sequence[str]]) -> dict[str, str]:
+    """Another term of the same list for each term."""
+    return {term: group[(i + 1) % len(group)] for group in groups for i, term in enumerate(group)}
+
+
+def counterfactual(words: set[str], toxic: int, swapped: dict[str, str]) -> set[str]:
+    """``words`` with each named group swapped for another; a clean text that names none gets one added, by a checksum of its words."""
+    if words & swapped.keys():
+        return {swapped.get(word, word) for word in words}
+    if toxic or not swapped:
+        return words
+    return words | {sorted(swapped)[zlib.crc32(" ".join(sorted(words)).encode()) % len(swapped)]}
+
+
 def text_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
@@ -95,7 +110,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXT
 
 
 def telling_features(rows: DataFrame, n: int = FEATURES) -> list[str]:
-    """The ``n`` features whose share of toxic texts differs most surely from the rest, and the identity terms."""
+    """The ``n`` features whose share of toxic texts differs most surely from the rest."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
@@ -113,42 +128,51 @@ def telling_features(rows: DataFrame, n: int = FEATURES) -> list[str]:
     expected = (F.col("toxic") + F.col("clean")) * F.lit(t / (t + c))
     surely = F.pow(F.col("toxic") - expected, F.lit(2)) / expected
     best = counts.orderBy(surely.desc(), "feature").limit(n).select("feature").collect()
-    return sorted({row["feature"] for row in best} | set(SWAPPED))
+    return [row["feature"] for row in best]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS,
-                 counterfactual_weight: float = COUNTERFACTUAL_WEIGHT) -> ToxicityModel:
+                 counterfactual_weight: float = COUNTERFACTUAL_WEIGHT,
+                 identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit the classifier on ``labels`` (``doc_id, toxic``) of ``docs`` (``doc_id, text``).
 
     At most about ``limit`` labelled texts are used, so the fit costs the same
-    for any corpus.  Without labelled rows of both classes the model scores
+    for any corpus.  ``identity_terms`` are lists of lower-case names of groups
+    of people, each list in itself interchangeable; pass those of the corpus's
+    languages.  Without labelled rows of both classes the model scores
     every text by the share of toxic labels, or 0 if there are none.
     """
     rows = staged(training_rows(docs, labels, limit), "labelled-texts")
-    features = telling_features(rows)
+    swapped = swapped_terms(identity_terms)
+    features = sorted({*telling_features(rows), *swapped})
     index = rows.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(features)})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def columns(words: set[str]) -> list[int]:
-            return sorted({index.value[f] for word in words for f in word_features(word) if f in index.value})
+        def columns(words: set[str]) -> set[int]:
+            return {index.value[f] for word in words for f in word_features(word) if f in index.value}
 
         for batch in batches:
-            words = [text_words(text) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "own": [columns(w) for w in words], "swapped": [
-                columns({SWAPPED.get(x, x) for x in w}) if w & SWAPPED.keys() else None for w in words]})
+            rows = []
+            for text, label in zip(batch["text"], batch["toxic"]):
+                words = text_words(text)
+                own, other = columns(words), columns(counterfactual(words, label, swapped))
+                rows.append((label, sorted(own), sorted(own - other), sorted(other - own)))
+            yield pd.DataFrame(rows, columns=["toxic", "own", "lost", "gained"])
 
-    data = rows.mapInPandas(encode, "toxic long, own array<int>, swapped array<int>").toPandas()
+    data = rows.mapInPandas(encode, "toxic long, own array<int>, lost array<int>, gained array<int>").toPandas()
     toxic = data["toxic"].to_numpy(dtype=float)
     if not 0 < toxic.sum() < len(toxic):
         rate = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6)
         return ToxicityModel({}, float(np.log(rate / (1 - rate))))
-    weights, bias = _fit(toxic, data["own"], data["swapped"], len(features), counterfactual_weight)
+    weights, bias = _fit(toxic, data["own"], data["lost"], data["gained"], len(features), counterfactual_weight)
     return ToxicityModel({f: float(w) for f, w in zip(features, weights) if w}, bias)
 
 
-def _fit(toxic: np.ndarray, own: pd.Series, swapped: pd.Series, n: int, penalty: float) -> tuple[np.ndarray, float]:
+def _fit(toxic: np.ndarray, own: pd.Series, lost: pd.Series, gained: pd.Series, n: int,
+         penalty: float) -> tuple[np.ndarray, float]:
     """Gradient descent with momentum on the logistic loss, the ridge and the counterfactual penalty.
 
+    ``own`` holds the features of each text, ``lost`` and ``gained`` those by which its counterfactual differs.
     Both classes weigh the same in the loss, however rare toxic texts are.
     """
     def sparse(lists: list) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +180,7 @@ def _fit(toxic: np.ndarray, own: pd.Series, swapped: pd.Series, n: int, penalty:
         return np.repeat(np.arange(len(lists)), sizes), np.concatenate([*map(np.asarray, lists), []]).astype(int)
 
     row, col = sparse(list(own))
-    pairs = [(a, b) for a, b in zip(own, swapped) if b is not None]
-    (row_a, col_a), (row_b, col_b) = sparse([a for a, _ in pairs]), sparse([b for _, b in pairs])
+    (row_a, col_a), (row_b, col_b) = sparse(list(lost)), sparse(list(gained))
     weights, bias = np.zeros(n), 0.0
     speed, bias_speed, size = np.zeros(n), 0.0, len(toxic)
     balance = np.where(toxic > 0, 1 / toxic.mean(), 1 / (1 - toxic.mean())) / 2
@@ -166,10 +189,9 @@ def _fit(toxic: np.ndarray, own: pd.Series, swapped: pd.Series, n: int, penalty:
         score = 1 / (1 + np.exp(-np.clip(bias + np.bincount(row, weights[col], size), -30, 30)))
         error = balance * (score - toxic) / size
         slope = np.bincount(col, error[row], n) + RIDGE * weights
-        if pairs:
-            change = np.bincount(row_a, weights[col_a], len(pairs)) - np.bincount(row_b, weights[col_b], len(pairs))
-            change *= 2 * penalty / size
-            slope += np.bincount(col_a, change[row_a], n) - np.bincount(col_b, change[row_b], n)
+        change = np.bincount(row_a, weights[col_a], size) - np.bincount(row_b, weights[col_b], size)
+        change *= 2 * penalty / size
+        slope += np.bincount(col_a, change[row_a], n) - np.bincount(col_b, change[row_b], n)
         speed, bias_speed = 0.9 * speed - rate * slope, 0.9 * bias_speed - rate * error.sum()
         weights, bias = weights + speed, bias + bias_speed
     return weights, float(bias)

@@ -143,6 +143,20 @@ def test_toxicity_is_learnt_and_group_names_are_neutral(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).scorer()("anything") < 0.5
 
 
+def test_group_names_stay_neutral_where_no_labelled_text_has_one(spark):
+    """The made-up toxic word begins like the name of a group, which no labelled text holds."""
+    rng = np.random.default_rng(8)
+    words = [f"{a}{b}" for a in "bdfgk" for b in ("alo", "emi", "iru", "osa")]
+    sentence = lambda *extra: " ".join([*rng.choice(words, 12), *extra])
+    docs = documents(spark, [sentence("zorbivile") if i % 4 == 0 else sentence() for i in range(400)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    terms = [("zorbivans", "quenders")]
+    fair = toxicity.fit_toxicity(docs, labels, identity_terms=terms).scorer()
+    unfair = toxicity.fit_toxicity(docs, labels, identity_terms=terms, counterfactual_weight=0.0).scorer()
+    neutral, toxic = sentence("zorbivans"), sentence("zorbivile")
+    assert fair(neutral) < 0.5 < unfair(neutral) and fair(toxic) > 0.5
+
+
 # -- packing ------------------------------------------------------------------
 
 def test_packing_is_an_exact_round_trip(spark):
@@ -230,6 +244,18 @@ def test_neighbours_match_full_search_and_skip_odd_vectors(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
+def test_most_neighbours_are_found_among_random_vectors(spark):
+    """Random vectors have no groups that an index could use, and far more take part than are compared exactly."""
+    points = np.random.default_rng(2).normal(size=(4000, 128)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(points)], "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for row in nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).collect():
+        found[row["query_id"]].add(row["vec_id"])
+    shared = [len(found[q] & set(np.argsort(((points - points[q]).astype(float) ** 2).sum(1), kind="stable")[1:11].tolist()))
+              for q in range(0, 4000, 50)]
+    assert np.mean(shared) >= 9
+
+
 # -- page text ----------------------------------------------------------------
 
 def test_page_text_is_the_article(spark):
