@@ -10,9 +10,9 @@ that user twice.  Other users can only belong together if they agree on both,
 so all links between users who do not are cut, and the rest starts again.
 
 What a user has learnt is passed on along links and also taken over from the
-users learnt about.  News so travels twice as far in each round, and long
-chains need few rounds.  The cuts split what is left at random places, so the
-number of restarts grows with the logarithm of the graph's size.
+users learnt about, so news travels fast along chains.  Elsewhere the number of
+rounds still grows with the longest of the shortest ways through the graph.
+The cuts split what is left at random places, so few restarts are needed.
 """
 
 from __future__ import annotations
