@@ -7,7 +7,7 @@ exists); when a batch was attempted more than once -- a restart replays the
 last, possibly half-written batch with the same id and input -- readers take
 its latest committed attempt.  Nothing is ever overwritten or deleted.
 
-Two table kinds are built on this:
+Three table kinds are built on this:
 
 * **batch-partitioned append** -- the table is the union of all batches.
 * **keyed upsert log** -- each batch holds the new rows of the keys it
@@ -17,6 +17,10 @@ Two table kinds are built on this:
   hidden from the batch listing); a read takes the latest snapshot plus the
   batches after it, so reads cost the table's size plus recent changes, not
   its whole history.
+* **summed log** -- each batch adds counts to keys; the table holds each key's
+  sum over all batches.  Every eighth batch also takes in the seven before it,
+  every 64th the 63 before it, and so on.  So a count is rewritten once per
+  such level, not once per batch, and a read needs few folders.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 
 BATCH = "batch="
 SNAPSHOT = "at="
+#: So many parts of a summed log are merged into one of the next level.
+MERGED_PARTS = 8
 
 
 def batch_folder(path: str, batch_id: int, prefix: str = BATCH) -> str:
@@ -53,6 +59,13 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _latest_attempt(jvm, fs, batch) -> str | None:
+    """Name of the latest committed attempt in the folder of one batch, if there is any."""
+    return max((a.getPath().getName() for a in fs.listStatus(batch)
+                if a.getPath().getName().startswith("attempt=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))), default=None)
+
+
 def committed_attempts(spark: SparkSession, path: str, prefix: str = BATCH) -> dict[int, str]:
     """Batch id -> folder of its latest committed attempt, for every batch below ``path``."""
     jvm, root, fs = _fs(spark, path)
@@ -63,12 +76,9 @@ def committed_attempts(spark: SparkSession, path: str, prefix: str = BATCH) -> d
         name = batch.getPath().getName()
         if not (batch.isDirectory() and name.startswith(prefix)):
             continue
-        attempts = sorted(
-            a.getPath().getName() for a in fs.listStatus(batch.getPath())
-            if a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        if attempts:
-            found[int(name[len(prefix):])] = f"{path.rstrip('/')}/{name}/{attempts[-1]}"
+        attempt = _latest_attempt(jvm, fs, batch.getPath())
+        if attempt:
+            found[int(name[len(prefix):])] = f"{path.rstrip('/')}/{name}/{attempt}"
     return found
 
 
@@ -170,6 +180,52 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str,
     return out
 
 
+def _batches_covered(batch_id: int) -> int:
+    """How many batches, up to and with ``batch_id``, the rows of this batch of a summed log stand for."""
+    covered = 1
+    while (batch_id + 1) % (covered * MERGED_PARTS) == 0:
+        covered *= MERGED_PARTS
+    return covered
+
+
+def _summed_parts(spark: SparkSession, path: str, first: int, last: int) -> list[str]:
+    """Folders of a summed log that together stand for each batch from ``first`` to ``last`` once."""
+    parts = []
+    while last >= first:
+        folder = batch_folder(path, last)
+        jvm, batch, fs = _fs(spark, folder)
+        attempt = _latest_attempt(jvm, fs, batch) if fs.exists(batch) else None
+        if attempt:
+            parts.append(f"{folder}/{attempt}")
+        last -= _batches_covered(last) if attempt else 1
+    return parts
+
+
+def sum_writer(path: str, key: str, count: str, schema: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's ``count`` per ``key`` to a summed log.
+
+    A replayed batch is written from the same earlier batches again, so nothing is added twice.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        parts = _summed_parts(df.sparkSession, path, batch_id - _batches_covered(batch_id) + 1, batch_id - 1)
+        if parts:
+            earlier = df.sparkSession.read.schema(schema).parquet(*parts)
+            df = df.unionByName(earlier).groupBy(key).agg(F.sum(count).alias(count))
+        write_batch(df, path, batch_id)
+    return write
+
+
+def read_summed(spark: SparkSession, path: str, key: str, count: str, schema: str) -> DataFrame:
+    """The current sums of a summed log, one row per ``key``."""
+    _, root, fs = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    last = max((int(name[len(BATCH):]) for name in names if name.startswith(BATCH)), default=-1)
+    parts = _summed_parts(spark, path, 0, last)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts).groupBy(key).agg(F.sum(count).alias(count))
+
+
 def run_until_caught_up(query) -> None:
     """Block until an ``availableNow`` query has processed its input and stopped."""
     query.awaitTermination()

@@ -171,6 +171,8 @@ def test_follower_counts_from_files(spark, workdir):
     drop_text(src, "b.txt", "5,2  6,\n")
     run(jobs.streaming_follower_counts_from_files(spark, src, table, ck))
     assert spark_rows(jobs.read_follower_counts_from_files(spark, table)) == [("07", 1), ("2", 3)]
+    # Kept state would cost every micro-batch a task and a report for each of its partitions.
+    assert not os.path.exists(os.path.join(ck, "state"))
 
 
 def test_merged_follower_counts_never_count_a_file_twice(spark, workdir):
