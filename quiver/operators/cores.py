@@ -5,7 +5,9 @@ and gives each member at least ``k`` links inside the set.
 
 Every user starts with their number of links.  In each round they take the
 largest number that as many of their neighbours still reach; when nothing
-changes, these are the core numbers.  Along a chain of users such news travels
+changes, these are the core numbers.  After the first round only those look
+again who counted on a neighbour that has fallen below them, so most links are
+read in few rounds.  Along a chain of users such news travels
 one user a round, so whatever hangs on the rest by a single link is taken off
 first, a whole chain at a time; all of it has core number 1.
 """
@@ -63,15 +65,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     pairs = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     whole = staged(pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))), "links")
     links = without_hanging_parts(whole)
-    cores = staged(_degrees(links), "core-numbers")
-    total = None
-    while total != (total := cores.agg(F.sum("core")).first()[0]):
+    cores, unsettled = staged(_degrees(links), "core-numbers"), links
+    while True:
         own, other = cores.toDF("a", "own"), cores.toDF("b", "other")
         # Neighbours count by what they reach, at most the user's own number: few groups, also for users with very many links.
-        reach = links.join(other, "b").join(own, "a").groupBy("a", F.least("own", "other").alias("reach")).agg(F.count(F.lit(1)).alias("n"))
+        reach = unsettled.join(other, "b").join(own, "a").groupBy("a", "own", F.least("own", "other").alias("reach")).agg(
+            F.count(F.lit(1)).alias("n"))
         as_many = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("reach")))
-        cores = staged(reach.select("a", F.least("reach", as_many).alias("core")).groupBy(F.col("a").alias("user")).agg(
-            F.max("core").alias("core")), "core-numbers")
+        recounted = reach.select("a", "own", F.least("reach", as_many).alias("core")).groupBy("a", "own").agg(F.max("core").alias("core"))
+        fallen = staged(recounted.where("core < own"), "fallen-numbers")
+        if fallen.isEmpty():
+            break
+        cores = staged(cores.join(fallen.select(F.col("a").alias("user"), F.col("core").alias("now")), "user", "left").select(
+            "user", F.coalesce("now", "core").alias("core")), "core-numbers")
+        missed = links.join(fallen.toDF("b", "was", "now"), "b").join(cores.toDF("a", "own"), "a").where("own <= was and own > now")
+        unsettled = links.join(staged(missed.select("a").distinct(), "unsettled-users"), "a", "left_semi")
     users = edges.select(F.explode(F.array("src", "dst")).alias("user")).distinct()
     linked = whole.select(F.col("a").alias("user")).distinct().withColumn("linked", F.lit(1))
     return users.join(cores, "user", "left").join(linked, "user", "left").select(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import edges_df, spark_rows
-from quiver.operators import audience
+from quiver.operators import audience, cores
 from quiver.operators.communities import find_communities, modularity
 from quiver.operators.cores import core_numbers
 from quiver.operators.distances import pairs_within_hops
@@ -103,3 +103,21 @@ def test_core_numbers_match_plain_peeling(spark, follows):
     pairs = pairs + chain(1000, 150) + chain(2000, 150) + [(2000, 5)] + chain(3000, 90) + [(3000, 1), (3090, 2)] + tree
     got = {row["user_id"]: row["core"] for row in core_numbers(edges_df(spark, pairs + odd)).collect()}
     assert got == plain_cores(pairs)
+
+
+def test_only_users_whose_neighbours_fell_are_counted_again(spark, monkeypatch):
+    """A ring in which nobody's number ever falls, and a strip that comes apart from its ends."""
+    again = []
+
+    def recorded(df, name, staged=cores.staged):
+        kept = staged(df, name)
+        if name == "unsettled-users":
+            again.append({row["a"] for row in kept.collect()})
+        return kept
+
+    monkeypatch.setattr(cores, "staged", recorded)
+    ring = [(i, (i + step) % 60) for i in range(60) for step in (1, 2)]
+    strip = [(100 + i, 100 + i + step) for i in range(14) for step in (1, 2)]
+    got = {row["user_id"]: row["core"] for row in core_numbers(edges_df(spark, ring + strip)).collect()}
+    assert got == plain_cores(ring + strip)
+    assert again and all(user >= 100 for users in again for user in users)
