@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import simple_links, valid_edges
-from quiver.session import checkpoint_root
+from quiver.session import checkpoint_root, kept_by
 
 
 def k_hop_reach(edges: DataFrame, source_id: int, k: int = 3) -> DataFrame:
@@ -49,31 +49,26 @@ def follower_rank(follows: DataFrame, rounds: int = 20, damping: float = 0.85,
     Users are every id on an edge; links are distinct pairs between different
     users.  Each round ``r'(v) = (1-d)/N + d * (sum_{u->v} r(u)/out(u) + S/N)``
     where ``S`` is the rank held by users without out-links.  Ranks sum to 1.
-    The link table is hash-partitioned by follower once and reused, so each
-    round shuffles only the rank vector; rounds are kept in memory (spilling to
-    disk) and written to the checkpoint folder every ``checkpoint_every``
+    The links and the users stay where they are, dealt by user, so each round
+    shuffles only what flows along the links; rounds are kept in memory (spilling
+    to disk) and written to the checkpoint folder every ``checkpoint_every``
     rounds, which bounds both lineage and the work a lost executor repeats.
     """
     spark = follows.sparkSession
     checkpoint_root(spark)
     edges = valid_edges(follows)
-    links = simple_links(edges)
+    links = simple_links(edges).checkpoint()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    users = (
+    users = kept_by(
         edges.select(F.explode(F.array("src", "dst")).alias("user_id")).distinct()
         .join(out_deg.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out")), "user_id", "left")
-        .select("user_id", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
-        .checkpoint()
-    )
+        .select("user_id", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")), "user_id")
     n = users.count()
     if n == 0:
         return users.select("user_id", F.lit(0.0).alias("rank"))
-    weighted = (
+    weighted = kept_by(
         links.join(out_deg, "src")
-        .select(F.col("src").alias("user_id"), F.col("dst"), (F.lit(1.0) / F.col("out")).alias("share"))
-        .repartition("user_id")
-        .checkpoint()
-    )
+        .select(F.col("src").alias("user_id"), F.col("dst"), (F.lit(1.0) / F.col("out")).alias("share")), "user_id")
     ranks = users.select("user_id", "has_out", F.lit(1.0 / n).alias("rank"))
     held = []
     for i in range(1, rounds + 1):
@@ -95,4 +90,6 @@ def follower_rank(follows: DataFrame, rounds: int = 20, damping: float = 0.85,
         else:
             ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(ranks)
+    weighted.unpersist()
+    users.unpersist()
     return ranks.select("user_id", "rank")

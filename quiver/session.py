@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every quiver job benefits from.  Adaptive execution re-plans joins
@@ -65,3 +66,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept_by(df: DataFrame, key: str) -> DataFrame:
+    """Keep ``df`` on the executors' disks, dealt over them and sorted by ``key``, until ``unpersist``.
+
+    Joins on ``key`` then move only the other side, which pays off when a large
+    table is joined in every round of an iterative job.  Files do not remember
+    how their rows were dealt, so a staged table would be shuffled each time.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = df.repartition(parts, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+    kept.count()  # Plans only rely on how the rows were dealt once that has happened.
+    return kept
