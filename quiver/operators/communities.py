@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.session import staged
+from quiver.operators.skew import PART_ROWS
+from quiver.session import kept_by, staged
 
 #: Rounds of moves before the graph is contracted, at most.
 ROUNDS = 8
@@ -21,25 +22,31 @@ FEW = 50
 LEVELS = 10
 
 
-def _moved(links: DataFrame, state: DataFrame, ends: int, coin: int) -> DataFrame:
-    """``state`` after one round; ``moved`` says whose community changed."""
-    sizes = state.groupBy("community").agg(F.sum("degree").alias("size"))
-    pulls = links.join(state.select(F.col("user").alias("b"), "community"), "b").groupBy("a", "community").agg(
-        F.sum("weight").alias("pull")).join(sizes, "community")
-    homes = state.drop("moved").join(sizes, "community").select(
-        F.col("user").alias("a"), "degree", F.col("community").alias("home"), (F.col("size") - F.col("degree")).alias("home_rest"))
+def _moved(links: DataFrame, crowded: DataFrame, state: DataFrame, ends: int, coin: int) -> DataFrame:
+    """``state`` after one round; ``moved`` says whose community changed.
+
+    Only what a user's neighbours say moves between tasks, once.  The communities
+    around a user in ``crowded`` are dealt over several tasks.
+    """
+    known = state.join(state.groupBy("community").agg(F.sum("degree").alias("size")), "community")
+    near = links.join(known.select(F.col("user").alias("b"), "community", "size"), "b")
+    pulls = near.select("a", F.pmod(F.xxhash64("community"), "parts").alias("part"), "community", "size", "weight").repartition(
+        "a", "part").groupBy("a", "part", "community", "size").agg(F.sum("weight").alias("pull"))
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)
+    homes = known.join(crowded.withColumnRenamed("a", "user"), "user", "left").select(
+        F.col("user").alias("a"), "degree", F.col("community").alias("home"), (F.col("size") - F.col("degree")).alias("home_rest"),
+        F.explode(parts).alias("part"))
     at_home = F.col("community") == F.col("home")
     others = F.when(at_home, F.col("home_rest")).otherwise(F.col("size"))
     gain = F.col("pull") - F.col("degree") * others / ends
-    options = pulls.join(homes, "a").groupBy("a", "degree", "home", "home_rest").agg(
+    options = pulls.join(homes, ["a", "part"]).groupBy("a", "degree", "home_rest").agg(
         F.max(F.when(~at_home, F.struct(gain.alias("gain"), "community"))).alias("best"), F.max(F.when(at_home, gain)).alias("stay"))
     stay = F.coalesce("stay", -F.col("degree") * F.col("home_rest") / ends)
-    moves = F.coalesce((F.col("best.gain") > stay + 1e-9) & (F.xxhash64("a", F.lit(coin)) % 2 == 0), F.lit(False))
-    decided = options.select(F.col("a").alias("user"), "degree", F.when(moves, F.col("best.community")).otherwise(
-        F.col("home")).alias("community"), moves.alias("moved"))
+    moves = options.where((F.col("best.gain") > stay + 1e-9) & (F.xxhash64("a", F.lit(coin)) % 2 == 0)).select(
+        F.col("a").alias("user"), F.col("best.community").alias("into"))
     # Users without a link to another, as whole communities can be, stay where they are.
-    alone = state.join(links.select(F.col("a").alias("user")), "user", "left_anti").withColumn("moved", F.lit(False))
-    return decided.unionByName(alone)
+    return state.drop("moved").join(moves, "user", "left").select(
+        "user", "degree", F.coalesce("into", "community").alias("community"), F.col("into").isNotNull().alias("moved"))
 
 
 def modularity(edges: DataFrame, communities: DataFrame) -> float:
@@ -72,13 +79,17 @@ def find_communities(edges: DataFrame) -> DataFrame:
     coin = 0
     for _ in range(LEVELS):
         users, gained = state.count(), False
+        parts = F.ceil(F.count(F.lit(1)) / PART_ROWS)
+        crowded = staged(links.groupBy("a").agg(parts.alias("parts")).where("parts > 1"), "crowded-users")
+        kept = kept_by(links.join(crowded, "a", "left").withColumn("parts", F.coalesce("parts", F.lit(1))), "b")
         for _ in range(ROUNDS):
             coin += 1
-            state = staged(_moved(links, state, ends, coin), "communities")
+            state = staged(_moved(kept, crowded, state, ends, coin), "communities")
             moved = state.where("moved").count()
             gained |= moved > 0
             if moved * FEW <= users:
                 break
+        kept.unpersist()
         if not gained:
             break
         homes = state.select("user", F.col("community").alias("into"))

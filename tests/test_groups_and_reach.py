@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from helpers import edges_df, spark_rows
-from quiver.operators import audience, cores
+from quiver.operators import audience, communities, cores
 from quiver.operators.communities import find_communities, modularity
 from quiver.operators.cores import core_numbers
 from quiver.operators.distances import pairs_within_hops
@@ -79,6 +79,14 @@ def test_communities_find_the_groups_that_are_there(spark):
     assert find_communities(edges_df(spark, [])).count() == 0
 
 
+def test_communities_stay_the_same_when_crowded_users_are_dealt_out(spark, follows, monkeypatch):
+    pairs, odd = follows
+    edges = edges_df(spark, pairs + odd)
+    whole = spark_rows(find_communities(edges))
+    monkeypatch.setattr(communities, "PART_ROWS", 4)
+    assert spark_rows(find_communities(edges)) == whole and len(whole) > 100
+
+
 def plain_cores(pairs):
     """Peel off the user with the fewest links left, one at a time."""
     near = {user: set() for pair in pairs for user in pair}
