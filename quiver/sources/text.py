@@ -10,8 +10,8 @@ Both are read as a DataFrame ``value string, source_file string`` in which
 parsing is done with built-in column expressions, so it runs inside
 whole-stage code generation and never leaves the JVM.
 
-Field splitting follows the JVM's ``String.split(",")``: trailing empty fields
-are dropped, so ``12,`` has a single field while ``,12`` has two.
+Trailing empty fields do not count, as with the JVM's ``String.split(",")``:
+``12,`` has a single field while ``,12`` has two.
 """
 
 from __future__ import annotations
@@ -34,39 +34,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``source_file`` is the file path relative to ``path``; when ``path`` names a
     single file it is the file's name.
     """
-    root = urlparse(path).path.rstrip("/") or path.rstrip("/")
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select("value", F.col("_metadata.file_path").alias("file_path"))
-    )
-    pattern = "^.*?" + _regex_quote(root) + "/(.+)$"
-    relative = F.regexp_extract("file_path", pattern, 1)
-    return raw.select(
-        "value",
-        F.when(relative != "", relative)
-        .otherwise(F.substring_index("file_path", "/", -1))
-        .alias("source_file"),
-    )
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    return raw.select("value", relative_name(F.col("_metadata.file_path"), path).alias("source_file"))
 
 
-def _regex_quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch not in "/_-" else ch for ch in text)
+def relative_name(file_path: Column, folder: str) -> Column:
+    """``file_path`` relative to ``folder``; the bare file name when it does not lie below it."""
+    below = (urlparse(folder).path.rstrip("/") or folder.rstrip("/")) + "/"
+    start = F.instr(file_path, below)
+    return F.when(start > 0, F.substring(file_path, start + len(below), F.length(file_path))).otherwise(
+        F.substring_index(file_path, "/", -1))
 
 
-def jvm_split_fields(text: Column) -> Column:
-    """Split on commas as ``String.split(",")`` does: trailing empty fields dropped."""
-    return F.split(F.regexp_replace(text, ",+$", ""), ",")
+def first_fields(text: Column) -> tuple[Column, Column]:
+    """Fields one and two of comma-separated ``text``; field two is null when there is no comma.
+
+    They are cut out directly, since Spark works out a split anew for every use of one of its fields.
+    """
+    second = F.substring_index(F.substring_index(text, ",", 2), ",", -1)
+    return F.substring_index(text, ",", 1), F.when(F.contains(text, F.lit(",")), second)
 
 
 def _line_reason(value: Column) -> Column:
-    fields = jvm_split_fields(value)
-    src = parse_id(F.get(fields, 0))
-    dst = parse_id(F.get(fields, 1))
+    src, dst = map(parse_id, first_fields(value))
     return (
         F.when(value == "", F.lit(None))
-        .when(F.size(fields) < 2, F.lit(TOO_FEW_FIELDS))
-        .when(src.isNull() | dst.isNull(), F.lit(BAD_ID))
+        .when(src.isNotNull() & dst.isNotNull(), F.lit(None))
+        .when(~F.contains(F.rtrim(value, F.lit(",")), F.lit(",")), F.lit(TOO_FEW_FIELDS))
+        .otherwise(F.lit(BAD_ID))
     )
 
 
@@ -89,7 +84,7 @@ def parse_edge_lines(lines: DataFrame, on_error: str = "quarantine",
         raise ValueError(f"unknown on_error {on_error!r}; use 'quarantine' or 'fail'")
     if id_type not in ("long", "string"):
         raise ValueError(f"unknown id_type {id_type!r}; use 'long' or 'string'")
-    fields = jvm_split_fields(F.col("value"))
+    first, second = first_fields(F.col("value"))
 
     def ident(field: Column) -> Column:
         number = parse_id(field)
@@ -100,8 +95,8 @@ def parse_edge_lines(lines: DataFrame, on_error: str = "quarantine",
     parsed = lines.select(
         "value",
         "source_file",
-        ident(F.get(fields, 0)).alias("src"),
-        ident(F.get(fields, 1)).alias("dst"),
+        ident(first).alias("src"),
+        ident(second).alias("dst"),
         _line_reason(F.col("value")).alias("reason"),
     ).where(F.col("value") != "")
     if on_error == "fail":
@@ -113,7 +108,7 @@ def parse_edge_lines(lines: DataFrame, on_error: str = "quarantine",
         dst = F.when(F.col("reason").isNull(), F.col("dst")).otherwise(failure)
         parsed = parsed.select("value", "source_file", src.alias("src"), dst.alias("dst"))
     else:
-        parsed = parsed.where(F.col("reason").isNull())
+        parsed = parsed.where("src is not null and dst is not null")
     out = ["src", "dst", "source_file"] + (["value"] if keep_line else [])
     return parsed.select(*out)
 
@@ -150,11 +145,11 @@ def parse_edge_tokens(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     token (repeats kept) and ``token, source_file, value`` for every other one.
     """
     tokens = split_tokens(lines)
-    fields = jvm_split_fields(F.col("token"))
+    first, second = first_fields(F.col("token"))
     typed = tokens.select(
         "token", "source_file", "value",
-        F.when(F.size(fields) >= 2, parse_id(F.get(fields, 0))).alias("src"),
-        F.when(F.size(fields) >= 2, parse_id(F.get(fields, 1))).alias("dst"),
+        parse_id(first).alias("src"),
+        parse_id(second).alias("dst"),
     )
     ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
     return (

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.sources.tables import EVENTS_SCHEMA
+from quiver.sources.text import relative_name
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,12 +23,7 @@ def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     Files are picked up whole, in modification-time order; ``source_file`` is
     the path relative to ``folder``.
     """
-    root = urlparse(folder).path.rstrip("/") or folder.rstrip("/")
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"))
-    pattern = "^.*?" + "".join("\\" + c if not c.isalnum() and c not in "/_-" else c for c in root) + "/(.+)$"
-    relative = F.regexp_extract("file_path", pattern, 1)
-    return raw.select("value", F.when(relative != "", relative)
-                      .otherwise(F.substring_index("file_path", "/", -1)).alias("source_file"))
+    return reader.load(folder).select("value", relative_name(F.col("_metadata.file_path"), folder).alias("source_file"))

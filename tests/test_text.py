@@ -67,6 +67,15 @@ def test_strict_parsing_accepts_clean_lines(spark):
     assert spark_rows(parse_edge_lines(clean, on_error="fail")) == [(1, 2, "a"), (3, 4, "a")]
 
 
+def test_later_fields_never_spoil_an_edge(spark):
+    """Made-up lines whose third field is a line separator or more commas."""
+    rows = [("1,2,\u2028", "a"), ("3,4,,,", "a"), ("5, 6 ,x,7", "a"), ("8,\u2028", "a"), ("9,,", "a"), (",,", "a"), (",9", "a")]
+    lines = spark.createDataFrame(rows, "value string, source_file string")
+    assert spark_rows(parse_edge_lines(lines)) == [(1, 2, "a"), (3, 4, "a"), (5, 6, "a")]
+    assert {row["value"]: row["reason"] for row in edge_line_quarantine(lines).collect()} == {
+        "8,\u2028": "bad_id", "9,,": "too_few_fields", ",,": "too_few_fields", ",9": "bad_id"}
+
+
 def test_unknown_error_mode(spark, lines):
     with pytest.raises(ValueError):
         parse_edge_lines(lines, on_error="skip")
