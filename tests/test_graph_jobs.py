@@ -6,7 +6,7 @@ import numpy as np
 
 from helpers import edges_df, spark_rows
 from quiver.operators.leaders import follow_leaders
-from quiver.operators.strong_components import strong_components
+from quiver.operators.strong_components import merged_around_hubs, strong_components
 from quiver.plans.graph_jobs import merge_follow_sources_job, release_graph_job
 
 BIG = 2**40
@@ -43,6 +43,18 @@ def test_groups_match_a_search_from_every_user(spark):
     assert got == plain_groups(pairs)
 
 
+def test_a_large_group_is_merged_before_the_long_search(spark):
+    """Most links are inside one group or lead to loose ends; only a ring far longer than the first rounds reach is left."""
+    rng = np.random.default_rng(3)
+    pairs = {tuple(map(int, pair)) for pair in rng.integers(0, 100, (600, 2))} | {(i, 500 + i) for i in range(100)}
+    pairs |= {(1000 + i, 1000 + (i + 1) % 300) for i in range(300)}
+    links = spark.createDataFrame([pair for pair in pairs if pair[0] != pair[1]], "a long, b long")
+    hubs, left = merged_around_hubs(links)
+    groups = plain_groups(pairs)
+    assert all(groups[row["number"]] == groups[row["hub"]] for row in hubs.collect())
+    assert left.where("a < 1000").count() < 10
+
+
 def test_no_links_give_no_groups(spark):
     assert strong_components(edges_df(spark, ODD_EDGES)).count() == 0
     assert spark_rows(strong_components(edges_df(spark, [(4, 4)]))) == [(4, 4)]
