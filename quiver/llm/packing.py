@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id that ends every document.
 END_ID = 0
 #: Encoded words that a task remembers; frequent words come early, so later ones need no room.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 #: Letters up to here change case alike in every library.
 LAST_LATIN = "\u024f"
 #: The vocabulary spells bytes as characters: printable ones as themselves, the others from U+0100 on.
@@ -88,18 +89,20 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = np.array([END_ID], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordIds(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):  # one text at a time is a Python string
+                ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_pylist([dict(zip(types, row)) for row in rows], schema=pa.schema(types))
 
-    return map_with_ids(text_rows(docs), cut, PIECES)
+    return text_rows(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(cut, PIECES)
 
 
 def fullest(counts: list[int], room: int) -> dict[int, int]:

@@ -6,6 +6,7 @@ All texts, addresses, card numbers and credentials here are made up for the test
 import datetime as dt
 import os
 import re
+import sys
 import time
 import zlib
 from collections import defaultdict
@@ -159,6 +160,15 @@ def test_group_names_stay_neutral_where_no_labelled_text_has_one(spark):
 
 # -- packing ------------------------------------------------------------------
 
+def test_remembered_words_take_little_room():
+    """Made-up words, more than a task keeps."""
+    encoder = packing.WordIds(packing.tokenizer_json())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for number in range(400_000):
+        encoder[str(number).translate(letters)]
+    assert sys.getsizeof(encoder) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.items()) < 40e6
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
